@@ -183,3 +183,142 @@ def entity_resolution_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
     clusters = matching.connected_components(phones.unionByName(hosts), listings.select("id"))
     return matching.with_component_size(clusters)
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over tables registered by name.
+# Unicode white space in DuckDB's RE2 syntax: tab to carriage return, U+0085 and \p{Z}.
+
+GOLD_PUBLISH_COUNTS_SQL = """
+SELECT brewery_type, state_province, city, count(*) AS aggregated_breweries
+FROM silver_history
+WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+GROUP BY ALL
+ORDER BY aggregated_breweries DESC, brewery_type NULLS LAST, state_province NULLS LAST, city NULLS LAST
+"""
+
+LATEST_BATCH_ROWS_SQL = """
+SELECT * FROM silver_history WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+"""
+
+CURRENT_LISTINGS_SQL = """
+SELECT DISTINCT ON (id) * FROM silver_history
+WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+ORDER BY id, name NULLS FIRST, brewery_type NULLS FIRST, address_1 NULLS FIRST, address_2 NULLS FIRST,
+         address_3 NULLS FIRST, street NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+         state_province NULLS FIRST, postal_code NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST,
+         phone NULLS FIRST, website_url NULLS FIRST, execution_time NULLS FIRST, country NULLS FIRST
+"""
+
+GOLD_ROLLUP_SQL = """
+SELECT (3 - (grouping(brewery_type) + grouping(state_province) + grouping(city)))::INT AS level,
+       brewery_type, state_province, city, count(*) AS aggregated_breweries
+FROM silver_history WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+GROUP BY ROLLUP (brewery_type, state_province, city)
+"""
+
+TYPE_SHARE_BY_STATE_SQL = """
+WITH c AS (
+  SELECT state_province, brewery_type, count(*) AS listings FROM silver_history
+  WHERE execution_time = (SELECT max(execution_time) FROM silver_history) GROUP BY ALL
+)
+SELECT *, sum(listings) OVER (PARTITION BY state_province)::BIGINT AS state_total,
+       listings / sum(listings) OVER (PARTITION BY state_province) AS share
+FROM c
+"""
+
+GOLD_BY_COUNTRY_TYPE_SQL = """
+WITH c AS (
+  SELECT country, brewery_type, count(*) AS listings FROM silver_history
+  WHERE execution_time = (SELECT max(execution_time) FROM silver_history) GROUP BY ALL
+)
+SELECT country, brewery_type, listings, listings / sum(listings) OVER (PARTITION BY country) AS share
+FROM c ORDER BY country NULLS LAST, listings DESC, brewery_type NULLS LAST
+"""
+
+TOP_CITIES_PER_COUNTRY_SQL = """
+WITH c AS (
+  SELECT country, city, count(*) AS listings FROM silver_history
+  WHERE execution_time = (SELECT max(execution_time) FROM silver_history) AND city IS NOT NULL GROUP BY ALL
+), r AS (SELECT *, (rank() OVER (PARTITION BY country ORDER BY listings DESC))::INT AS rank FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+GOLD_DAY_OVER_DAY_SQL = """
+WITH s AS (SELECT max(execution_time) AS cur FROM silver_history),
+p AS (SELECT max(execution_time) AS prev FROM silver_history, s WHERE execution_time < cur)
+SELECT brewery_type, state_province, city,
+       count(*) FILTER (WHERE execution_time = cur) AS current_count,
+       count(*) FILTER (WHERE execution_time = prev) AS previous_count,
+       count(*) FILTER (WHERE execution_time = cur) - count(*) FILTER (WHERE execution_time = prev) AS delta
+FROM silver_history, s, p WHERE execution_time IN (cur, prev) GROUP BY brewery_type, state_province, city
+"""
+
+CROSS_COUNTRY_CITY_MERGE_SQL = """
+SELECT state_province, city,
+       count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) AS countries, count(*) AS rows
+FROM silver_history WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+GROUP BY ALL HAVING count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+POSTAL_CODE_FORMATS_SQL = """
+WITH c AS (
+  SELECT country, regexp_replace(regexp_replace(postal_code, '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g') AS shape,
+         count(*) AS listings
+  FROM silver_history
+  WHERE execution_time = (SELECT max(execution_time) FROM silver_history) AND postal_code IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, listings / sum(listings) OVER (PARTITION BY country) AS share FROM c
+"""
+
+CASE_VARIANT_GROUPS_SQL = """
+WITH e AS (
+  SELECT brewery_type, state_province, city, count(*) AS n FROM silver_history
+  WHERE execution_time = (SELECT max(execution_time) FROM silver_history) GROUP BY ALL
+)
+SELECT lower(regexp_replace(brewery_type, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS brewery_type,
+       lower(regexp_replace(state_province, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS state_province,
+       lower(regexp_replace(city, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS city,
+       count(*) AS variants, sum(n)::BIGINT AS rows
+FROM e GROUP BY ALL HAVING count(*) > 1
+"""
+
+PHONE_NORMALIZATION_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """)
+SELECT id, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+       length(regexp_replace(phone, '[^0-9]', '', 'g')) = 10
+         AND left(regexp_replace(phone, '[^0-9]', '', 'g'), 1) NOT IN ('0', '1') AS valid
+FROM d WHERE phone IS NOT NULL
+"""
+
+GEO_BOUNDS_BY_STATE_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """)
+SELECT country, state_province, count(*) AS listings, min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lon, max(longitude) AS max_lon, avg(latitude) AS mean_lat, avg(longitude) AS mean_lon
+FROM d WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY ALL
+"""
+
+GEO_GRID_DENSITY_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """)
+SELECT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lon, count(*) AS listings,
+       count(DISTINCT brewery_type) AS types
+FROM d WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY ALL
+"""
+
+NEARBY_LISTING_PAIRS_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), p AS (
+  SELECT id, name, radians(latitude) AS la, radians(longitude) AS lo FROM d
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), x AS (
+  SELECT a.id AS id_a, b.id AS id_b, a.name AS na, b.name AS nb,
+         2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((b.la - a.la) / 2), 2)
+           + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) AS d
+  FROM p a JOIN p b ON a.id < b.id
+)
+SELECT id_a, id_b, d * 1000.0 AS distance_m,
+       lower(regexp_replace(na, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g'))
+         = lower(regexp_replace(nb, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS same_name
+FROM x WHERE d <= 0.1
+"""

@@ -3,8 +3,8 @@
 Layout under a lake root::
 
     bronze/snapshot=<name>.json/part-*.json           one JSON line per element: pos, record
-    silver/batch=<yyyyMMdd_HHmmss>/run=<id>/country=<v>/part-*.parquet
-    silver/_commits/                                   one JSON line per committed batch run
+    silver/run=<id>/batch=<yyyyMMdd_HHmmss>/country=<v>/part-*.parquet
+    silver/_commits/                                   one JSON line per committed batch
     gold/<table>/v=<version>/part-*.parquet            catalog table versions
     gold/<table>/_commits/                             one JSON line per published version
 
@@ -120,17 +120,31 @@ class SilverHistory:
         return _read_commits(self.spark, self.log_dir)
 
     def append_batch(self, batch: DataFrame, stamp: str | None) -> str:
-        """Write one batch into a new folder and commit it, replacing any earlier run of ``stamp``.
-
-        Rows are rebalanced by the partition columns before the write, so a country that
-        holds most rows is split across several files instead of one task.
+        """Write one batch and commit it, replacing any earlier run of ``stamp``."""
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(stamp).cast("string"))
+        return self.append_batches(rows, [stamp])[stamp]
+
+    def append_batches(self, rows: DataFrame, stamps: list[str | None] | None = None) -> dict:
+        """Write rows of one or more batches (by ``execution_time``) in one job, then commit each.
+
+        Each batch lands in its own folder of a new run folder and is committed with one
+        log line, which replaces any earlier run of the same stamp. Rows are rebalanced by
+        batch and partition columns, so a country holding most rows is split across
+        several files instead of one task. ``stamps`` lists the batches present when the
+        caller already knows them; otherwise they are read from the rows (one per batch).
         """
-        folder = compact_text(stamp) if stamp is not None else "__null__"
-        path = f"{self.root}/batch={folder}/run={_version()}"
-        rows = batch.select(*[c for c in SILVER_COLUMNS if c in batch.columns])
-        rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(path)
-        _append_commit(self.spark, self.log_dir, stamp, path)
-        return path
+        if stamps is None:
+            stamps = [r[0] for r in rows.select(BATCH_COLUMN).distinct().collect()]
+        run = f"{self.root}/run={_version()}"
+        folder = F.coalesce(F.translate(F.regexp_replace(F.col(BATCH_COLUMN), " ", "_"), "-:", ""), F.lit("__null__"))
+        out = rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns]).withColumn("batch", folder)
+        keys = ["batch", *self.partition_by]
+        out.hint("rebalance", *keys).write.partitionBy(*keys).parquet(run)
+        paths = {s: f"{run}/batch={compact_text(s) if s is not None else '__null__'}" for s in stamps}
+        entries = [(s, p, time.time_ns(), time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()), None)
+                   for s, p in paths.items()]
+        self.spark.createDataFrame(entries, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
+        return paths
 
     def read(self) -> DataFrame:
         commits = self.committed()
@@ -138,9 +152,11 @@ class SilverHistory:
         if commits:
             paths = [c["path"] for c in commits]
             data_cols = [f for f in SILVER_SCHEMA.fields if f.name not in self.partition_by]
-            part_cols = [f for f in SILVER_SCHEMA.fields if f.name in self.partition_by]
+            part_cols = [T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())] + [
+                f for f in SILVER_SCHEMA.fields if f.name in self.partition_by
+            ]
             schema = T.StructType(data_cols + part_cols)
-            lake = self.spark.read.schema(schema).parquet(*paths)
+            lake = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
             frames.append(lake.select(*SILVER_COLUMNS))
         if self.base is not None:
             stamps = [c["name"] for c in commits]
