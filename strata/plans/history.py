@@ -93,8 +93,14 @@ def approx_city_heavy_hitters(spark: SparkSession, folder: str, support: float =
 BATCH_CHURN_SQL = """
 WITH v AS (
   SELECT execution_time, id,
-         min(struct_pack(name, brewery_type, city, state_province, country, phone, website_url, address_1)) AS s
-  FROM silver_history WHERE execution_time IS NOT NULL GROUP BY ALL
+         struct_pack(name, brewery_type, city, state_province, country, phone, website_url, address_1) AS s
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY execution_time, id
+      ORDER BY name NULLS FIRST, brewery_type NULLS FIRST, city NULLS FIRST, state_province NULLS FIRST,
+               country NULLS FIRST, phone NULLS FIRST, website_url NULLS FIRST, address_1 NULLS FIRST) AS rn
+    FROM silver_history WHERE execution_time IS NOT NULL
+  ) WHERE rn = 1
 ), b AS (
   SELECT execution_time, lag(execution_time) OVER (ORDER BY execution_time) AS previous_batch
   FROM (SELECT DISTINCT execution_time FROM v)
@@ -163,8 +169,14 @@ FROM s
 NAME_CHANGE_LOG_SQL = """
 WITH v AS (
   SELECT execution_time, id,
-         min(struct_pack(name, brewery_type, city, state_province, country, phone, website_url, address_1)) AS s
-  FROM silver_history WHERE execution_time IS NOT NULL GROUP BY ALL
+         struct_pack(name, brewery_type, city, state_province, country, phone, website_url, address_1) AS s
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY execution_time, id
+      ORDER BY name NULLS FIRST, brewery_type NULLS FIRST, city NULLS FIRST, state_province NULLS FIRST,
+               country NULLS FIRST, phone NULLS FIRST, website_url NULLS FIRST, address_1 NULLS FIRST) AS rn
+    FROM silver_history WHERE execution_time IS NOT NULL
+  ) WHERE rn = 1
 ), l AS (
   SELECT id, execution_time, s.name AS name,
          lag(s.name) OVER (PARTITION BY id ORDER BY execution_time) AS old_name,
@@ -176,18 +188,20 @@ FROM l WHERE prev IS NOT NULL AND name IS DISTINCT FROM old_name
 """
 
 DQ_NULL_RATES_SQL = """
-WITH u AS (
-  UNPIVOT (SELECT execution_time, row_number() OVER () AS rid,
-                  id, name, brewery_type, address_1, address_2, address_3, street, city, state,
-                  state_province, postal_code, longitude::VARCHAR AS longitude, latitude::VARCHAR AS latitude,
-                  phone, website_url, country
-           FROM silver_history)
-  ON COLUMNS(* EXCLUDE (execution_time, rid)) INTO NAME "column" VALUE v
-  INCLUDE NULLS
+WITH base AS (
+  SELECT execution_time, row_number() OVER () AS rid,
+         id, name, brewery_type, address_1, address_2, address_3, street, city, state,
+         state_province, postal_code, longitude::VARCHAR AS longitude, latitude::VARCHAR AS latitude,
+         phone, website_url, country
+  FROM silver_history
+), u AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (v FOR "column" IN (
+    id, name, brewery_type, address_1, address_2, address_3, street, city, state, state_province,
+    postal_code, longitude, latitude, phone, website_url, country))
 )
 SELECT execution_time, "column", count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
        CASE WHEN "column" IN ('longitude', 'latitude') THEN 0
             ELSE count(*) FILTER (WHERE v = '') END AS empties,
        (count(*) FILTER (WHERE v IS NULL))::DOUBLE / count(*) AS null_rate
-FROM u GROUP BY ALL
+FROM u GROUP BY execution_time, "column"
 """

@@ -98,12 +98,14 @@ def crew_roster_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CREW_FALLBACK_RATE_DAILY_SQL = """
-WITH p AS (
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
+), p AS (
   SELECT requested_at, status,
-         status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-           AND json_exists(body, '$.number') AND json_exists(body, '$.people')
-           AND json_type(body, '$.people') IN ('ARRAY', 'NULL') AS ok
-  FROM crew_responses
+         status = 200 AND json_type(j) = 'OBJECT'
+           AND json_exists(j, '$.number') AND json_exists(j, '$.people')
+           AND json_type(j, '$.people') IN ('ARRAY', 'NULL') AS ok
+  FROM j
 )
 SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
        count(*) FILTER (WHERE status <> 200) AS http_failures,

@@ -55,12 +55,12 @@ def snapshot_diff_latest_two(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SNAPSHOT_RECORD_COUNTS_SQL = """
-WITH p AS (
-  SELECT snapshot,
-         json_valid(record) AND json_type(record) = 'OBJECT'
-           AND record->>'id' IS NOT NULL AS valid,
-         CASE WHEN json_valid(record) AND json_type(record) = 'OBJECT' THEN record->>'id' END AS id
-  FROM bronze_records
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(record) THEN record::JSON END AS j FROM bronze_records
+), p AS (
+  SELECT snapshot, coalesce(json_type(j) = 'OBJECT' AND j->>'id' IS NOT NULL, false) AS valid,
+         CASE WHEN json_type(j) = 'OBJECT' THEN j->>'id' END AS id
+  FROM j
 )
 SELECT snapshot, count(*) AS elements, count(*) FILTER (WHERE valid) AS valid,
        count(*) FILTER (WHERE NOT valid) AS invalid,
@@ -70,19 +70,23 @@ FROM p GROUP BY snapshot
 """
 
 QUARANTINE_MALFORMED_RECORDS_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(record) THEN record::JSON END AS j FROM bronze_records
+)
 SELECT snapshot, pos,
-       CASE WHEN NOT json_valid(record) THEN 'not_json'
-            WHEN json_type(record) <> 'OBJECT' THEN 'not_object'
+       CASE WHEN j IS NULL THEN 'not_json'
+            WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
             ELSE 'missing_id' END AS reason,
        record
-FROM bronze_records
-WHERE NOT (json_valid(record) AND json_type(record) = 'OBJECT' AND record->>'id' IS NOT NULL)
+FROM j
+WHERE NOT coalesce(json_type(j) = 'OBJECT' AND j->>'id' IS NOT NULL, false)
 """
 
 ID_FORMAT_CHECK_SQL = """
-WITH v AS (
-  SELECT snapshot, record->>'id' AS id FROM bronze_records
-  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND record->>'id' IS NOT NULL
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(record) THEN record::JSON END AS j FROM bronze_records
+), v AS (
+  SELECT snapshot, j->>'id' AS id FROM j WHERE json_type(j) = 'OBJECT' AND j->>'id' IS NOT NULL
 )
 SELECT snapshot, count(*) AS ids,
        count(*) FILTER (WHERE NOT regexp_full_match(id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')) AS malformed,
