@@ -8,14 +8,12 @@ time zone never changes the text and fractions of seconds are dropped, not round
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAME_STYLE = "yyyyMMdd_HHmmss"
 BATCH_STYLE = "yyyy-MM-dd HH:mm:ss"
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def utc_wallclock(ts: Column | str) -> Column:

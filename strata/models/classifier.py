@@ -26,7 +26,7 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def features(df: DataFrame) -> DataFrame:
-    return df.withColumn("_name", norm_text("name")).withColumn(
+    return df.withColumn("_name", F.coalesce(norm_text("name"), F.lit(""))).withColumn(
         "_ctx", F.array(F.concat(F.lit("country="), F.coalesce(norm_key("country"), F.lit(""))))
     )
 
