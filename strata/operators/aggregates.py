@@ -61,3 +61,19 @@ def rank_within(df: DataFrame, group: list[str], measure: str, top: int) -> Data
     """Keep rows whose rank (1 + rows with a strictly greater measure) is at most ``top``."""
     w = Window.partitionBy(*group).orderBy(F.desc(measure))
     return df.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
+
+
+def smallest_k(df: DataFrame, group: list[str], value: str, k: int, salt: int = 64) -> DataFrame:
+    """Per group, the ``k`` smallest distinct values of ``value`` as a sorted array ``examples``.
+
+    Two ranking passes keep any single task small even when one group holds most rows:
+    first per (group, hash bucket of the value), keeping ``k`` per bucket, then per group
+    over at most ``k * salt`` survivors.
+    """
+    distinct = df.select(*group, value).where(F.col(value).isNotNull()).distinct()
+    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(salt))
+    w1 = Window.partitionBy(*group, "_bucket").orderBy(value)
+    local = distinct.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*group).orderBy(value)
+    top = local.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)
+    return top.groupBy(*group).agg(F.array_sort(F.collect_list(value)).alias("examples"))

@@ -83,3 +83,13 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: list[str] | None =
     """Per key, the row smallest in binary order over ``order`` (default: all columns)."""
     order = order or df.columns
     return df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_r")).select("_r.*")
+
+
+def newest_values(df: DataFrame, col: str, k: int, rank: str = "_rank") -> DataFrame:
+    """The ``k`` greatest distinct non-null values of ``col`` with their rank (1 = greatest).
+
+    The result has at most ``k`` rows by construction, so it is marked for broadcast;
+    joining it back selects the rows of those values in one pass over the input.
+    """
+    top = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.desc(col)).limit(k)
+    return F.broadcast(top.select(col, F.row_number().over(Window.orderBy(F.desc(col))).alias(rank)))

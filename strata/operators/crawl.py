@@ -3,8 +3,11 @@
 A crawl reads pages 1, 2, ... in order. A page's response is its earliest successful
 (200) fetch; the crawl stops at the first page that has no successful fetch (failure),
 whose body is not a JSON array (failure), that was never fetched (no end), or whose body
-is ``[]``, empty or JSON null (the end). Everything is computed per crawl with
-aggregations and a per-crawl window over page numbers, never per fetch on the driver.
+is ``[]``, empty or JSON null (the end).
+
+The plan is two shuffles: fetches are aggregated per (crawl, page), then one window pass
+per crawl, ordered by page, marks every page at or after the stop. Per-crawl results
+are aggregations over that already partitioned frame.
 """
 
 from __future__ import annotations
@@ -12,101 +15,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.records import page_elements, page_is_end
 from strata.functions.stamps import NAME_STYLE, format_stamp
 
+_JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+\z"
+
 
 def page_responses(fetches: DataFrame) -> DataFrame:
-    """One row per fetched (crawl_id, page): the earliest 200 response, if any, and its kind."""
+    """One row per fetched (crawl_id, page): its earliest 200 response, the parsed elements and kind.
+
+    ``kind`` is 'array' (records to read), 'end', 'http_error' (no 200 fetch) or
+    'bad_body' (a 200 body that is not a JSON array). Fetch statistics of the page ride
+    along so that per-crawl totals need no second scan.
+    """
     ok = F.col("status") == 200
     per_page = fetches.groupBy("crawl_id", "page").agg(
         F.min(F.when(ok, F.struct("fetched_at", "fetch_id", "body"))).alias("_r"),
+        F.count("*").alias("_fetches"),
+        F.count_if(~ok).alias("_failed"),
+        F.min("fetched_at").alias("_first_at"),
+        F.max("fetched_at").alias("_last_at"),
+    )
+    staged = per_page.select(
+        "crawl_id", "page", "_fetches", "_failed", "_first_at", "_last_at",
+        F.col("_r").isNotNull().alias("_has_ok"),
+        F.col("_r.fetch_id").alias("fetch_id"),
+        F.col("_r.body").alias("body"),
+        F.try_parse_json(F.col("_r.body")).alias("_v"),
+    ).withColumn("elements", F.try_variant_get("_v", "$", "array<variant>"))
+    b = F.col("body")
+    end = (
+        b.isNull()
+        | (F.regexp_replace(b, _JSON_WS, "") == "")
+        | F.coalesce(F.is_variant_null("_v"), F.lit(False))
+        | F.coalesce(F.size("elements") == 0, F.lit(False))
     )
-    body = F.col("_r.body")
     kind = (
-        F.when(F.col("_r").isNull(), F.lit("http_error"))
-        .when(page_is_end(body), F.lit("end"))
-        .when(page_elements(body).isNull(), F.lit("bad_body"))
+        F.when(~F.col("_has_ok"), F.lit("http_error"))
+        .when(end, F.lit("end"))
+        .when(F.col("elements").isNull(), F.lit("bad_body"))
         .otherwise(F.lit("array"))
     )
-    return per_page.select(
-        "crawl_id", "page", F.col("_r.fetch_id").alias("fetch_id"), body.alias("body"), kind.alias("kind")
-    )
+    return staged.withColumn("kind", kind).drop("_v", "_has_ok")
 
 
-def crawl_stops(fetches: DataFrame) -> DataFrame:
-    """Per crawl: where reading stops and why, plus fetch statistics."""
-    pages = page_responses(fetches).where(F.col("page") >= 1)
+def marked_pages(fetches: DataFrame) -> DataFrame:
+    """Pages with per-crawl stop marks: ``_stopped`` (at or after the stop) and crawl-wide columns.
+
+    Adds ``outcome``, ``end_page``, ``stop_page`` and ``started_at`` for the page's crawl.
+    """
+    pages = page_responses(fetches)
     w = Window.partitionBy("crawl_id").orderBy("page")
-    gaps = pages.select(
-        "crawl_id", "page", "kind",
-        F.coalesce(F.lag("page").over(w), F.lit(0)).alias("_prev"),
-    )
-    # The first page number that was never fetched, per crawl.
-    first_missing = (
-        gaps.where(F.col("page") != F.col("_prev") + 1)
-        .groupBy("crawl_id")
-        .agg(F.min(F.col("_prev") + 1).alias("_missing"))
-    )
-    stop_kinds = pages.where(F.col("kind") != "array").groupBy("crawl_id").agg(
-        F.min(F.struct("page", "kind")).alias("_stop")
-    )
-    last_page = pages.groupBy("crawl_id").agg(F.max("page").alias("_last"))
-    stats = fetches.groupBy("crawl_id").agg(
-        F.count("*").alias("fetches"),
-        F.count_if(F.col("status") != 200).alias("failed_fetches"),
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("finished_at"),
-    )
-    j = stats.join(stop_kinds, "crawl_id", "left").join(first_missing, "crawl_id", "left").join(
-        last_page, "crawl_id", "left"
-    )
-    missing = F.coalesce(F.col("_missing"), F.coalesce(F.col("_last"), F.lit(0)) + 1)
-    stop_page = F.least(F.coalesce(F.col("_stop.page"), missing), missing)
-    outcome = (
-        F.when(F.col("_stop").isNotNull() & (F.col("_stop.page") < missing),
-               F.when(F.col("_stop.kind") == "end", F.lit("complete")).otherwise(F.col("_stop.kind")))
-        .otherwise(F.lit("no_end"))
-    )
-    return j.select(
-        "crawl_id",
-        F.when(outcome == "complete", stop_page).cast("bigint").alias("end_page"),
-        (stop_page - 1).cast("bigint").alias("pages_read"),
-        "fetches", "failed_fetches",
-        outcome.alias("outcome"),
-        "started_at", "finished_at",
+    whole = Window.partitionBy("crawl_id")
+    readable = F.col("page") >= 1
+    prev = F.greatest(F.coalesce(F.lag(F.when(readable, F.col("page"))).over(w), F.lit(0)), F.lit(0))
+    marked = pages.withColumn("_prev", prev).withColumn(
+        "_gap", readable & (F.col("page") != F.col("_prev") + 1)
+    ).withColumn("_blocked", readable & (F.col("_gap") | (F.col("kind") != "array")))
+    stop_here = F.when(
+        F.col("_blocked"),
+        F.struct(
+            F.when(F.col("_gap"), F.col("_prev") + 1).otherwise(F.col("page")).alias("page"),
+            F.when(F.col("_gap"), F.lit("no_end")).otherwise(F.col("kind")).alias("kind"),
+        ),
+    )
+    marked = marked.withColumn(
+        "_stopped",
+        ~readable | (F.max(F.col("_blocked").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)) == 1),
+    ).withColumn("_stop", F.min(stop_here).over(whole)).withColumn(
+        "_last", F.max(F.when(readable, F.col("page"))).over(whole)
+    ).withColumn("started_at", F.min("_first_at").over(whole))
+    stop_page = F.coalesce(F.col("_stop.page"), F.coalesce(F.col("_last"), F.lit(0)) + 1)
+    outcome = F.coalesce(F.col("_stop.kind"), F.lit("no_end"))
+    outcome = F.when(outcome == "end", F.lit("complete")).otherwise(outcome)
+    return marked.withColumn("stop_page", stop_page.cast("bigint")).withColumn("outcome", outcome).withColumn(
+        "end_page", F.when(F.col("outcome") == "complete", F.col("stop_page"))
     )
 
 
 def crawl_end_report(fetches: DataFrame) -> DataFrame:
     """Per crawl: end page, pages read, records before the stop, fetches and outcome."""
-    stops = crawl_stops(fetches)
-    sizes = page_responses(fetches).where("kind = 'array'").select(
-        "crawl_id", "page", F.size(page_elements("body")).alias("_n")
+    m = marked_pages(fetches)
+    per = m.groupBy("crawl_id").agg(
+        F.first("end_page").alias("end_page"),
+        F.first("stop_page").alias("_stop_page"),
+        F.first("outcome").alias("outcome"),
+        F.sum(F.when(~F.col("_stopped"), F.size("elements")).otherwise(0)).alias("_records"),
+        F.sum("_fetches").alias("fetches"),
+        F.sum("_failed").alias("failed_fetches"),
+        F.min("_first_at").alias("started_at"),
+        F.max("_last_at").alias("finished_at"),
     )
-    read = sizes.join(stops.select("crawl_id", "pages_read"), "crawl_id").where(
-        (F.col("page") >= 1) & (F.col("page") <= F.col("pages_read"))
-    ).groupBy("crawl_id").agg(F.sum("_n").alias("_records"))
     failed = F.col("outcome").isin("http_error", "bad_body")
-    return stops.join(read, "crawl_id", "left").select(
-        "crawl_id", "end_page", "pages_read",
-        F.when(failed, F.lit(None)).otherwise(F.coalesce(F.col("_records"), F.lit(0))).cast("bigint").alias("records"),
-        "fetches", "failed_fetches", "outcome", "started_at", "finished_at",
+    return per.select(
+        "crawl_id", F.col("end_page").cast("bigint"), (F.col("_stop_page") - 1).cast("bigint").alias("pages_read"),
+        F.when(failed, F.lit(None)).otherwise(F.col("_records")).cast("bigint").alias("records"),
+        F.col("fetches").cast("bigint"), F.col("failed_fetches").cast("bigint"), "outcome", "started_at", "finished_at",
     )
 
 
+def crawl_stops(fetches: DataFrame) -> DataFrame:
+    return crawl_end_report(fetches)
+
+
 def crawl_records(fetches: DataFrame) -> DataFrame:
     """Records of every complete crawl: one row per array element of the pages before the end.
 
     ``snapshot`` is ``bronze/listing_<yyyyMMdd_HHmmss>.json`` from the crawl's first fetch.
     """
-    stops = crawl_stops(fetches).where(F.col("outcome") == "complete")
-    pages = page_responses(fetches).join(stops.select("crawl_id", "end_page", "started_at"), "crawl_id").where(
-        (F.col("page") >= 1) & (F.col("page") < F.col("end_page"))
-    )
-    elems = pages.select(
-        "crawl_id", "page", "started_at", F.posexplode(page_elements("body")).alias("pos", "_e")
-    )
+    pages = marked_pages(fetches).where((F.col("outcome") == "complete") & ~F.col("_stopped"))
+    elems = pages.select("crawl_id", "page", "started_at", F.posexplode("elements").alias("pos", "_e"))
     return elems.select(
         "crawl_id", "page", F.col("pos").cast("int").alias("pos"),
         F.try_variant_get("_e", "$.id", "string").alias("id"),
@@ -116,7 +133,11 @@ def crawl_records(fetches: DataFrame) -> DataFrame:
 
 
 def retry_audit(fetches: DataFrame) -> DataFrame:
-    """Per (crawl_id, page) with a failed fetch: attempts, error codes and time to success."""
+    """Per (crawl_id, page) with a failed fetch: attempts, error codes and time to success.
+
+    The distinct error codes of a page are a handful of HTTP statuses, so they are
+    gathered as a sorted set.
+    """
     bad = F.col("status") != 200
     per = fetches.groupBy("crawl_id", "page").agg(
         F.count("*").alias("attempts"),
@@ -134,8 +155,8 @@ def retry_audit(fetches: DataFrame) -> DataFrame:
 
 def stale_pages(fetches: DataFrame) -> DataFrame:
     """Successful fetches beyond a complete crawl's end page that still hold records."""
-    ends = crawl_stops(fetches).where(F.col("end_page").isNotNull()).select("crawl_id", "end_page")
-    elems = page_elements("body")
+    ends = crawl_end_report(fetches).where(F.col("end_page").isNotNull()).select("crawl_id", "end_page")
+    elems = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
     return (
         fetches.where(F.col("status") == 200)
         .join(ends, "crawl_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import has_odd_padding, norm_key, unicode_trim
+from strata.operators.aggregates import smallest_k
 from strata.operators.batches import first_row_per_key
 from strata.schemas import BATCH_COLUMN
 
@@ -56,8 +57,8 @@ def null_rates(df: DataFrame, batch: str = BATCH_COLUMN) -> DataFrame:
 def padding_anomalies(df: DataFrame, batch: str = BATCH_COLUMN, examples: int = 3) -> DataFrame:
     """Per (batch, column): values left padded with white space other than U+0020.
 
-    ``examples`` holds up to three distinct such values, smallest first. They are found by
-    repeated minimum aggregations over the distinct hits, so no group is ever collected.
+    ``examples`` holds up to three distinct such values, smallest first, found by a
+    salted two-stage ranking so that no group is ever collected whole.
     """
     cols = _string_columns(df, [batch])
     hits = df.select(batch, F.explode(F.array(*[
@@ -65,17 +66,9 @@ def padding_anomalies(df: DataFrame, batch: str = BATCH_COLUMN, examples: int =
         for c in cols
     ])).alias("_h")).where(F.col("_h").isNotNull()).select(batch, "_h.column", "_h.value")
     counts = hits.groupBy(batch, "column").agg(F.count("*").alias("padded"))
-    remaining = hits.distinct()
-    found = counts
-    for i in range(examples):
-        m = remaining.groupBy(batch, "column").agg(F.min("value").alias(f"_x{i}")).select(
-            F.col(batch).alias("_b"), F.col("column").alias("_c"), f"_x{i}"
-        )
-        on = F.col(batch).eqNullSafe(F.col("_b")) & (F.col("column") == F.col("_c"))
-        remaining = remaining.join(m, on).where(F.col("value") > F.col(f"_x{i}")).select(batch, "column", "value")
-        found = found.join(m, on, "left").drop("_b", "_c")
-    ex = F.filter(F.array(*[F.col(f"_x{i}") for i in range(examples)]), lambda x: x.isNotNull())
-    return found.select(batch, "column", "padded", ex.alias("examples"))
+    picks = smallest_k(hits, [batch, "column"], "value", examples)
+    on = counts[batch].eqNullSafe(picks[batch]) & (counts["column"] == picks["column"])
+    return counts.join(picks, on, "left").select(counts[batch], counts["column"], "padded", "examples")
 
 
 def rule_violations(df: DataFrame) -> DataFrame:

@@ -19,11 +19,18 @@ from strata.schemas import RECORD_FIELDS
 
 
 def parse_snapshot(raw: DataFrame, trim: bool = False) -> DataFrame:
-    """``(snapshot, pos, valid, <record fields>)``; fields are null for invalid elements."""
+    """``(snapshot, pos, valid, <record fields>)``; fields are null for invalid elements.
+
+    Columns of ``raw`` other than ``snapshot``, ``pos`` and ``record`` are carried along
+    after the record fields.
+    """
+    extra = [c for c in raw.columns if c not in ("snapshot", "pos", "record")]
     p = parse_record("record")
-    staged = raw.select("snapshot", "pos", "record", p.alias("_p"))
+    staged = raw.select("snapshot", "pos", "record", *extra, p.alias("_p"))
     valid = record_is_valid(F.col("_p"), F.col("record"))
-    return staged.select("snapshot", "pos", valid.alias("valid"), *record_columns(F.col("_p"), valid, trim))
+    return staged.select(
+        "snapshot", "pos", valid.alias("valid"), *record_columns(F.col("_p"), valid, trim), *extra
+    )
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

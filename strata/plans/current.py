@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import norm_key, norm_text, null_if_empty
 from strata.operators import geo, matching, profile, quality
 from strata.operators.aggregates import count_by, order_by_count, rank_within, rollup_counts, share_within
-from strata.operators.batches import latest_batch
+from strata.operators.batches import latest_batch, newest_values
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
 from strata.session import read_table
 
@@ -60,14 +60,13 @@ def top_cities_per_country(spark: SparkSession, folder: str, top: int = 5) -> Da
 
 
 def gold_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold counts of the newest batch against the batch before it, in one pass."""
+    """Gold counts of the newest batch against the batch before it, in one pass over both."""
     h = read_table(spark, folder, "silver_history")
-    cur = h.select(F.max(BATCH_COLUMN)).scalar()
-    prev = h.where(F.col(BATCH_COLUMN) < cur).select(F.max(BATCH_COLUMN)).scalar()
-    t = F.col(BATCH_COLUMN)
-    both = h.where((t == cur) | (t == prev))
+    top = newest_values(h, BATCH_COLUMN, 2)
+    both = h.join(top, BATCH_COLUMN)
+    rank = F.col("_rank")
     return both.groupBy(*GOLD_KEYS).agg(
-        F.count_if(t == cur).alias("current_count"), F.count_if(t == prev).alias("previous_count")
+        F.count_if(rank == 1).alias("current_count"), F.count_if(rank == 2).alias("previous_count")
     ).withColumn("delta", F.col("current_count") - F.col("previous_count"))
 
 

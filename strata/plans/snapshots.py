@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import snapshots as snap
+from strata.operators.batches import newest_values
 from strata.schemas import RECORD_FIELDS
 from strata.session import read_table
 
@@ -42,15 +43,11 @@ def promote_latest(raw: DataFrame) -> DataFrame:
 def snapshot_diff_latest_two(spark: SparkSession, folder: str) -> DataFrame:
     """Listings added, removed or changed between the two newest snapshots."""
     raw = bronze(spark, folder)
-    names = raw.select("snapshot").distinct()
-    new_name = names.select(F.max("snapshot")).scalar()
-    old_name = names.where(F.col("snapshot") < new_name).select(F.max("snapshot")).scalar()
-    two = raw.where((F.col("snapshot") == new_name) | (F.col("snapshot") == old_name))
-    parsed = snap.parse_snapshot(two, trim=True)
-    latest = snap.latest_per_id(parsed)
+    two = raw.join(newest_values(raw, "snapshot", 2), "snapshot")
+    latest = snap.latest_per_id(snap.parse_snapshot(two, trim=True))
     fields = [f for f in RECORD_FIELDS if f != "id"]
-    new = latest.where(F.col("snapshot") == new_name).select("id", *fields)
-    old = latest.where(F.col("snapshot") == old_name).select("id", *fields)
+    new = latest.where(F.col("_rank") == 1).select("id", *fields)
+    old = latest.where(F.col("_rank") == 2).select("id", *fields)
     return snap.diff_versions(new, old, fields)
 
 
