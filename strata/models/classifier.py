@@ -1,22 +1,23 @@
 """Predict a listing's type from its name and place.
 
-Words and word pairs of the normalised name, plus its last word and the country, are
-hashed into a sparse vector (no vocabulary pass over the data), weighted by IDF and fed
-to a multinomial logistic regression. Training and scoring are distributed Spark ML
-stages; the fitted pipeline is saved for reuse.
+Words and word pairs of the normalised name, plus the country, are hashed into sparse
+count vectors (no vocabulary pass over the data) and fed to a multinomial logistic
+regression. The hashed space is kept small (2^11 buckets per feature family) because
+every L-BFGS iteration ships the dense coefficient matrix to each task. Training and
+scoring are distributed Spark ML stages; the fitted pipeline is saved for reuse.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import norm_key, norm_text
 
-FEATURE_BITS = 14
+FEATURE_BITS = 11
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def features(df: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(max_iter: int = 60, reg: float = 0.01) -> Pipeline:
+def build_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="_name", outputCol="_words", pattern=r"\s+", minTokenLength=1),
@@ -39,9 +40,7 @@ def build_pipeline(max_iter: int = 60, reg: float = 0.01) -> Pipeline:
         HashingTF(inputCol="_words", outputCol="_tf_w", numFeatures=1 << FEATURE_BITS),
         HashingTF(inputCol="_pairs", outputCol="_tf_p", numFeatures=1 << FEATURE_BITS),
         HashingTF(inputCol="_ctx", outputCol="_tf_c", numFeatures=1 << 8),
-        IDF(inputCol="_tf_w", outputCol="_idf_w"),
-        IDF(inputCol="_tf_p", outputCol="_idf_p"),
-        VectorAssembler(inputCols=["_idf_w", "_idf_p", "_tf_c"], outputCol="features"),
+        VectorAssembler(inputCols=["_tf_w", "_tf_p", "_tf_c"], outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, family="multinomial"),
     ])
 

@@ -58,7 +58,7 @@ def build_pipeline() -> Pipeline:
         StringIndexer(inputCol="type", outputCol="_type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="_type_ix", outputCol="_type_oh"),
         VectorAssembler(inputCols=[*NUMERIC, "_type_oh"], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
+        LogisticRegression(maxIter=25, regParam=0.01, labelCol="label"),
     ])
 
 

@@ -60,3 +60,15 @@ SELECT *, CASE WHEN succeeded_at >= first_error_at
                THEN (epoch_us(succeeded_at) - epoch_us(first_error_at)) / 1e6 END AS wait_seconds
 FROM g WHERE first_error_at IS NOT NULL
 """
+
+
+def crawl_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings served more than once within one complete crawl, with the pages holding them.
+
+    Repeats inside a crawl point at a source that shifted while it was paged. Copies of
+    one id are few, so their page numbers are gathered as a sorted set.
+    """
+    recs = crawl.crawl_records(pages(spark, folder)).where(F.col("id").isNotNull())
+    return recs.groupBy("crawl_id", "id").agg(
+        F.count("*").alias("copies"), F.array_sort(F.collect_set("page")).alias("pages")
+    ).where(F.col("copies") > 1)

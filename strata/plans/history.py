@@ -205,3 +205,25 @@ SELECT execution_time, "column", count(*) AS rows, count(*) FILTER (WHERE v IS N
        (count(*) FILTER (WHERE v IS NULL))::DOUBLE / count(*) AS null_rate
 FROM u GROUP BY execution_time, "column"
 """
+
+
+def listing_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stamped batch, how many listings changed type, by (from, to) pair.
+
+    Versions are chosen as for churn; a listing's type is compared with its previous
+    appearance after Unicode trimming and lower-casing ('' counts as null).
+    """
+    from pyspark.sql import Window
+
+    from strata.functions.text import norm_key, null_if_empty
+    from strata.operators.batches import batch_versions
+
+    v = batch_versions(silver(spark, folder)).select(
+        BATCH_COLUMN, "id", null_if_empty(norm_key("brewery_type")).alias("_type")
+    )
+    w = Window.partitionBy("id").orderBy(BATCH_COLUMN)
+    moves = v.select(
+        BATCH_COLUMN, F.lag("_type").over(w).alias("from_type"), F.col("_type").alias("to_type"),
+        F.lag(BATCH_COLUMN).over(w).alias("_prev"),
+    ).where(F.col("_prev").isNotNull() & ~F.col("from_type").eqNullSafe(F.col("to_type")))
+    return moves.groupBy(BATCH_COLUMN, "from_type", "to_type").agg(F.count("*").alias("listings"))

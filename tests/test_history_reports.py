@@ -227,3 +227,23 @@ def test_approximate_queries_within_bounds(spark, name):
         ranks = [i + 1 for i, x in enumerate(c) if x == r.value]
         target = math.ceil(r.q * len(c))
         assert any(abs(k - target) <= 0.01 * len(c) + 1 for k in ranks)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_type_transitions(spark, name):
+    folder = _f(name)
+    best, stamps = _versions(folder)
+    ti = TRACKED.index("brewery_type")
+    norm = lambda x: None if x is None or utrim(x) == "" else utrim(x).lower()
+    by_id = {}
+    for (t, i), v in best.items():
+        by_id.setdefault(i, []).append((t, norm(v[ti])))
+    want = {}
+    for i, seen in by_id.items():
+        seen.sort()
+        for (t0, a), (t1, b) in zip(seen, seen[1:]):
+            if a != b:
+                want[(t1, a, b)] = want.get((t1, a, b), 0) + 1
+    got = {(r.execution_time, r.from_type, r.to_type): r.listings
+           for r in history.listing_type_transitions(spark, folder).collect()}
+    assert got == want

@@ -227,3 +227,16 @@ def test_envelope_parse_and_messages(spark, name):
             assert m.reported_number == (want_num if ok else FALLBACK_NUMBER)
             want_msg = None if m.name is None or m.craft is None else MESSAGE_TEMPLATE % (m.name, m.craft)
             assert m.message == want_msg
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_crawl_duplicate_records(spark, name):
+    folder = _f(name)
+    recs = jobs.bronze_ingest_crawl(spark, folder).collect()
+    seen = {}
+    for r in recs:
+        if r.id is not None:
+            seen.setdefault((r.crawl_id, r.id), []).append(r.page)
+    want = {k: (len(v), tuple(sorted(set(v)))) for k, v in seen.items() if len(v) > 1}
+    got = {(r.crawl_id, r.id): (r.copies, tuple(r.pages)) for r in crawls.crawl_duplicate_records(spark, folder).collect()}
+    assert got == want
