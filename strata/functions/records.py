@@ -92,3 +92,9 @@ __all__ = [
     "CORRUPT", "RECORD_TEXT_SCHEMA", "parse_record", "record_is_valid", "invalid_reason",
     "record_columns", "page_elements", "page_is_end", "page_is_array", "RECORD_STRING_FIELDS",
 ]
+
+
+def to_json_records(df, alias: str = "record"):
+    """Each row as one JSON object text, keeping null fields as JSON null."""
+    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                               {"ignoreNullFields": "false"}).alias(alias))

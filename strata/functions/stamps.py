@@ -57,6 +57,14 @@ def compact_stamp(stamp: Column | str) -> Column:
     return F.translate(F.regexp_replace(c, " ", "_"), "-:", "")
 
 
+def stamp_text_from_name(name: str) -> str | None:
+    """Driver-side twin of :func:`stamp_from_name` for a handful of snapshot names."""
+    import re
+
+    m = re.search(r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\D*$", name)
+    return f"{m[1]}-{m[2]}-{m[3]} {m[4]}:{m[5]}:{m[6]}" if m else None
+
+
 def compact_text(stamp: str) -> str:
     """Driver-side twin of :func:`compact_stamp` for folder names."""
     return stamp.replace(" ", "_").replace("-", "").replace(":", "")

@@ -44,3 +44,16 @@ def has_odd_padding(col: Column | str) -> Column:
 def null_if_empty(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c != F.lit(""), c)
+
+
+def trim_strings(df):
+    """Trim U+0020 from every top-level string column; names, order and other columns unchanged.
+
+    Strings nested in structs or arrays are left as they are. Column names are quoted, so
+    names containing dots work.
+    """
+    from pyspark.sql import types as T
+
+    return df.withColumns({
+        f.name: F.trim(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)
+    })

@@ -6,13 +6,11 @@ aggregation before the shuffle) and only then unpivoted to one row per column.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import has_odd_padding, norm_key, unicode_trim
+from strata.functions.text import has_odd_padding, norm_key
 from strata.operators.aggregates import smallest_k
 from strata.operators.batches import first_row_per_key
 from strata.schemas import BATCH_COLUMN
@@ -148,8 +146,6 @@ def index_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Data
         "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     ).checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count("*").alias("_cnt"))
-    from pyspark.sql import Window
-
     offsets = sizes.select(
         "_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off")
     )
@@ -160,6 +156,5 @@ def index_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Data
 
 __all__ = [
     "UUID_PATTERN", "KNOWN_TYPES", "null_rates", "padding_anomalies", "rule_violations",
-    "batch_inventory", "duplicate_ids", "case_variants", "dedup_rows", "index_rows", "unicode_trim",
+    "batch_inventory", "duplicate_ids", "case_variants", "dedup_rows", "index_rows",
 ]
-_ = reduce

@@ -6,8 +6,6 @@ reads in one splittable pass and the schema is stable across runs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,5 +127,3 @@ def diff_versions(new: DataFrame, old: DataFrame, fields: list[str]) -> DataFram
         F.when(F.col("change") == "changed", F.col("_cf")).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
     )
 
-
-_ = reduce

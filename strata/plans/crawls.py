@@ -72,3 +72,23 @@ def crawl_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     return recs.groupBy("crawl_id", "id").agg(
         F.count("*").alias("copies"), F.array_sort(F.collect_set("page")).alias("pages")
     ).where(F.col("copies") > 1)
+
+
+def crawl_snapshot_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids present in only one of: the newest complete crawl, the newest stored snapshot.
+
+    Ids are compared after trimming U+0020; elements without an id are ignored.
+    """
+    from strata.operators import snapshots as snap
+    from strata.operators.batches import newest_values
+
+    recs = crawl.crawl_records(pages(spark, folder))
+    newest_crawl = recs.join(newest_values(recs, "snapshot", 1), "snapshot")
+    crawl_ids = newest_crawl.select(F.trim("id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    raw = read_table(spark, folder, "bronze_records")
+    stored = snap.parse_snapshot(snap.newest_snapshot(raw)).where("valid")
+    snap_ids = stored.select(F.trim("id").alias("id")).distinct()
+    both = crawl_ids.withColumn("_c", F.lit(True)).join(snap_ids.withColumn("_s", F.lit(True)), "id", "full_outer")
+    return both.where(F.col("_c").isNull() | F.col("_s").isNull()).select(
+        "id", F.when(F.col("_s").isNull(), F.lit("crawl_only")).otherwise(F.lit("snapshot_only")).alias("side")
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import norm_key, norm_text, null_if_empty
 from strata.operators import geo, matching, profile, quality
-from strata.operators.aggregates import count_by, order_by_count, rank_within, rollup_counts, share_within
+from strata.operators.aggregates import (
+    count_by, order_by_count, rank_within, rollup_counts, share_within, sql_aggregate,
+)
 from strata.operators.batches import latest_batch, newest_values
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
 from strata.session import read_table
@@ -40,12 +42,18 @@ def gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_counts(current_rows(spark, folder), GOLD_KEYS, GOLD_MEASURE)
 
 
+# A predefined analyst aggregate, kept as Spark SQL text; ``{batch}`` is the current batch.
+COUNTRY_TYPE_SHARE_SPARK_SQL = """
+SELECT country, brewery_type, listings,
+       CAST(listings AS DOUBLE) / SUM(listings) OVER (PARTITION BY country) AS share
+FROM (SELECT country, brewery_type, COUNT(*) AS listings FROM {batch} GROUP BY country, brewery_type)
+ORDER BY country ASC NULLS LAST, listings DESC, brewery_type ASC NULLS LAST
+"""
+
+
 def gold_by_country_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings per country and type, with each type's share of its country."""
-    s = share_within(current_rows(spark, folder), ["country"], ["brewery_type"], "listings", "_total")
-    return s.select("country", "brewery_type", "listings", F.col("share").cast("double")).orderBy(
-        F.asc_nulls_last("country"), F.desc("listings"), F.asc_nulls_last("brewery_type")
-    )
+    """Listings per country and type, with each type's share of its country (analyst SQL)."""
+    return sql_aggregate(spark, COUNTRY_TYPE_SHARE_SPARK_SQL, batch=current_rows(spark, folder))
 
 
 def type_share_by_state(spark: SparkSession, folder: str) -> DataFrame:

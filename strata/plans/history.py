@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
 from strata.operators.aggregates import count_by
-from strata.operators.batches import batch_sequence, stamped
+from strata.operators.batches import stamped
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
 from strata.session import read_table
 

@@ -7,22 +7,25 @@ tables in ``folder``, and return what the job wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.stamps import stamp_from_name
+from strata.functions.stamps import stamp_from_name, stamp_text_from_name
 from strata.operators import crawl, quality
 from strata.operators import snapshots as snap
 from strata.operators.aggregates import gold_counts
 from strata.operators.batches import batch_versions, latest_batch, stamped
 from strata.plans.current import export_current_json_rows
-from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, SILVER_COLUMNS, TRACKED_FIELDS
+from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, TRACKED_FIELDS
 from strata.session import read_table, run_dir
 from strata.sources import lake as store
 
 GOLD_TABLE = "aggregated_breweries"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,10 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
     """
     spark = fetches.sparkSession
     records = crawl.crawl_records(fetches)
+    written = Observation("bronze_records")
     store.write_snapshots(
-        records.select("snapshot", (F.col("page") * ELEMENT_SLOT + F.col("pos")).alias("pos"), "record"),
+        records.select("snapshot", (F.col("page") * ELEMENT_SLOT + F.col("pos")).alias("pos"), "record")
+        .observe(written, F.count("*").alias("records")),
         lake.bronze,
     )
     report = crawl.crawl_end_report(fetches).where(F.col("outcome") == "complete")
@@ -87,6 +92,7 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
         "snapshot", "crawl_id", "records"
     )
     manifest.coalesce(1).write.mode("append").json(lake.bronze_manifest)
+    log.info("bronze: %s records of complete crawls observed during the write", written.get.get("records", 0))
     return spark.read.schema("snapshot string, crawl_id bigint, records bigint").json(lake.bronze_manifest)
 
 
@@ -122,22 +128,29 @@ def promote_snapshots(raw: DataFrame, lake: Lake, base: DataFrame | None = None,
     rows = snap.promote(raw)
     if drop_country is not None:
         rows = rows.where(~F.col("country").eqNullSafe(F.lit(drop_country)))
-    stamps = sorted(r[0] for r in rows.select(BATCH_COLUMN).distinct().collect())
-    if not stamps:
-        raise ValueError("no valid element to promote")
-    snap.quarantine(raw).write.mode("append").parquet(lake.quarantine)
-    history = store.SilverHistory(spark, lake.silver, base)
-    return history.append_batches(rows, stamps)
-
-
-def log_promotions(spark: SparkSession, lake: Lake, stamps: dict, names: dict) -> None:
-    """Append one 'succeeded' promotion row per committed batch."""
+    # The parsed rows feed three actions; keep them for the duration (recomputed if lost).
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stamps = sorted(r[0] for r in rows.select(BATCH_COLUMN).distinct().collect())
+        if not stamps:
+            raise ValueError("no valid element to promote")
+        snap.quarantine(raw).write.mode("append").parquet(lake.quarantine)
+        history = store.SilverHistory(spark, lake.silver, base)
+        return history.append_batches(rows, stamps)
+    finally:
+        rows.unpersist()
+
+
+def log_promotions(spark: SparkSession, lake: Lake, stamps: dict, names: dict, failed: list | None = None) -> None:
+    """Append one 'succeeded' row per committed batch and one 'failed' row per snapshot left out."""
     import time
 
-    rows = [(names[s], s, time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()), "succeeded") for s in sorted(stamps)]
-    spark.createDataFrame(rows, "snapshot string, execution_time string, finished_at string, state string").coalesce(
-        1
-    ).write.mode("append").json(lake.promotion_log)
+    now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+    rows = [(names[s], s, now, "succeeded") for s in sorted(stamps)]
+    rows += [(n, None, now, "failed") for n in (failed or [])]
+    if rows:
+        schema = "snapshot string, execution_time string, finished_at string, state string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(lake.promotion_log)
 
 
 def silver_history(spark: SparkSession, lake: Lake, base: DataFrame | None) -> DataFrame:
@@ -187,6 +200,19 @@ def medallion_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return publish_gold(silver_history(spark, lake, base), lake)
 
 
+def run_medallion(fetches: DataFrame, lake: Lake, base: DataFrame | None = None) -> DataFrame:
+    """The whole daily run from recorded or fetched API pages.
+
+    Bronze stores each complete crawl as a snapshot, silver promotes the newest stored
+    snapshot into the history (over ``base``), and gold is rebuilt and published.
+    """
+    spark = fetches.sparkSession
+    ingest_crawls(fetches, lake)
+    stored = store.read_snapshots(spark, lake.bronze)
+    promote_snapshots(store.latest_snapshot(stored), lake, base)
+    return publish_gold(silver_history(spark, lake, base), lake)
+
+
 def unseen_snapshots(raw: DataFrame, *logs: DataFrame) -> DataFrame:
     """Snapshot names in ``raw`` with no 'succeeded' row in any promotion log."""
     names = raw.select("snapshot").distinct()
@@ -200,22 +226,23 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
                         chunk: int = 64) -> DataFrame:
     """Promote every unseen snapshot (oldest name first, each stamped from its name), then gold.
 
-    Snapshots are promoted ``chunk`` at a time, each chunk one write job and one commit,
-    so a restart resumes after the last committed chunk and never adds a batch twice.
-    Gold is rebuilt once at the end.
+    Unseen names are listed once (one per stored snapshot) and promoted ``chunk`` at a
+    time, each chunk one write job and one commit followed by its log rows, so a restart
+    resumes after the last committed chunk and never adds a batch twice. A snapshot
+    without any valid element is logged as 'failed'. Gold is rebuilt once at the end.
     """
     spark = raw.sparkSession
-    while True:
-        own = read_promotion_log(spark, lake)
-        todo = unseen_snapshots(raw, log, own)
-        names = [r[0] for r in todo.orderBy("snapshot").limit(chunk).collect()]
-        if not names:
-            break
-        part = raw.where(F.col("snapshot").isin(names))
-        stamps = promote_snapshots(part, lake, base)
-        by_stamp = {r[1]: r[0] for r in spark.createDataFrame([(n,) for n in names], "snapshot string").select(
-            "snapshot", stamp_from_name("snapshot")).collect()}
-        log_promotions(spark, lake, stamps, by_stamp)
+    todo = unseen_snapshots(raw, log, read_promotion_log(spark, lake))
+    names = [r[0] for r in todo.orderBy("snapshot").collect()]
+    for i in range(0, len(names), chunk):
+        part_names = names[i:i + chunk]
+        try:
+            stamps = promote_snapshots(raw.where(F.col("snapshot").isin(part_names)), lake, base)
+        except ValueError:
+            stamps = {}
+        by_stamp = {stamp_text_from_name(n): n for n in part_names}
+        failed = [n for n in part_names if stamp_text_from_name(n) not in stamps]
+        log_promotions(spark, lake, stamps, by_stamp, failed)
     return publish_gold(silver_history(spark, lake, base), lake)
 
 
@@ -283,9 +310,7 @@ def gold_export_by_country(spark: SparkSession, folder: str) -> DataFrame:
         "country", F.desc(GOLD_MEASURE), *[F.asc_nulls_last(k) for k in GOLD_KEYS]
     )
     root = lake.gold_export("aggregated_breweries_by_country")
-    path = f"{root}/v={store._version()}"
-    ordered.write.partitionBy("country").parquet(path)
-    store._append_commit(spark, f"{root}/_commits", "current", path)
+    store.publish_partitioned(ordered, root, ["country"])
     schema = "brewery_type string, state_province string, city string, aggregated_breweries bigint, country string"
     back = spark.read.schema(schema).parquet(store.current_version(spark, root))
     return back.select(*keys, GOLD_MEASURE)
@@ -375,4 +400,3 @@ def directory_merge_pending(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_published(spark, out).select(*cols)
 
 
-_ = SILVER_COLUMNS

@@ -93,6 +93,20 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.json(path)
 
 
+def read_json_snapshot(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a snapshot in either layout: a ``.json`` file holding one JSON array (multi-line
+    mode) or JSON Lines (one record per line, splittable). Reading JSON Lines in
+    multi-line mode would silently return one record per file, so the mode follows the
+    suffix.
+    """
+    if path.rstrip("/").endswith(".json"):
+        return read_json_array(spark, path, schema)
+    reader = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def latest_snapshot(raw: DataFrame) -> DataFrame:
     """Elements of the snapshot with the greatest name."""
     return raw.where(F.col("snapshot") == raw.select(F.max("snapshot")).scalar())
@@ -206,6 +220,18 @@ def publish_version(df: DataFrame, root: str, single_file: bool = False) -> str:
     return path
 
 
+def publish_partitioned(df: DataFrame, root: str, by: list[str]) -> str:
+    """Write ``df`` partitioned by ``by`` as a new version under ``root`` and commit it.
+
+    Rows keep the order they have within each task, so a frame sorted within partitions
+    writes sorted files.
+    """
+    path = f"{root.rstrip('/')}/v={_version()}"
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+    _append_commit(df.sparkSession, f"{root.rstrip('/')}/_commits", "current", path)
+    return path
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     commits = _read_commits(spark, f"{root.rstrip('/')}/_commits")
     if not commits:

@@ -46,6 +46,16 @@ def epoch_done(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
+    """Write one micro-batch's output to ``<root>/epoch=<n>`` unless that epoch already committed.
+
+    A micro-batch retried after a failure therefore never writes its output twice.
+    """
+    target = f"{root}/epoch={epoch}"
+    if not epoch_done(df.sparkSession, target):
+        df.write.parquet(target)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -53,7 +63,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_per_key(log: DataFrame, keys: list[str], order: str = "_epoch") -> DataFrame:
+def latest_per_key(log: DataFrame, keys: list[str], order: str = "epoch") -> DataFrame:
     """Rows of an upsert log: per key, the row from the latest epoch."""
     rest = [c for c in log.columns if c not in keys and c != order]
     return log.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_r")).select(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.operators import crawl
 from strata.session import run_dir
-from strata.streaming.common import epoch_done, latest_per_key, read_or_empty, run_available, table_stream
+from strata.streaming.common import (
+    epoch_done, latest_per_key, read_or_empty, run_available, table_stream, write_epoch,
+)
 
 RECORDS_SCHEMA = "crawl_id bigint, page bigint, pos int, id string, record string, snapshot string"
 FETCH_SCHEMA = ("fetch_id bigint, crawl_id bigint, url string, page bigint, status int, "
@@ -66,7 +68,7 @@ def stream_crawl_sessions(spark: SparkSession, folder: str, max_files_per_trigge
     sessions = crawl_sessions(table_stream(spark, folder, "listing_pages", max_files_per_trigger))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df.write.mode("append").parquet(f"{root}/sessions/epoch={epoch}")
+        write_epoch(df, f"{root}/sessions", epoch)
 
     run_available(sessions, f"{root}/checkpoint", batch, output_mode="complete")
     schema = "crawl_id bigint, session_start timestamp, session_end timestamp, fetches bigint, errors bigint, epoch int"
@@ -88,12 +90,12 @@ def stream_status_running_counts(spark: SparkSession, folder: str,
     totals = status_totals(table_stream(spark, folder, "listing_pages", max_files_per_trigger))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(f"{root}/updates")
+        write_epoch(df, f"{root}/updates", epoch)
 
     run_available(totals, f"{root}/checkpoint", batch, output_mode="update")
     log = read_or_empty(spark, f"{root}/updates",
-                        "status int, crawl_id bigint, fetches bigint, last_at timestamp, _epoch bigint")
-    state = latest_per_key(log, ["status", "crawl_id"])
+                        "status int, crawl_id bigint, fetches bigint, last_at timestamp, epoch bigint")
+    state = latest_per_key(log, ["status", "crawl_id"], order="epoch")
     return state.groupBy("status").agg(
         F.sum("fetches").cast("bigint").alias("fetches"), F.count("*").alias("crawls"), F.max("last_at").alias("last_at")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.envelopes import parse_envelope
 from strata.session import run_dir
-from strata.streaming.common import latest_per_key, read_or_empty, run_available, table_stream
+from strata.streaming.common import latest_per_key, read_or_empty, run_available, table_stream, write_epoch
 
 
 def hourly_availability(responses: DataFrame, lateness: str = "3 days") -> DataFrame:
@@ -31,9 +31,9 @@ def stream_crew_hourly(spark: SparkSession, folder: str, max_files_per_trigger:
     hourly = hourly_availability(table_stream(spark, folder, "crew_responses", max_files_per_trigger))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(f"{root}/updates")
+        write_epoch(df, f"{root}/updates", epoch)
 
     run_available(hourly, f"{root}/checkpoint", batch, output_mode="update")
     log = read_or_empty(spark, f"{root}/updates", "window_start timestamp, window_end timestamp, requests bigint, "
-                        "failures bigint, people bigint, _epoch bigint")
-    return latest_per_key(log, ["window_start"]).select("window_start", "window_end", "requests", "failures", "people")
+                        "failures bigint, people bigint, epoch bigint")
+    return latest_per_key(log, ["window_start"], order="epoch").select("window_start", "window_end", "requests", "failures", "people")

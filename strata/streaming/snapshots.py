@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.stamps import stamp_text_from_name
 from strata.operators import snapshots as snap
 from strata.session import read_table, run_dir
-from strata.streaming.common import read_or_empty, run_available, table_stream
+from strata.streaming.common import read_or_empty, run_available, table_stream, write_epoch
 
 
 def first_valid_per_id(elements: DataFrame) -> DataFrame:
@@ -26,10 +27,10 @@ def stream_snapshot_dedup(spark: SparkSession, folder: str, max_files_per_trigge
     firsts = first_valid_per_id(table_stream(spark, folder, "bronze_records", max_files_per_trigger))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df.select("snapshot", "id", "_m.pos", "_m.record").write.mode("append").parquet(f"{root}/updates")
+        write_epoch(df.select("snapshot", "id", "_m.pos", "_m.record"), f"{root}/updates", epoch)
 
     run_available(firsts, f"{root}/checkpoint", batch, output_mode="update")
-    log = read_or_empty(spark, f"{root}/updates", "snapshot string, id string, pos bigint, record string")
+    log = read_or_empty(spark, f"{root}/updates", "snapshot string, id string, pos bigint, record string, epoch bigint")
     return log.groupBy("snapshot", "id").agg(F.min(F.struct("pos", "record")).alias("_m")).select(
         "snapshot", "id", "_m.pos", "_m.record"
     )
@@ -54,10 +55,15 @@ def stream_gold_refresh(spark: SparkSession, folder: str, max_files_per_trigger:
         names = jobs.unseen_snapshots(df.distinct(), given_log, jobs.read_promotion_log(spark, lake))
         todo = sorted(r[0] for r in names.collect())
         if todo:
-            stamps = jobs.promote_snapshots(stored.where(F.col("snapshot").isin(todo)), lake, base)
-            by_stamp = {s: n for n in todo for s in stamps if s == _stamp(n)}
-            jobs.log_promotions(spark, lake, stamps, by_stamp)
-            jobs.publish_gold(jobs.silver_history(spark, lake, base), lake)
+            try:
+                stamps = jobs.promote_snapshots(stored.where(F.col("snapshot").isin(todo)), lake, base)
+            except ValueError:
+                stamps = {}
+            by_stamp = {stamp_text_from_name(n): n for n in todo}
+            failed = [n for n in todo if stamp_text_from_name(n) not in stamps]
+            jobs.log_promotions(spark, lake, stamps, by_stamp, failed)
+            if stamps:
+                jobs.publish_gold(jobs.silver_history(spark, lake, base), lake)
 
     run_available(arrivals, f"{lake.root}/checkpoint", batch)
     try:
@@ -67,9 +73,3 @@ def stream_gold_refresh(spark: SparkSession, folder: str, max_files_per_trigger:
     except FileNotFoundError:
         return jobs.publish_gold(jobs.silver_history(spark, lake, base), lake)
 
-
-def _stamp(name: str) -> str:
-    import re
-
-    m = re.search(r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\D*$", name)
-    return f"{m[1]}-{m[2]}-{m[3]} {m[4]}:{m[5]}:{m[6]}" if m else name

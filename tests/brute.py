@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 
 import pandas as pd
 
@@ -66,5 +65,3 @@ def current_listings(folder):
             rows[k] = (key, t)
     return pd.DataFrame([v[1] for v in rows.values()], columns=cols)
 
-
-_ = unicodedata

@@ -2,10 +2,8 @@
 
 import datetime as dt
 import json
-import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.stamps import BATCH_STYLE, NAME_STYLE, format_stamp, stamp_from_name, utc_date
@@ -19,6 +17,7 @@ GOLD = "brewery_type string, country string, state_province string, city string,
 
 
 def test_two_batch_golden_case(spark):
+    # made-up listings: superseded, deleted, padded, cross-country, case, null and blank keys
     rows = [
         ("micro", "Aland", "North", "Oak", "1"), ("closed", "Aland", "North", "Oak", "1"),
         ("micro", "Aland", "North", "Oak", "2"), (" micro ", " Aland", "North", "Oak ", "2"),
@@ -33,6 +32,7 @@ def test_two_batch_golden_case(spark):
 
 
 def test_only_spaces_are_trimmed_in_silver(spark):
+    # made-up record with deliberately odd padding and types
     rec = {"id": " a ", "name": "\tTab\t", "city": " Nbsp ", "country": "   ", "brewery_type": "x\n",
            "state_province": " s ", "tags": [" keep "], "latitude": "12.5", "longitude": True}
     raw = spark.createDataFrame([("bronze/listing_20250102_030405.json", 0, json.dumps(rec))],
@@ -110,3 +110,35 @@ def test_envelope_fallback_rules(spark):
     assert p[5].reported_number is None and p[6].reported_number is None
     assert [(e.craft, e.name) for e in p[6].roster] == [(None, " y "), ("B", None)]
     assert p[1].reported_number == 12 and len(p[1].roster) == 12
+
+
+def test_trim_strings_only_top_level_spaces(spark):
+    from strata.functions.text import trim_strings
+
+    # made-up row with tab, newline and no-break-space padding, a nested string and a dotted name
+    df = spark.createDataFrame(
+        [(" a ", "\tb\n", " c ", ("  keep  ",), 5, "  ")],
+        "`x.y` string, t string, n string, s struct<inner:string>, i int, blank string",
+    )
+    r = trim_strings(df).first()
+    assert df.columns == trim_strings(df).columns
+    assert (r["x.y"], r.t, r.n, r.s.inner, r.i, r.blank) == ("a", "\tb\n", " c", "  keep  ", 5, "")
+    twice = trim_strings(trim_strings(df)).first()
+    assert twice == r
+
+
+def test_json_snapshot_layouts(spark):
+    from strata.functions.records import to_json_records
+
+    root = tempfile.mkdtemp(prefix="strata-json-")
+    # made-up records, one with a null field
+    rows = [{"id": "1", "name": "A", "x": None}, {"id": "2", "name": "B", "x": 1.5}]
+    with open(f"{root}/listing_20250101_000000.json", "w") as fh:
+        json.dump(rows, fh)
+    arr = store.read_json_snapshot(spark, f"{root}/listing_20250101_000000.json", "id string, name string, x double")
+    assert sorted(tuple(r) for r in arr.collect()) == [("1", "A", None), ("2", "B", 1.5)]
+    lines = to_json_records(arr)
+    lines.write.text(f"{root}/lines")
+    back = store.read_json_snapshot(spark, f"{root}/lines", "id string, name string, x double")
+    assert sorted(tuple(r) for r in back.collect()) == [("1", "A", None), ("2", "B", 1.5)]
+    assert all('"x":' in r.record for r in lines.collect())

@@ -71,6 +71,20 @@ def test_medallion_run_equals_gold_sql_over_history_plus_batch(spark):
     assert_same(got, duck_rows(con, GOLD_PUBLISH_COUNTS_SQL), ordered=True)
 
 
+def test_run_medallion_from_fetches(spark):
+    folder = _f("sf0.01")
+    lake = _lake()
+    base = read_table(spark, folder, "silver_history")
+    gold = spark_rows(jobs.run_medallion(read_table(spark, folder, "listing_pages"), lake, base))
+    stored = store.read_snapshots(spark, lake.bronze)
+    newest = snap.promote(store.latest_snapshot(stored))
+    tmp = tempfile.mkdtemp(prefix="strata-r1-")
+    base.unionByName(newest.select(*base.columns)).write.parquet(f"{tmp}/silver_history.parquet")
+    con = duck(folder)
+    con.execute(f"CREATE OR REPLACE VIEW silver_history AS SELECT * FROM read_parquet('{tmp}/silver_history.parquet/*.parquet')")
+    assert_same(gold, duck_rows(con, GOLD_PUBLISH_COUNTS_SQL), ordered=True)
+
+
 def test_incremental_refresh_resumes_without_duplicates(spark):
     folder = _f("sf0.01")
     raw = read_table(spark, folder, "bronze_records")
@@ -95,6 +109,7 @@ def test_incremental_refresh_resumes_without_duplicates(spark):
 
 def test_publishing_twice_keeps_only_the_second(spark):
     lake = _lake()
+    # made-up aggregates with tied counts and null keys
     a = spark.createDataFrame([("x", "s", "c", 5)], "brewery_type string, state_province string, city string, aggregated_breweries bigint")
     b = spark.createDataFrame([("y", None, "c", 2), ("x", "s", "c", 2), ("a", "s", None, 3)],
                               "brewery_type string, state_province string, city string, aggregated_breweries bigint")
@@ -136,6 +151,7 @@ def test_bucket_listing_not_found(spark):
     from strata.plans import bucket
 
     tmp = tempfile.mkdtemp(prefix="strata-bucket-")
+    # made-up bucket listing without any qualifying snapshot key
     rows = [("silver/country=A/part-0.parquet", 10, "2025-01-01 00:00:00", "e1"),
             ("bronze/listing_20250101_000000.JSON", 5, "2025-01-01 00:00:00", "e2")]
     spark.createDataFrame(rows, "key string, size bigint, last_modified string, etag string").withColumn(
@@ -143,3 +159,36 @@ def test_bucket_listing_not_found(spark):
     assert bucket.latest_snapshot_key(spark, tmp).count() == 0
     with pytest.raises(FileNotFoundError):
         bucket.require_latest_snapshot_key(spark, tmp)
+
+
+def test_country_export_files_are_sorted(spark):
+    import glob
+
+    import pandas as pd
+
+    folder = _f("sf0.01")
+    df = jobs.gold_export_by_country(spark, folder)
+    assert df.count() > 0
+    from strata.session import shared_dir
+
+    root = glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "strata", "gold_export_by_country", "*"))
+    newest = max(root, key=os.path.getmtime)
+    parts = glob.glob(f"{newest}/gold/warehouse/aggregated_breweries_by_country/v=*/country=*/*.parquet")
+    assert parts
+    for part in parts:
+        counts = pd.read_parquet(part)["aggregated_breweries"].tolist()
+        assert counts == sorted(counts, reverse=True)
+
+
+def test_refresh_logs_snapshots_without_valid_elements_as_failed(spark):
+    lake = _lake()
+    # made-up snapshots: one fine, one whose only element is broken
+    raw = spark.createDataFrame([
+        ("bronze/listing_20250301_000000.json", 0, '{"id": "a", "name": "A", "brewery_type": "micro"}'),
+        ("bronze/listing_20250302_000000.json", 0, '{"name": "no id"}'),
+    ], "snapshot string, pos bigint, record string")
+    log = spark.createDataFrame([], "snapshot string, execution_time string, finished_at string, state string")
+    gold = jobs.refresh_incremental(raw, log, lake, None, chunk=1).collect()
+    assert [tuple(r) for r in gold] == [("micro", None, None, 1)]
+    states = {r.snapshot: r.state for r in jobs.read_promotion_log(spark, lake).collect()}
+    assert states == {"bronze/listing_20250301_000000.json": "succeeded", "bronze/listing_20250302_000000.json": "failed"}

@@ -240,3 +240,21 @@ def test_crawl_duplicate_records(spark, name):
     want = {k: (len(v), tuple(sorted(set(v)))) for k, v in seen.items() if len(v) > 1}
     got = {(r.crawl_id, r.id): (r.copies, tuple(r.pages)) for r in crawls.crawl_duplicate_records(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_crawl_snapshot_reconcile(spark, name):
+    folder = _f(name)
+    recs = jobs.bronze_ingest_crawl(spark, folder).collect()
+    newest = max(r.snapshot for r in recs)
+    crawl_ids = {r.id.strip(" ") for r in recs if r.snapshot == newest and r.id is not None}
+    raw = read(folder, "bronze_records")
+    last = raw["snapshot"].max()
+    snap_ids = set()
+    for r in raw[raw["snapshot"] == last].itertuples():
+        ok, _, v = parse_record(r.record)
+        if ok:
+            snap_ids.add(_text(v["id"]).strip(" "))
+    want = {i: "crawl_only" for i in crawl_ids - snap_ids} | {i: "snapshot_only" for i in snap_ids - crawl_ids}
+    got = {r.id: r.side for r in crawls.crawl_snapshot_reconcile(spark, folder).collect()}
+    assert got == want
