@@ -89,3 +89,41 @@ def test_entity_clusters_equal_union_find(spark):
         for i in members:
             want[i] = (min(members), len(members))
     assert got == want
+
+
+def test_nearby_pairs_equal_brute_force(spark):
+    import math
+    import random
+
+    from strata.operators.geo import nearby_pairs
+
+    rng = random.Random(5)
+    # made-up positions: tight clusters (some straddling cell edges), near a pole and on
+    # both sides of the antimeridian, plus scattered points and one exact duplicate
+    centres = [(48.2, 16.37), (0.0, 0.0), (89.9995, 10.0), (-33.9, 179.9996), (-33.9, -179.9996), (60.0, 25.0)]
+    rows = []
+    for ci, (la, lo) in enumerate(centres):
+        for j in range(12):
+            d_lat = rng.uniform(-0.0012, 0.0012)
+            d_lon = rng.uniform(-0.0012, 0.0012) / max(math.cos(math.radians(la)), 0.01)
+            lon = ((lo + d_lon + 180.0) % 360.0) - 180.0
+            rows.append((f"c{ci}-{j:02d}", f"Name {j % 3}", min(90.0, la + d_lat), lon))
+    rows.append(("dup-a", "Same", 10.0, 10.0))
+    rows.append(("dup-b", " same ", 10.0, 10.0))
+    df = spark.createDataFrame(rows, "id string, name string, latitude double, longitude double")
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {}
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            d = hav(a, b)
+            if d <= 0.1:
+                x, y = sorted([a, b])
+                want[(x[0], y[0])] = x[1].strip().lower() == y[1].strip().lower()
+    got = {(r.id_a, r.id_b): r.same_name for r in nearby_pairs(df).collect()}
+    assert len(want) > 20
+    assert got == want
