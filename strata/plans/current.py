@@ -329,3 +329,61 @@ SELECT id_a, id_b, d * 1000.0 AS distance_m,
          = lower(regexp_replace(nb, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS same_name
 FROM x WHERE d <= 0.1
 """
+
+WEBSITE_DOMAIN_COUNTS_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), h AS (
+  SELECT country,
+         regexp_replace(lower(regexp_replace(
+           regexp_extract(CASE WHEN strpos(website_url, '://') > 0
+                               THEN substr(website_url, strpos(website_url, '://') + 3) ELSE website_url END,
+                          '^[^/?#:]*'),
+           '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')), '^www\\.', '') AS host
+  FROM d WHERE website_url IS NOT NULL
+)
+SELECT host, count(*) AS listings, count(DISTINCT country) AS countries FROM h WHERE host <> '' GROUP BY host
+"""
+
+NAME_SUFFIX_PROFILE_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), n AS (
+  SELECT brewery_type,
+         regexp_replace(lower(regexp_replace(name, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')),
+                        '[\\t-\\r\\x{85}\\p{Z}]+', ' ', 'g') AS nn
+  FROM d
+)
+SELECT brewery_type,
+       CASE WHEN len(string_split(nn, ' ')) >= 2
+            THEN array_to_string(string_split(nn, ' ')[-2:], ' ') ELSE nn END AS suffix,
+       count(*) AS listings
+FROM n GROUP BY ALL
+"""
+
+NORMALIZED_GOLD_COUNTS_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), n AS (
+  SELECT id,
+         nullif(lower(regexp_replace(brewery_type, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')), '') AS brewery_type,
+         nullif(lower(regexp_replace(state_province, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')), '') AS state_province,
+         nullif(lower(regexp_replace(city, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')), '') AS city
+  FROM d
+)
+SELECT brewery_type, state_province, city, count(DISTINCT id) AS listings FROM n GROUP BY ALL
+ORDER BY listings DESC, brewery_type NULLS LAST, state_province NULLS LAST, city NULLS LAST
+"""
+
+GEO_OUTLIERS_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), b AS (
+  SELECT * FROM d WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), m AS (
+  SELECT country, state_province, median(latitude) AS mlat, median(longitude) AS mlon FROM b
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL
+), x AS (
+  SELECT b.id, b.latitude, b.longitude,
+         (b.latitude BETWEEN -90 AND 90 AND b.longitude BETWEEN -180 AND 180) AS ok,
+         2 * 6371.0088 * asin(sqrt(least(1.0,
+           pow(sin((radians(m.mlat) - radians(b.latitude)) / 2), 2)
+           + cos(radians(b.latitude)) * cos(radians(m.mlat)) * pow(sin((radians(m.mlon) - radians(b.longitude)) / 2), 2)))) AS dist
+  FROM b LEFT JOIN m ON b.country IS NOT DISTINCT FROM m.country AND b.state_province IS NOT DISTINCT FROM m.state_province
+)
+SELECT id, latitude, longitude, CASE WHEN ok THEN dist END AS distance_km,
+       CASE WHEN NOT ok THEN 'out_of_range' ELSE 'far' END AS reason
+FROM x WHERE NOT ok OR dist > 1000
+"""

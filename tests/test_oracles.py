@@ -21,6 +21,10 @@ CASES = [
     ("geo_bounds_by_state", current.geo_bounds_by_state, current.GEO_BOUNDS_BY_STATE_SQL, False),
     ("geo_grid_density", current.geo_grid_density, current.GEO_GRID_DENSITY_SQL, False),
     ("nearby_listing_pairs", current.nearby_listing_pairs, current.NEARBY_LISTING_PAIRS_SQL, False),
+    ("website_domain_counts", current.website_domain_counts, current.WEBSITE_DOMAIN_COUNTS_SQL, False),
+    ("name_suffix_profile", current.name_suffix_profile, current.NAME_SUFFIX_PROFILE_SQL, False),
+    ("normalized_gold_counts", current.normalized_gold_counts, current.NORMALIZED_GOLD_COUNTS_SQL, True),
+    ("geo_outliers", current.geo_outliers, current.GEO_OUTLIERS_SQL, False),
     ("history_batches", history.history_batches, history.HISTORY_BATCHES_SQL, True),
     ("duplicate_ids_in_batch", history.duplicate_ids_in_batch, history.DUPLICATE_IDS_IN_BATCH_SQL, False),
     ("record_lifetime", history.record_lifetime, history.RECORD_LIFETIME_SQL, False),
