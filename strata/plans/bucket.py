@@ -102,3 +102,14 @@ SELECT l.run_id, l.snapshot, l.execution_time,
        (SELECT count(*) FROM silver_history s WHERE s.execution_time = l.execution_time) AS history_rows
 FROM promotion_log l WHERE l.state = 'succeeded'
 """
+
+SNAPSHOT_ORDER_CONFLICTS_SQL = """
+WITH c AS (SELECT * FROM lake_objects WHERE starts_with(key, 'bronze/') AND ends_with(key, '.json')),
+r AS (
+  SELECT key, last_modified, size,
+         (row_number() OVER (ORDER BY key DESC))::INT AS name_rank,
+         (row_number() OVER (ORDER BY last_modified DESC, key DESC))::INT AS time_rank
+  FROM c
+)
+SELECT * FROM r WHERE name_rank <> time_rank
+"""

@@ -387,3 +387,24 @@ SELECT id, latitude, longitude, CASE WHEN ok THEN dist END AS distance_km,
        CASE WHEN NOT ok THEN 'out_of_range' ELSE 'far' END AS reason
 FROM x WHERE NOT ok OR dist > 1000
 """
+
+IMPUTE_MISSING_COORDINATES_SQL = """
+WITH d AS (""" + CURRENT_LISTINGS_SQL + """), c AS (
+  SELECT country, state_province, city, avg(latitude) AS clat, avg(longitude) AS clon FROM d
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL
+)
+SELECT d.id,
+       CASE WHEN d.latitude IS NOT NULL AND d.longitude IS NOT NULL THEN d.latitude ELSE c.clat END AS latitude,
+       CASE WHEN d.latitude IS NOT NULL AND d.longitude IS NOT NULL THEN d.longitude ELSE c.clon END AS longitude,
+       NOT (d.latitude IS NOT NULL AND d.longitude IS NOT NULL) AND c.clat IS NOT NULL AS imputed
+FROM d LEFT JOIN c ON d.country IS NOT DISTINCT FROM c.country
+  AND d.state_province IS NOT DISTINCT FROM c.state_province AND d.city IS NOT DISTINCT FROM c.city
+"""
+
+GOLD_AS_OF_SQL = """
+WITH b AS (SELECT max(execution_time) AS batch FROM silver_history WHERE execution_time <= '2025-01-15 23:59:59')
+SELECT b.batch, brewery_type, state_province, city, count(*) AS aggregated_breweries
+FROM silver_history JOIN b ON execution_time = b.batch
+GROUP BY ALL
+ORDER BY aggregated_breweries DESC, brewery_type NULLS LAST, state_province NULLS LAST, city NULLS LAST
+"""

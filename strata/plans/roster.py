@@ -113,3 +113,36 @@ SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS request
        (count(*) FILTER (WHERE NOT coalesce(ok, false)))::DOUBLE / count(*) AS fallback_share
 FROM p GROUP BY 1
 """
+
+CREW_ENVELOPE_PARSE_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
+), r AS (
+  SELECT *, CASE WHEN status <> 200 THEN 'http_status'
+                 WHEN j IS NULL THEN 'bad_json'
+                 WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+                 WHEN NOT json_exists(j, '$.number') THEN 'missing_number'
+                 WHEN NOT json_exists(j, '$.people') THEN 'missing_people'
+                 WHEN json_type(j, '$.people') NOT IN ('ARRAY', 'NULL') THEN 'people_not_array' END AS reason
+  FROM j
+)
+SELECT request_id, status, reason IS NULL AS ok, reason,
+       CASE WHEN reason IS NULL AND json_type(j, '$.number') IN ('UBIGINT', 'BIGINT')
+            THEN (j->>'number')::BIGINT END AS reported_number,
+       CASE WHEN reason IS NULL THEN json_array_length(j, '$.people')::INT END AS list_length
+FROM r
+"""
+
+CREW_COUNT_MISMATCH_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
+), ok AS (
+  SELECT request_id, requested_at, (j->'number')::VARCHAR AS raw_number,
+         CASE WHEN json_type(j, '$.number') IN ('UBIGINT', 'BIGINT') THEN (j->>'number')::BIGINT END AS n,
+         json_array_length(j, '$.people')::INT AS list_length
+  FROM j
+  WHERE status = 200 AND json_type(j) = 'OBJECT' AND json_exists(j, '$.number')
+    AND json_exists(j, '$.people') AND json_type(j, '$.people') IN ('ARRAY', 'NULL')
+)
+SELECT request_id, requested_at, raw_number, list_length FROM ok WHERE n IS NULL OR n <> list_length
+"""

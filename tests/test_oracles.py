@@ -25,6 +25,11 @@ CASES = [
     ("name_suffix_profile", current.name_suffix_profile, current.NAME_SUFFIX_PROFILE_SQL, False),
     ("normalized_gold_counts", current.normalized_gold_counts, current.NORMALIZED_GOLD_COUNTS_SQL, True),
     ("geo_outliers", current.geo_outliers, current.GEO_OUTLIERS_SQL, False),
+    ("impute_missing_coordinates", current.impute_missing_coordinates, current.IMPUTE_MISSING_COORDINATES_SQL, False),
+    ("gold_as_of", current.gold_as_of, current.GOLD_AS_OF_SQL, True),
+    ("crew_envelope_parse", roster.crew_envelope_parse, roster.CREW_ENVELOPE_PARSE_SQL, False),
+    ("crew_count_mismatch", roster.crew_count_mismatch, roster.CREW_COUNT_MISMATCH_SQL, False),
+    ("snapshot_order_conflicts", bucket.snapshot_order_conflicts, bucket.SNAPSHOT_ORDER_CONFLICTS_SQL, False),
     ("history_batches", history.history_batches, history.HISTORY_BATCHES_SQL, True),
     ("duplicate_ids_in_batch", history.duplicate_ids_in_batch, history.DUPLICATE_IDS_IN_BATCH_SQL, False),
     ("record_lifetime", history.record_lifetime, history.RECORD_LIFETIME_SQL, False),
