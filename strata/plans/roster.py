@@ -146,3 +146,40 @@ WITH j AS (
 )
 SELECT request_id, requested_at, raw_number, list_length FROM ok WHERE n IS NULL OR n <> list_length
 """
+
+# Elements of successful responses, one row per listed person, with the 0-based position.
+ROSTER_ELEMENTS_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
+), ok AS (
+  SELECT request_id, requested_at, j FROM j
+  WHERE status = 200 AND json_type(j) = 'OBJECT' AND json_exists(j, '$.number')
+    AND json_exists(j, '$.people') AND json_type(j, '$.people') IN ('ARRAY', 'NULL')
+), e AS (
+  SELECT request_id, requested_at, json_array_length(j, '$.people')::INT AS list_length, i::INT AS pos,
+         (j->'people'->(i::INT))->>'craft' AS craft, (j->'people'->(i::INT))->>'name' AS name
+  FROM ok, range(coalesce(json_array_length(j, '$.people'), 0)::BIGINT) t(i)
+)
+"""
+
+CREW_BY_CRAFT_DAILY_SQL = ROSTER_ELEMENTS_SQL + """
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, craft,
+       count(DISTINCT regexp_replace(name, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS people,
+       count(DISTINCT request_id) AS responses
+FROM e WHERE name IS NOT NULL AND craft IS NOT NULL GROUP BY ALL
+"""
+
+CREW_MEMBERSHIP_INTERVALS_SQL = ROSTER_ELEMENTS_SQL + """
+SELECT regexp_replace(name, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g') AS name,
+       min(requested_at) AS first_seen, max(requested_at) AS last_seen, count(DISTINCT request_id) AS responses,
+       list_sort(list_distinct(list(craft))) AS crafts
+FROM e WHERE name IS NOT NULL GROUP BY 1
+"""
+
+CREW_PEOPLE_LATEST_SQL = ROSTER_ELEMENTS_SQL + """
+, newest AS (
+  SELECT request_id FROM e WHERE list_length > 0
+  ORDER BY requested_at DESC, request_id DESC LIMIT 1
+)
+SELECT pos, craft, name, request_id, requested_at FROM e WHERE request_id = (SELECT request_id FROM newest)
+"""

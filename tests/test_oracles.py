@@ -29,6 +29,9 @@ CASES = [
     ("gold_as_of", current.gold_as_of, current.GOLD_AS_OF_SQL, True),
     ("crew_envelope_parse", roster.crew_envelope_parse, roster.CREW_ENVELOPE_PARSE_SQL, False),
     ("crew_count_mismatch", roster.crew_count_mismatch, roster.CREW_COUNT_MISMATCH_SQL, False),
+    ("crew_by_craft_daily", roster.crew_by_craft_daily, roster.CREW_BY_CRAFT_DAILY_SQL, False),
+    ("crew_membership_intervals", roster.crew_membership_intervals, roster.CREW_MEMBERSHIP_INTERVALS_SQL, False),
+    ("crew_people_latest", roster.crew_people_latest, roster.CREW_PEOPLE_LATEST_SQL, False),
     ("snapshot_order_conflicts", bucket.snapshot_order_conflicts, bucket.SNAPSHOT_ORDER_CONFLICTS_SQL, False),
     ("history_batches", history.history_batches, history.HISTORY_BATCHES_SQL, True),
     ("duplicate_ids_in_batch", history.duplicate_ids_in_batch, history.DUPLICATE_IDS_IN_BATCH_SQL, False),
