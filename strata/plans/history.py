@@ -227,3 +227,41 @@ def listing_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
         F.lag(BATCH_COLUMN).over(w).alias("_prev"),
     ).where(F.col("_prev").isNotNull() & ~F.col("from_type").eqNullSafe(F.col("to_type")))
     return moves.groupBy(BATCH_COLUMN, "from_type", "to_type").agg(F.count("*").alias("listings"))
+
+GOLD_EXPORT_BY_COUNTRY_SQL = """
+SELECT country, brewery_type, state_province, city, count(*) AS aggregated_breweries
+FROM silver_history WHERE execution_time = (SELECT max(execution_time) FROM silver_history)
+GROUP BY ALL
+"""
+
+HISTORY_COMPACTION_SQL = """
+SELECT * FROM silver_history
+"""
+
+CLOSURES_TIMELINE_SQL = """
+WITH v AS (
+  SELECT execution_time, id, brewery_type FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY execution_time, id
+      ORDER BY name NULLS FIRST, brewery_type NULLS FIRST, city NULLS FIRST, state_province NULLS FIRST,
+               country NULLS FIRST, phone NULLS FIRST, website_url NULLS FIRST, address_1 NULLS FIRST) AS rn
+    FROM silver_history WHERE execution_time IS NOT NULL
+  ) WHERE rn = 1
+), b AS (
+  SELECT execution_time, row_number() OVER (ORDER BY execution_time) AS no
+  FROM (SELECT DISTINCT execution_time FROM v)
+), n AS (
+  SELECT v.*, b.no,
+         lag(brewery_type) OVER (PARTITION BY id ORDER BY b.no) AS prev_type,
+         lag(b.no) OVER (PARTITION BY id ORDER BY b.no) AS prev_no,
+         lead(b.no) OVER (PARTITION BY id ORDER BY b.no) AS next_no
+  FROM v JOIN b USING (execution_time)
+)
+SELECT execution_time, id, 'closed' AS event, prev_type AS previous_type FROM n
+WHERE lower(regexp_replace(brewery_type, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) = 'closed'
+  AND prev_no IS NOT NULL
+  AND lower(regexp_replace(prev_type, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) IS DISTINCT FROM 'closed'
+UNION ALL
+SELECT b.execution_time, n.id, 'vanished', n.brewery_type FROM n JOIN b ON b.no = n.no + 1
+WHERE n.next_no IS NULL OR n.next_no <> n.no + 1
+"""

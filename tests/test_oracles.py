@@ -40,6 +40,9 @@ CASES = [
     ("gold_history_all_batches", jobs.gold_history_all_batches, history.GOLD_HISTORY_ALL_BATCHES_SQL, False),
     ("anomalous_batch_sizes", history.anomalous_batch_sizes, history.ANOMALOUS_BATCH_SIZES_SQL, False),
     ("batch_churn", history.batch_churn, history.BATCH_CHURN_SQL, False),
+    ("closures_timeline", history.closures_timeline, history.CLOSURES_TIMELINE_SQL, False),
+    ("gold_export_by_country", jobs.gold_export_by_country, history.GOLD_EXPORT_BY_COUNTRY_SQL, False),
+    ("history_compaction", jobs.history_compaction, history.HISTORY_COMPACTION_SQL, False),
     ("name_change_log", history.name_change_log, history.NAME_CHANGE_LOG_SQL, False),
     ("dq_null_rates", history.dq_null_rates, history.DQ_NULL_RATES_SQL, False),
     ("snapshot_record_counts", snapshots.snapshot_record_counts, snapshots.SNAPSHOT_RECORD_COUNTS_SQL, False),
