@@ -90,3 +90,29 @@ SELECT snapshot, count(*) AS ids,
        count(*) FILTER (WHERE id <> regexp_replace(id, '^\\s+|\\s+$', '', 'g')) AS padded
 FROM v GROUP BY snapshot
 """
+
+SNAPSHOT_PARSE_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(record) THEN record::JSON END AS j FROM bronze_records
+), p AS (
+  SELECT snapshot, pos, coalesce(json_type(j) = 'OBJECT' AND j->>'id' IS NOT NULL, false) AS valid, j FROM j
+)
+SELECT snapshot, pos, valid,
+       CASE WHEN valid THEN j->>'id' END AS id,
+       CASE WHEN valid THEN j->>'name' END AS name,
+       CASE WHEN valid THEN j->>'brewery_type' END AS brewery_type,
+       CASE WHEN valid THEN j->>'address_1' END AS address_1,
+       CASE WHEN valid THEN j->>'address_2' END AS address_2,
+       CASE WHEN valid THEN j->>'address_3' END AS address_3,
+       CASE WHEN valid THEN j->>'city' END AS city,
+       CASE WHEN valid THEN j->>'state_province' END AS state_province,
+       CASE WHEN valid THEN j->>'postal_code' END AS postal_code,
+       CASE WHEN valid THEN j->>'country' END AS country,
+       CASE WHEN valid THEN TRY_CAST(j->>'longitude' AS DOUBLE) END AS longitude,
+       CASE WHEN valid THEN TRY_CAST(j->>'latitude' AS DOUBLE) END AS latitude,
+       CASE WHEN valid THEN j->>'phone' END AS phone,
+       CASE WHEN valid THEN j->>'website_url' END AS website_url,
+       CASE WHEN valid THEN j->>'state' END AS state,
+       CASE WHEN valid THEN j->>'street' END AS street
+FROM p
+"""
