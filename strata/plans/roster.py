@@ -183,3 +183,29 @@ CREW_PEOPLE_LATEST_SQL = ROSTER_ELEMENTS_SQL + """
 )
 SELECT pos, craft, name, request_id, requested_at FROM e WHERE request_id = (SELECT request_id FROM newest)
 """
+
+# The fallback roster as SQL rows, from the same constant the Spark job uses.
+_FALLBACK_VALUES = ", ".join(
+    f"({i}, '{c}', '{n}')" for i, (c, n) in enumerate(env.FALLBACK_PEOPLE)
+)
+
+CREW_ROSTER_MESSAGES_SQL = ROSTER_ELEMENTS_SQL + """
+, r AS (
+  SELECT request_id, status, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
+), flag AS (
+  SELECT request_id, j,
+         status = 200 AND coalesce(json_type(j) = 'OBJECT' AND json_exists(j, '$.number')
+           AND json_exists(j, '$.people') AND json_type(j, '$.people') IN ('ARRAY', 'NULL'), false) AS ok
+  FROM r
+), fallback(pos, craft, name) AS (VALUES """ + _FALLBACK_VALUES + """)
+SELECT e.request_id, e.pos, e.craft, e.name,
+       CASE WHEN json_type(f.j, '$.number') IN ('UBIGINT', 'BIGINT') THEN (f.j->>'number')::BIGINT END AS reported_number,
+       false AS used_fallback,
+       CASE WHEN e.name IS NOT NULL AND e.craft IS NOT NULL
+            THEN e.name || ' is currently in space flying on the ' || e.craft || '! Hello! :)' END AS message
+FROM e JOIN flag f USING (request_id)
+UNION ALL
+SELECT f.request_id, b.pos::INT, b.craft, b.name, """ + str(env.FALLBACK_NUMBER) + """::BIGINT, true,
+       b.name || ' is currently in space flying on the ' || b.craft || '! Hello! :)'
+FROM flag f, fallback b WHERE NOT f.ok
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("crew_by_craft_daily", roster.crew_by_craft_daily, roster.CREW_BY_CRAFT_DAILY_SQL, False),
     ("crew_membership_intervals", roster.crew_membership_intervals, roster.CREW_MEMBERSHIP_INTERVALS_SQL, False),
     ("crew_people_latest", roster.crew_people_latest, roster.CREW_PEOPLE_LATEST_SQL, False),
+    ("crew_roster_messages", roster.crew_roster_messages, roster.CREW_ROSTER_MESSAGES_SQL, False),
     ("snapshot_order_conflicts", bucket.snapshot_order_conflicts, bucket.SNAPSHOT_ORDER_CONFLICTS_SQL, False),
     ("history_batches", history.history_batches, history.HISTORY_BATCHES_SQL, True),
     ("duplicate_ids_in_batch", history.duplicate_ids_in_batch, history.DUPLICATE_IDS_IN_BATCH_SQL, False),
