@@ -116,3 +116,25 @@ SELECT snapshot, pos, valid,
        CASE WHEN valid THEN j->>'street' END AS street
 FROM p
 """
+
+_EXPECTED_FIELDS = ", ".join(f"('{f}')" for f in RECORD_FIELDS)
+
+SCHEMA_DRIFT_BY_SNAPSHOT_SQL = """
+WITH j AS (
+  SELECT *, CASE WHEN json_valid(record) THEN record::JSON END AS j FROM bronze_records
+), v AS (
+  SELECT snapshot, j FROM j WHERE coalesce(json_type(j) = 'OBJECT' AND j->>'id' IS NOT NULL, false)
+), k AS (
+  SELECT snapshot, j, unnest(json_keys(j)) AS field FROM v
+), seen AS (
+  SELECT snapshot, field, count(*) AS present,
+         count(*) FILTER (WHERE json_type(json_extract(j, field)) = 'NULL') AS null_values
+  FROM k GROUP BY ALL
+), expected AS (
+  SELECT DISTINCT v.snapshot, f.field FROM v, (VALUES """ + _EXPECTED_FIELDS + """) f(field)
+)
+SELECT coalesce(s.snapshot, e.snapshot) AS snapshot, coalesce(s.field, e.field) AS field,
+       coalesce(s.present, 0) AS present, coalesce(s.null_values, 0) AS null_values,
+       coalesce(s.field, e.field) IN (SELECT field FROM (VALUES """ + _EXPECTED_FIELDS + """) g(field)) AS expected
+FROM seen s FULL JOIN expected e ON s.snapshot = e.snapshot AND s.field = e.field
+"""

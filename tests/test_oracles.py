@@ -51,6 +51,7 @@ CASES = [
      snapshots.QUARANTINE_MALFORMED_RECORDS_SQL, False),
     ("id_format_check", snapshots.id_format_check, snapshots.ID_FORMAT_CHECK_SQL, False),
     ("snapshot_parse", snapshots.snapshot_parse, snapshots.SNAPSHOT_PARSE_SQL, False),
+    ("schema_drift_by_snapshot", snapshots.schema_drift_by_snapshot, snapshots.SCHEMA_DRIFT_BY_SNAPSHOT_SQL, False),
     ("stamp_formats", crawls.stamp_formats, crawls.STAMP_FORMATS_SQL, False),
     ("page_retry_audit", crawls.page_retry_audit, crawls.PAGE_RETRY_AUDIT_SQL, False),
     ("crew_fallback_rate_daily", roster.crew_fallback_rate_daily, roster.CREW_FALLBACK_RATE_DAILY_SQL, False),
