@@ -19,7 +19,7 @@ from strata.session import run_dir, shared_dir
 
 CHUNK_BYTES = 8 << 20
 #: Text whose words and bigrams share a key range.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
 END = np.uint64(1)  # stands for the end of a text, and before its first word
 PAIR_BYTES = 5
 
@@ -46,6 +46,15 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([[END], tokens[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all first bytes before all second ones and so on: mostly zeros, which compress away."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _part_ends(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where the key ranges begin and end in sorted keys."""
     borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
@@ -61,12 +70,12 @@ def _requests(parts: int):
         packed = []
         for keys, size in ((tokens, 8), (_pairs(tokens), PAIR_BYTES)):
             distinct, at = np.unique(keys, return_inverse=True)
-            counts = np.bincount(at[learnt], minlength=len(distinct)).astype(np.uint32)
+            counts = np.bincount(at[learnt], minlength=len(distinct))
             # Within a range the low bytes tell bigrams apart; ranges hold about as many keys at any scale.
             raw = distinct.view(np.uint8).reshape(-1, 8)[:, :size]
             ends = _part_ends(distinct, parts)
             packed += [[raw[a:b].tobytes() for a, b in zip(ends, ends[1:])],
-                       [counts[a:b].tobytes() for a, b in zip(ends, ends[1:])]]
+                       [_pack(counts[a:b]) for a, b in zip(ends, ends[1:])]]
         rows = [(i, chunk["chunk"][0].as_py(), *row) for i, row in enumerate(zip(*packed)) if row[0] or row[2]]
         names = ["part", "chunk", "words", "word_counts", "pairs", "pair_counts"]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
@@ -81,9 +90,9 @@ def _summed(keys: pa.ChunkedArray, counts: pa.ChunkedArray, size: int) -> list[b
     padded = np.zeros((sum(sizes), 8), np.uint8)
     padded[:, :size] = np.frombuffer(b"".join(keys.to_pylist()), np.uint8).reshape(-1, size)
     _, at = np.unique(padded.view(np.uint64).ravel(), return_inverse=True)
-    total = np.bincount(at, weights=np.frombuffer(b"".join(counts.to_pylist()), np.uint32))
+    total = np.bincount(at, weights=np.concatenate([_unpack(c) for c in counts.to_pylist()]))
     found, ends = total[at].astype(np.int64), np.cumsum([0, *sizes])
-    return [found[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+    return [_pack(found[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def _answer(part: pa.Table) -> pa.Table:
@@ -101,7 +110,7 @@ def _attach(chunk: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("part")
     columns = [chunk["id"].combine_chunks(), chunk["learn"].combine_chunks()]
     for keys, name in ((tokens, "word_counts"), (_pairs(tokens), "pair_counts")):
-        counts = np.frombuffer(b"".join(answers[name].to_pylist()), np.int64)
+        counts = np.concatenate([_unpack(c) for c in answers[name].to_pylist()])
         columns.append(pa.ListArray.from_arrays(ends, pa.array(counts[np.unique(keys, return_inverse=True)[1]])))
     return pa.table(columns, names=["id", "learn", "words", "pairs"])
 
@@ -130,13 +139,26 @@ def corpus_counts(docs: DataFrame, learn: Column, id_column: str = "doc_id", tex
 
 # ---------------------------------------------------------------- mixture weights
 
-_STEPS = 8  # levels per doubling when tokens are grouped for learning the weights
+_STEPS = 4  # levels per doubling when tokens are grouped for learning the weights
+_SLICE_TOKENS = 1 << 18
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows holding about ``_SLICE_TOKENS`` tokens each, so that long texts need no more memory."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("words").value_lengths().to_numpy())
+        row = 0
+        while row < len(batch):
+            done = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, done + _SLICE_TOKENS, "right")))
+            yield batch.slice(row, end - row)
+            row = end
 
 
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each token, of the context before it and of both together; number of tokens per text."""
     words, pairs = batch.column("words"), batch.column("pairs")
-    lengths = np.diff(words.offsets.to_numpy())
+    lengths = words.value_lengths().to_numpy()
     word = words.flatten().to_numpy()
     ends = np.cumsum(lengths)
     context = np.concatenate([word[-1:], word[:-1]])
@@ -151,17 +173,16 @@ def context_bucket(count: np.ndarray) -> np.ndarray:
 
 def _level(x: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
-        return np.where(x > 0, np.clip(np.abs(np.log2(x)) * _STEPS + 1.5, 1, 511), 0).astype(np.int64)
+        return np.where(x > 0, np.clip(np.abs(np.log2(x)) * _STEPS + 1.5, 1, 255), 0).astype(np.int64)
 
 
 def _deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Group training tokens by what the model would know of them had they been left out."""
-    cells = np.zeros(1 << 24, np.int64)
-    for batch in batches:
-        if len(batch):
-            word, context, pair, _ = _flat(batch)
-            key = context_bucket(context - 1) << 18 | _level((pair - 1) / np.maximum(context - 1, 1)) << 9 | _level(word - 1)
-            np.add.at(cells, key, 1)
+    cells = np.zeros(1 << 22, np.int64)
+    for batch in _slices(batches):
+        word, context, pair, _ = _flat(batch)
+        key = context_bucket(context - 1) << 16 | _level((pair - 1) / np.maximum(context - 1, 1)) << 8 | _level(word - 1)
+        np.add.at(cells, key, 1)
     kept = np.flatnonzero(cells)
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(cells[kept])], ["cell", "tokens"])
 
@@ -177,7 +198,7 @@ def mixture_weights(counts: DataFrame, tokens: int, types: int, rounds: int = 50
         .groupBy("cell").agg(F.sum("tokens").alias("tokens")).orderBy("cell").toPandas()
     )
     cell, weight = found["cell"].to_numpy(np.int64), found["tokens"].to_numpy(np.float64)
-    bucket, pair, word = cell >> 18, cell >> 9 & 511, cell & 511
+    bucket, pair, word = cell >> 16, cell >> 8 & 255, cell & 255
     chances = np.stack([
         np.where(pair > 0, 2.0 ** (-(pair - 1) / _STEPS), 0),
         np.where(word > 0, 2.0 ** ((word - 1) / _STEPS) / max(tokens - 1, 1), 0),
@@ -208,9 +229,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     mixed = mixture_weights(counts, tokens, types)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _slices(batches):
             word, context, pair, lengths = _flat(batch)
             weights = mixed[context_bucket(context)]
             chance = weights[:, 0] * pair / np.maximum(context, 1) + weights[:, 1] * word / max(tokens, 1) + weights[:, 2] / (types + 1)
