@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -112,7 +113,7 @@ class _KnownPieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        found = np.array(self.encoder.encode_piece(piece.encode()), np.int32).tobytes()
+        found = array("i", self.encoder.encode_piece(piece.encode())).tobytes()
         if len(piece) < 64:
             self[piece] = found
         return found
@@ -146,7 +147,8 @@ class Tokenizer:
             ends = np.cumsum([0, *(len(f) // 4 for f in found)])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-        return encode(text)
+        # Marked so that Spark computes the tokens once, also where a decoder or another column uses them.
+        return encode.asNondeterministic()(text)
 
     def decode(self, tokens: Column | str) -> Column:
         """The bytes that token numbers stand for; cast them to string to get the text. Null stays null."""
