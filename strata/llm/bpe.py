@@ -157,6 +157,9 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
             token = _load(vocabulary.value)[0].tokens.__getitem__
-            return pa.array([b"".join(map(token, row.values.tolist())) if row.is_valid else None for row in rows], pa.binary())
+            sizes = rows.value_lengths().fill_null(0).to_numpy()
+            each = np.split(rows.flatten().to_numpy(), np.cumsum(sizes)[:-1])
+            found = [b"".join(map(token, numbers.tolist())) for numbers in each]
+            return pa.array(found, pa.binary(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
         return decode(tokens)
