@@ -138,10 +138,12 @@ def _window(ordered: DataFrame, probes: DataFrame, most: int) -> int:
 
 
 def _merged(found: DataFrame, most: int) -> DataFrame:
-    best = F.array_sort(F.array_distinct(F.flatten(F.collect_list("found"))), lambda a, b: (
-        F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
-        .when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0)))
-    return found.groupBy("query").agg(F.slice(best, 1, most).alias("found"))
+    """The best of all that was found for a query, each item once: largest score first, then smallest item."""
+    each = found.select("query", F.explode("found").alias("f")).select(
+        "query", F.struct((-F.col("f.score")).alias("cost"), F.col("f.item").alias("item")).alias("f"))
+    best = F.slice(F.sort_array(F.collect_set("f")), 1, most)
+    return each.groupBy("query").agg(best.alias("best")).select(
+        "query", F.transform("best", lambda f: F.struct((-f["cost"]).alias("score"), f["item"].alias("item"))).alias("found"))
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, most: int = 20, id_column: str = "vec_id",
