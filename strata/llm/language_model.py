@@ -111,13 +111,14 @@ def _attach(chunk: pa.Table, answers: pa.Table) -> pa.Table:
     columns = [chunk["id"].combine_chunks(), chunk["learn"].combine_chunks()]
     for keys, name in ((tokens, "word_counts"), (_pairs(tokens), "pair_counts")):
         counts = np.concatenate([_unpack(c) for c in answers[name].to_pylist()])
-        columns.append(pa.ListArray.from_arrays(ends, pa.array(counts[np.unique(keys, return_inverse=True)[1]])))
+        columns.append(pa.ListArray.from_arrays(ends, pa.array(counts[np.unique(keys, return_inverse=True)[1]].astype(np.float32))))
     return pa.table(columns, names=["id", "learn", "words", "pairs"])
 
 
 def corpus_counts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, learn, words, pairs)``: for each token how often it, and it after its
-    predecessor, occur in the texts with ``learn``. The last token is the end of the text.
+    predecessor, occur in the texts with ``learn``. The last token is the end of the text. Counts
+    are single-precision numbers: exact up to 16 million, then to seven digits.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -131,7 +132,7 @@ def corpus_counts(docs: DataFrame, learn: Column, id_column: str = "doc_id", tex
     )
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _attach, f"id {kind}, learn boolean, words array<bigint>, pairs array<bigint>")
+        _attach, f"id {kind}, learn boolean, words array<float>, pairs array<float>")
     path = run_dir(spark, "corpus-counts")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
@@ -159,11 +160,11 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     """Counts of each token, of the context before it and of both together; number of tokens per text."""
     words, pairs = batch.column("words"), batch.column("pairs")
     lengths = words.value_lengths().to_numpy()
-    word = words.flatten().to_numpy()
+    word = words.flatten().to_numpy().astype(np.float64)
     ends = np.cumsum(lengths)
     context = np.concatenate([word[-1:], word[:-1]])
     context[ends - lengths] = word[ends - 1]  # a text begins after an end
-    return word, context, pairs.flatten().to_numpy(), lengths
+    return word, context, pairs.flatten().to_numpy().astype(np.float64), lengths
 
 
 def context_bucket(count: np.ndarray) -> np.ndarray:
