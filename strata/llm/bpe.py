@@ -35,7 +35,7 @@ class PrefixEncoder:
         self.ranks, self.pieces = ranks, regex.compile(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.may_follow = lru_cache(1 << 19)(self._may_follow)
+        self.may_follow = lru_cache(1 << 18)(self._may_follow)
         self.parts: dict[int, tuple[int, int]] = {}  # the two tokens that were joined last
         self.found = ahocorasick.Automaton()
         for token, i in ranks.items():
@@ -106,7 +106,7 @@ class PrefixEncoder:
 class _KnownPieces(dict):
     """Encodings of the pieces met so far, as bytes of 32-bit numbers; started anew when it is full."""
 
-    def __init__(self, encoder: PrefixEncoder, most: int = 400_000):
+    def __init__(self, encoder: PrefixEncoder, most: int = 150_000):
         super().__init__()
         self.encoder, self.most = encoder, most
 

@@ -75,7 +75,10 @@ def _usable(vector: Column) -> Column:
 
 
 def _top(queries: np.ndarray, vectors: np.ndarray, items: np.ndarray, most: int) -> pa.Array:
-    """For each query the ``most`` vectors with the largest inner product, ties to smaller items."""
+    """For each query the ``most`` vectors with the largest inner product, ties to smaller items.
+
+    Its negative is the cost, so that results sort from the best on.
+    """
     scores = queries @ vectors.T
     most = min(most, scores.shape[1])
     kept = np.argpartition(-scores, most - 1, axis=1)[:, :most]
@@ -84,11 +87,11 @@ def _top(queries: np.ndarray, vectors: np.ndarray, items: np.ndarray, most: int)
         kept[row] = np.lexsort((items, -scores[row]))[:most]
     # Summed anew for each pair, so that a pair met on two curves has the same score on both.
     exact = (queries[:, None, :] * vectors[kept]).sum(axis=2)
-    found = pa.StructArray.from_arrays([pa.array(exact.ravel()), pa.array(items[kept].ravel())], ["score", "item"])
+    found = pa.StructArray.from_arrays([pa.array(-exact.ravel()), pa.array(items[kept].ravel())], ["cost", "item"])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(queries) + 1) * most, pa.int32()), found)
 
 
-_FOUND = "query bigint, found array<struct<score: double, item: bigint>>"
+_FOUND = "query bigint, found array<struct<cost: double, item: bigint>>"
 
 
 def _search(most: int):
@@ -138,12 +141,10 @@ def _window(ordered: DataFrame, probes: DataFrame, most: int) -> int:
 
 
 def _merged(found: DataFrame, most: int) -> DataFrame:
-    """The best of all that was found for a query, each item once: largest score first, then smallest item."""
-    each = found.select("query", F.explode("found").alias("f")).select(
-        "query", F.struct((-F.col("f.score")).alias("cost"), F.col("f.item").alias("item")).alias("f"))
-    best = F.slice(F.sort_array(F.collect_set("f")), 1, most)
-    return each.groupBy("query").agg(best.alias("best")).select(
-        "query", F.transform("best", lambda f: F.struct((-f["cost"]).alias("score"), f["item"].alias("item"))).alias("found"))
+    """The best of all that was found for a query, each item once: least cost first, then smallest item."""
+    every = found.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+    once = F.filter("found", lambda f, i: (i == 0) | (f != F.get("found", i - 1)))
+    return every.select("query", F.slice(once, 1, most).alias("found"))
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, most: int = 20, id_column: str = "vec_id",
@@ -190,9 +191,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, most: int = 20, id_co
     copies = members.select("item", "id", place.alias("place")).where(F.col("place") <= most + 1).select("item", "id")
     near = (
         found.select("query", F.explode("found").alias("f")).select("query", "f.*").join(copies, "item")
-        .select("query", F.array(F.struct("score", F.col("id").alias("item"))).alias("found"))
+        .select("query", F.array(F.struct("cost", F.col("id").alias("item"))).alias("found"))
     )
     answers = _merged(near, most + 1).join(members.where("asks").select(F.col("id").alias("query_id"), F.col("item").alias("query")), "query")
     others = F.slice(F.filter("found", lambda f: f["item"] != F.col("query_id")), 1, most)
     return answers.select("query_id", F.posexplode(others).alias("place", "f")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), F.col("f.item").alias("id"), F.col("f.score").alias("score"))
+        "query_id", (F.col("place") + 1).alias("rank"), F.col("f.item").alias("id"), (-F.col("f.cost")).alias("score"))
