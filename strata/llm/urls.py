@@ -55,7 +55,7 @@ def train_url_judge(labelled: DataFrame, url_column: str = "url", label_column:
     """A logistic regression on hashed n-grams, from a small table of URLs labelled 1 (block) or 0."""
     rows = with_url_features(labelled.where(F.col(label_column).isNotNull()), url_column)
     judge = LogisticRegression(featuresCol="features", labelCol="label", regParam=regularisation, probabilityCol="chance",
-                               rawPredictionCol="raw", predictionCol="blocked")
+                               rawPredictionCol="raw", predictionCol="blocked", fitIntercept=False)
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=features, binary=True)
     return Pipeline(stages=[hashing, judge]).fit(
         rows.select("ngrams", F.col(label_column).cast("double").alias("label")).coalesce(1))
