@@ -10,7 +10,7 @@ import pyarrow as pa
 #: A word is a run of anything but space, tab, newline, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
