@@ -35,7 +35,7 @@ class PrefixEncoder:
         self.ranks, self.pieces = ranks, regex.compile(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.may_follow = lru_cache(1 << 16)(self._may_follow)
         self.parts: dict[int, tuple[int, int]] = {}  # the two tokens that were joined last
         self.found = ahocorasick.Automaton()
         for token, i in ranks.items():
