@@ -22,6 +22,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def json_value(text: Column | str) -> Column:
+    """The text as a variant if it is exactly one JSON value, else null.
+
+    The parser alone would accept any text after the value. So the value is read as the first
+    of two array elements, and both must be there.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+
 def parse_record(text: Column | str) -> Column:
     """Struct of the sixteen record fields as text, plus the corrupt-record marker."""
     return F.from_json(_c(text), RECORD_TEXT_SCHEMA, JSON_OPTIONS)
@@ -34,12 +44,13 @@ def record_is_valid(parsed: Column, text: Column | str) -> Column:
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
         & parsed.getField("id").isNotNull()
+        & json_value(text).isNotNull()
     )
 
 
 def invalid_reason(text: Column | str) -> Column:
     """Why a record cannot be promoted: 'not_json', 'not_object' or 'missing_id'."""
-    v = F.try_parse_json(_c(text))
+    v = json_value(text)
     return (
         F.when(v.isNull(), F.lit("not_json"))
         .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
@@ -68,14 +79,14 @@ def record_columns(parsed: Column, valid: Column, trim: bool) -> list[Column]:
 
 def page_elements(body: Column | str) -> Column:
     """A page body as ``array<variant>`` when it is a JSON array, else null."""
-    return F.try_variant_get(F.try_parse_json(_c(body)), "$", "array<variant>")
+    return F.try_variant_get(json_value(body), "$", "array<variant>")
 
 
 def page_is_end(body: Column | str) -> Column:
     """True when a page body marks the end of paging: ``[]``, empty, or JSON null."""
     b = _c(body)
     stripped = F.regexp_replace(b, r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
-    v = F.try_parse_json(b)
+    v = json_value(b)
     return (
         b.isNull()
         | (stripped == "")
@@ -84,13 +95,9 @@ def page_is_end(body: Column | str) -> Column:
     )
 
 
-def page_is_array(body: Column | str) -> Column:
-    return page_elements(body).isNotNull()
-
-
 __all__ = [
     "CORRUPT", "RECORD_TEXT_SCHEMA", "parse_record", "record_is_valid", "invalid_reason",
-    "record_columns", "page_elements", "page_is_end", "page_is_array", "RECORD_STRING_FIELDS",
+    "record_columns", "page_elements", "page_is_end", "json_value", "RECORD_STRING_FIELDS",
 ]
 
 

@@ -2,8 +2,7 @@
 
 Words and word pairs of the normalised name, plus the country, are hashed into sparse
 count vectors (no vocabulary pass over the data) and fed to a multinomial logistic
-regression. The hashed space is kept small (2^11 buckets per feature family) because
-every L-BFGS iteration ships the dense coefficient matrix to each task. Training and
+regression. Training and
 scoring are distributed Spark ML stages; the fitted pipeline is saved for reuse.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import norm_key, norm_text
 
-FEATURE_BITS = 11
+FEATURE_BITS = 14
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def features(df: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
+def build_pipeline(max_iter: int = 60, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="_name", outputCol="_words", pattern=r"\s+", minTokenLength=1),

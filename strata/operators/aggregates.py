@@ -6,7 +6,7 @@ holds a third of all rows is combined inside each input task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.schemas import GOLD_KEYS, GOLD_MEASURE
@@ -17,9 +17,13 @@ def count_by(df: DataFrame, keys: list[str] = GOLD_KEYS, alias: str = GOLD_MEASU
     return df.groupBy(*keys).agg(F.count("*").alias(alias))
 
 
-def order_by_count(df: DataFrame, measure: str = GOLD_MEASURE, keys: list[str] = GOLD_KEYS) -> DataFrame:
+def count_order(measure: str = GOLD_MEASURE, keys: list[str] = GOLD_KEYS) -> list[Column]:
     """Count descending, ties broken by the keys ascending (binary order), nulls last."""
-    return df.orderBy(F.desc(measure), *[F.asc_nulls_last(k) for k in keys])
+    return [F.desc(measure), *[F.asc_nulls_last(k) for k in keys]]
+
+
+def order_by_count(df: DataFrame, measure: str = GOLD_MEASURE, keys: list[str] = GOLD_KEYS) -> DataFrame:
+    return df.orderBy(*count_order(measure, keys))
 
 
 def count_records(df: DataFrame, alias: str = "records") -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.records import json_value
 from strata.functions.stamps import NAME_STYLE, format_stamp
 
 _JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+\z"
@@ -40,7 +41,7 @@ def page_responses(fetches: DataFrame) -> DataFrame:
         F.col("_r").isNotNull().alias("_has_ok"),
         F.col("_r.fetch_id").alias("fetch_id"),
         F.col("_r.body").alias("body"),
-        F.try_parse_json(F.col("_r.body")).alias("_v"),
+        json_value("_r.body").alias("_v"),
     ).withColumn("elements", F.try_variant_get("_v", "$", "array<variant>"))
     b = F.col("body")
     end = (
@@ -156,7 +157,7 @@ def retry_audit(fetches: DataFrame) -> DataFrame:
 def stale_pages(fetches: DataFrame) -> DataFrame:
     """Successful fetches beyond a complete crawl's end page that still hold records."""
     ends = crawl_end_report(fetches).where(F.col("end_page").isNotNull()).select("crawl_id", "end_page")
-    elems = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    elems = F.try_variant_get(json_value("body"), "$", "array<variant>")
     return (
         fetches.where(F.col("status") == 200)
         .join(ends, "crawl_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.records import json_value
 from strata.functions.text import unicode_trim
 
 MESSAGE_TEMPLATE = "%s is currently in space flying on the %s! Hello! :)"
@@ -32,7 +33,7 @@ def parse_envelope(responses: DataFrame, body: str = "body", status: str = "stat
 
     ``people`` is ``array<variant>`` for successful responses and null otherwise.
     """
-    v = F.try_parse_json(F.col(body))
+    v = json_value(body)
     obj = F.try_variant_get(v, "$", "map<string,variant>")
     number = F.try_variant_get(v, "$.number", "variant")
     people_v = F.try_variant_get(v, "$.people", "variant")

@@ -2,8 +2,8 @@
 
 Neither operator compares all pairs of a group. Name matching uses partition-based
 signatures (a string within edit distance k of another keeps one of its k+1 segments
-intact, shifted by at most k), and clustering uses label propagation over a bipartite
-id-attribute graph with aggregations only.
+intact, shifted by at most k), and clustering links each id to the smallest one
+with the same value and shortens the chains until nothing changes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.components import connected_components
+
 
 def _segments(length: Column, k: int) -> list[tuple[Column, Column]]:
     """Start (0-based) and length of the k+1 even segments of a string of ``length``."""
@@ -77,29 +79,17 @@ def similar_names(df: DataFrame, block: list[str], text: str, key: str = "id", k
     ).select(f"{key}_a", f"{key}_b", F.col("distance").cast("int"))
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Cluster ids that share any attribute value, transitively.
+def linked_clusters(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Cluster ids that share any attribute value, transitively: ``(id, cluster_id)``.
 
-    ``links`` has columns ``(id, attr)``; ``nodes`` has ``id``. The result has ``id`` and
-    ``cluster_id`` (the smallest id of the component). Each round pushes the smallest
-    label from ids to attributes and back with two aggregations; lineage is cut with
-    reliable checkpoints, and the loop ends when no label changes.
+    ``links`` has columns ``(id, attr)``; ``nodes`` has ``id``. ``cluster_id`` is the smallest id
+    of the cluster. Each id is linked to the smallest one with the same value, so the number
+    of links doesn't exceed that of the rows.
     """
-    edges = links.select("id", "attr").distinct().checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label"))
-    for rnd in range(1, max_rounds + 1):
-        attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
-        pushed = edges.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
-        new = labels.join(pushed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("_changed"),
-        )
-        new = new.checkpoint()
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("cluster_id"))
+    least = links.groupBy("attr").agg(F.min("id").alias("least"))
+    found = connected_components(links.join(least, "attr").select("id", "least"), "id", "least")
+    ids = nodes.select("id").distinct()
+    return ids.join(found, ids["id"] == found["node"], "left").select("id", F.coalesce("component", "id").alias("cluster_id"))
 
 
 def with_component_size(clusters: DataFrame) -> DataFrame:

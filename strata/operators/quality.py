@@ -16,7 +16,7 @@ from strata.operators.batches import first_row_per_key
 from strata.schemas import BATCH_COLUMN
 
 # A well-formed listing id: 36 characters of lower-case hex in 8-4-4-4-12 groups.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # Listing types the directory API documents.
 KNOWN_TYPES = [

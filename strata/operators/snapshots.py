@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.records import invalid_reason, parse_record, record_columns, record_is_valid
+from strata.functions.records import invalid_reason, json_value, parse_record, record_columns, record_is_valid
 from strata.functions.stamps import stamp_from_name
 from strata.functions.text import unicode_trim
 from strata.operators.quality import is_uuid
@@ -86,7 +86,7 @@ def key_drift(raw: DataFrame) -> DataFrame:
     """Per (snapshot, top-level key): elements carrying it, JSON nulls, and whether it is expected."""
     p = parse_record("record")
     valid = raw.select("snapshot", "record", p.alias("_p")).where(record_is_valid(F.col("_p"), F.col("record")))
-    v = F.try_parse_json("record")
+    v = json_value("record")
     entries = valid.select(
         "snapshot",
         F.explode(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))).alias("_e"),

@@ -188,7 +188,7 @@ def entity_resolution_clusters(spark: SparkSession, folder: str) -> DataFrame:
     hosts = listings.select("id", F.concat(F.lit("host:"), profile.website_host("website_url")).alias("attr")).where(
         F.col("attr").isNotNull()
     )
-    clusters = matching.connected_components(phones.unionByName(hosts), listings.select("id"))
+    clusters = matching.linked_clusters(phones.unionByName(hosts), listings.select("id"))
     return matching.with_component_size(clusters)
 
 

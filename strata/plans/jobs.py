@@ -11,13 +11,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_from_name, stamp_text_from_name
 from strata.operators import crawl, quality
 from strata.operators import snapshots as snap
-from strata.operators.aggregates import gold_counts
+from strata.operators.aggregates import count_by, count_order
 from strata.operators.batches import batch_versions, latest_batch, stamped
 from strata.plans.current import export_current_json_rows
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, TRACKED_FIELDS
@@ -70,7 +71,7 @@ def new_lake(spark: SparkSession, job: str) -> Lake:
 
 # ------------------------------------------------------------------ bronze
 
-ELEMENT_SLOT = 1_000_000  # element position in a snapshot = page * ELEMENT_SLOT + index in page
+PAGE_SHIFT = 32  # position in a snapshot: the page, then 32 bits for the index in it, which is an int
 
 
 def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
@@ -83,7 +84,7 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
     records = crawl.crawl_records(fetches)
     written = Observation("bronze_records")
     store.write_snapshots(
-        records.select("snapshot", (F.col("page") * ELEMENT_SLOT + F.col("pos")).alias("pos"), "record")
+        records.select("snapshot", (F.shiftleft(F.col("page").cast("bigint"), PAGE_SHIFT) + F.col("pos")).alias("pos"), "record", "crawl_id")
         .observe(written, F.count("*").alias("records")),
         lake.bronze,
     )
@@ -99,12 +100,11 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
 def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze job over recorded page fetches; returns the stored records, read back."""
     lake = new_lake(spark, "bronze_ingest_crawl")
-    manifest = ingest_crawls(read_table(spark, folder, "listing_pages"), lake)
-    stored = store.read_snapshots(spark, lake.bronze)
-    return stored.join(manifest.select("snapshot", "crawl_id"), "snapshot").select(
+    ingest_crawls(read_table(spark, folder, "listing_pages"), lake)
+    return store.read_snapshots(spark, lake.bronze, more="crawl_id bigint").select(
         "crawl_id",
-        F.floor(F.col("pos") / ELEMENT_SLOT).cast("bigint").alias("page"),
-        (F.col("pos") % ELEMENT_SLOT).cast("int").alias("pos"),
+        F.shiftright("pos", PAGE_SHIFT).alias("page"),
+        F.col("pos").bitwiseAND(F.lit((1 << PAGE_SHIFT) - 1)).cast("int").alias("pos"),
         F.get_json_object("record", "$.id").alias("id"),
         "record", "snapshot",
     )
@@ -115,6 +115,16 @@ def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
 PROMOTED_COLUMNS = [*RECORD_FIELDS, BATCH_COLUMN]
 
 
+def add_quarantined(rows: DataFrame, path: str) -> None:
+    """Append the elements of ``rows`` that the quarantine table doesn't hold yet."""
+    try:
+        known = rows.sparkSession.read.schema(rows.schema).parquet(path).select("snapshot", "pos").distinct()
+        rows = rows.join(known, ["snapshot", "pos"], "left_anti").select(*rows.columns)
+    except AnalysisException:
+        pass  # the first snapshots
+    rows.write.mode("append").parquet(path)
+
+
 def promote_snapshots(raw: DataFrame, lake: Lake, base: DataFrame | None = None,
                       drop_country: str | None = None) -> dict:
     """Promote every snapshot present in ``raw`` as its own silver batch, in one write.
@@ -134,7 +144,7 @@ def promote_snapshots(raw: DataFrame, lake: Lake, base: DataFrame | None = None,
         stamps = sorted(r[0] for r in rows.select(BATCH_COLUMN).distinct().collect())
         if not stamps:
             raise ValueError("no valid element to promote")
-        snap.quarantine(raw).write.mode("append").parquet(lake.quarantine)
+        add_quarantined(snap.quarantine(raw), lake.quarantine)
         history = store.SilverHistory(spark, lake.silver, base)
         return history.append_batches(rows, stamps)
     finally:
@@ -173,18 +183,12 @@ def silver_promote_latest(spark: SparkSession, folder: str) -> DataFrame:
 def publish_gold(history: DataFrame, lake: Lake) -> DataFrame:
     """Count the newest batch per type, state and city; replace the table and the export."""
     spark = history.sparkSession
-    gold = gold_counts(latest_batch(history), GOLD_KEYS, GOLD_MEASURE)
+    gold = count_by(latest_batch(history), GOLD_KEYS, GOLD_MEASURE)
     store.replace_table(gold, GOLD_TABLE, lake.gold_table())
-    store.export_parquet(spark.table(GOLD_TABLE).transform(lambda d: gold_counts_order(d)), lake.gold_export())
+    store.export_parquet(spark.table(GOLD_TABLE), lake.gold_export(), count_order(GOLD_MEASURE, GOLD_KEYS))
     return store.read_published(spark, lake.gold_export())
 
 
-def gold_counts_order(df: DataFrame) -> DataFrame:
-    from strata.operators.aggregates import order_by_count
-
-    return order_by_count(df, GOLD_MEASURE, GOLD_KEYS)
-
-
 def gold_publish_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Gold job over the silver history; returns the exported rows in published order."""
     lake = new_lake(spark, "gold_publish_counts")
@@ -247,8 +251,6 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
 
 
 def read_promotion_log(spark: SparkSession, lake: Lake) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
     schema = "snapshot string, execution_time string, finished_at string, state string"
     try:
         return spark.read.schema(schema).json(lake.promotion_log)
@@ -372,7 +374,7 @@ def merge_directory(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     stamp = stamp_from_name("snapshot")
     incoming = latest.select("id", *DIRECTORY_FIELDS, stamp.alias("_at"))
     cur = current.select("id", *DIRECTORY_FIELDS, F.col("last_seen").alias("_at"), "first_seen")
-    newest = snapshots.select(F.max(stamp_from_name("snapshot"))).scalar()
+    newest = F.greatest(snapshots.select(F.max(stamp_from_name("snapshot"))).scalar(), current.select(F.max("last_seen")).scalar())
     allv = cur.unionByName(incoming.withColumn("first_seen", F.col("_at")))
     merged = allv.groupBy("id").agg(
         F.max(F.struct("_at", *DIRECTORY_FIELDS)).alias("_v"),

@@ -10,6 +10,7 @@ error handling never depend on the network.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,11 @@ RESPONSE_FIELDS = [
 ]
 
 
-def http_fetcher(timeout: float = 30.0, headers: dict | None = None, max_body: int = 64 << 20) -> Fetcher:
-    """GET every ``url`` from the executors; failures become data (``error``), never exceptions."""
+def http_fetcher(timeout: float = 30.0, headers: dict | None = None, open_url: Callable | None = None) -> Fetcher:
+    """GET every ``url`` from the executors; failures become data (``error``), never exceptions.
+
+    ``open_url(request, timeout=...)`` answers a request; by default one connection opener per task does.
+    """
     hdrs = dict(headers or {"Accept": "application/json"})
 
     def fetch(df: DataFrame) -> DataFrame:
@@ -38,19 +42,19 @@ def http_fetcher(timeout: float = 30.0, headers: dict | None = None, max_body: i
 
             import pandas as pd
 
-            opener = urllib.request.build_opener()
+            answer = open_url or urllib.request.build_opener().open
             for pdf in batches:
                 status, body, error = [], [], []
                 for url in pdf["url"]:
                     try:
                         req = urllib.request.Request(url, headers=hdrs)
-                        with opener.open(req, timeout=timeout) as resp:
+                        with answer(req, timeout=timeout) as resp:
                             status.append(int(resp.status))
-                            body.append(resp.read(max_body).decode("utf-8", errors="replace"))
+                            body.append(resp.read().decode("utf-8", errors="replace"))
                             error.append(None)
                     except urllib.error.HTTPError as e:
                         status.append(int(e.code))
-                        body.append(e.read(max_body).decode("utf-8", errors="replace") if e.fp else None)
+                        body.append(e.read().decode("utf-8", errors="replace") if e.fp else None)
                         error.append(f"HTTP {e.code}")
                     except Exception as e:
                         status.append(None)
@@ -73,40 +77,35 @@ class PagingError(RuntimeError):
 
 
 def read_paged_api(spark: SparkSession, url_template: str, staging: str, fetcher: Fetcher | None = None,
-                   per_page: int = 50, wave: int = 64, max_pages: int = 1_000_000) -> DataFrame:
+                   per_page: int = 50, wave: int = 64) -> DataFrame:
     """Fetch pages 1, 2, ... in parallel waves until the first empty page.
 
     ``url_template`` is formatted with ``page`` and ``per_page``. Each wave of pages is
     fetched on executors and written to ``staging`` before it is inspected, so no page is
     fetched twice. Paging ends at the first page whose body is ``[]``, empty or JSON null;
     pages after it are ignored. A failed fetch or a non-array body before the end raises
-    :class:`PagingError`. Returns ``(page, body)`` of the pages before the end.
+    :class:`PagingError` as soon as its wave is in. ``staging`` must be a new folder. Returns ``(page, body)`` of the pages before the end.
     """
     fetcher = fetcher or http_fetcher()
-    lo, end = 1, None
-    while end is None:
-        if lo > max_pages:
-            raise PagingError(f"no empty page within {max_pages} pages")
-        hi = min(lo + wave, max_pages + 1)
-        n = hi - lo
-        reqs = spark.range(lo, hi, 1, numPartitions=max(1, min(n, spark.sparkContext.defaultParallelism))).select(
+    is_end = F.coalesce((F.col("status") == 200) & page_is_end("body"), F.lit(False))
+    is_page = F.coalesce((F.col("status") == 200) & page_elements("body").isNotNull(), F.lit(False))
+    end = None
+    for lo in count(1, wave):
+        reqs = spark.range(lo, lo + wave, 1, numPartitions=min(wave, spark.sparkContext.defaultParallelism)).select(
             F.col("id").alias("page"),
             F.format_string(url_template.replace("{page}", "%1$d").replace("{per_page}", "%2$d"),
                             F.col("id"), F.lit(per_page)).alias("url"),
         )
-        fetcher(reqs).select("page", "url", "status", "body", "error").write.mode("append").parquet(staging)
-        got = spark.read.parquet(staging).where(F.col("page").between(lo, hi - 1))
-        ends = got.where((F.col("status") == 200) & page_is_end("body")).select(F.min("page")).first()[0]
-        if ends is not None:
-            end = ends
-        lo = hi
-    pages = spark.read.parquet(staging).where(F.col("page") < end)
-    bad = pages.where((F.col("status") != 200) | F.col("status").isNull() | page_elements("body").isNull())
-    first_bad = bad.select(F.min("page")).first()[0]
-    if first_bad is not None:
-        row = bad.where(F.col("page") == first_bad).select("status", "error").first()
-        raise PagingError(f"page {first_bad} failed before the end page {end}: {row['status']} {row['error']}")
-    return pages.select("page", "body")
+        path = f"{staging}/wave={lo}"
+        fetcher(reqs).select("page", "url", "status", "body", "error").write.parquet(path)
+        failed = F.when(~is_end & ~is_page, F.struct("page", "status", "error"))
+        found = spark.read.parquet(path).agg(F.min(F.when(is_end, F.col("page"))).alias("end"), F.min(failed).alias("failed")).first()
+        end, bad = found["end"], found["failed"]
+        if bad is not None and (end is None or bad["page"] < end):
+            raise PagingError(f"page {bad['page']} failed before the end of paging: {bad['status']} {bad['error']}")
+        if end is not None:
+            break
+    return spark.read.parquet(staging).where(F.col("page") < end).select("page", "body")
 
 
 def concat_pages(pages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,8 @@ def write_snapshots(records: DataFrame, bronze_root: str) -> str:
     """
     spark = records.sparkSession
     rows = records.select(
-        F.regexp_replace("snapshot", r"^.*/", "").alias("snapshot"), F.col("pos").cast("bigint"), "record"
+        F.regexp_replace("snapshot", r"^.*/", "").alias("snapshot"), F.col("pos").cast("bigint"), "record",
+        *[c for c in records.columns if c not in ("snapshot", "pos", "record")],
     )
     try:
         existing = read_snapshots(spark, bronze_root).select(
@@ -75,14 +76,17 @@ def write_snapshots(records: DataFrame, bronze_root: str) -> str:
     return bronze_root
 
 
-def read_snapshots(spark: SparkSession, bronze_root: str, prefix: str = "bronze/") -> DataFrame:
-    """All stored snapshots as ``(snapshot, pos, record)``; ``snapshot`` is the object key."""
+def read_snapshots(spark: SparkSession, bronze_root: str, prefix: str = "bronze/", more: str = "") -> DataFrame:
+    """All stored snapshots as ``(snapshot, pos, record)``; ``snapshot`` is the object key.
+
+    ``more`` declares further columns that were stored with the records, such as ``crawl_id bigint``.
+    """
     df = (
-        spark.read.schema(_SNAPSHOT_LINE + ", snapshot string")
+        spark.read.schema(", ".join(filter(None, [_SNAPSHOT_LINE, more, "snapshot string"])))
         .option("mode", "FAILFAST")
         .json(bronze_root)
     )
-    return df.select(F.concat(F.lit(prefix), F.col("snapshot")).alias("snapshot"), "pos", "record")
+    return df.withColumn("snapshot", F.concat(F.lit(prefix), F.col("snapshot"))).select("snapshot", *[c for c in df.columns if c != "snapshot"])
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -207,15 +211,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
 # ---------------------------------------------------------------- gold
 
 
-def publish_version(df: DataFrame, root: str, single_file: bool = False) -> str:
-    """Write ``df`` as a new version under ``root`` and commit it as the current one.
-
-    With ``single_file`` the rows go to one part file, in the frame's order: the sort
-    stays distributed (range partitioning) and only the final write is one task.
-    """
+def publish_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root`` and commit it as the current one."""
     path = f"{root.rstrip('/')}/v={_version()}"
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     _append_commit(df.sparkSession, f"{root.rstrip('/')}/_commits", "current", path)
     return path
 
@@ -260,9 +259,12 @@ def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
     return spark.table(name)
 
 
-def export_parquet(df: DataFrame, root: str, single_file: bool = True) -> str:
-    """Export rows as one Parquet file (a new version under ``root``) in the frame's order."""
-    return publish_version(df, root, single_file=single_file)
+def export_parquet(df: DataFrame, root: str, order: list[Column]) -> str:
+    """Export rows as one Parquet file (a new version under ``root``), sorted by ``order``.
+
+    The task that writes the file also sorts it: partitions sorted before could arrive in any order.
+    """
+    return publish_version(df.repartition(1).sortWithinPartitions(*order), root)
 
 
 __all__ = [

@@ -39,22 +39,22 @@ def stream_snapshot_dedup(spark: SparkSession, folder: str, max_files_per_trigge
 def stream_gold_refresh(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Promote each arriving snapshot as a whole batch and republish gold after every trigger.
 
-    The stream only tells which snapshots arrived; each is then read whole from the
-    stored table, so a snapshot split across micro-batches is still one batch. Snapshots
-    already promoted (in the given log or by an earlier trigger) are skipped.
+    The stream only tells which snapshots got rows; each is then read whole from the
+    stored table. When more rows of a snapshot arrive later, it is promoted again and replaces
+    its batch. Snapshots promoted before the stream began (in the given log) are skipped.
     """
     from strata.plans import jobs
 
     lake = jobs.new_lake(spark, "stream_gold_refresh")
     base = read_table(spark, folder, "silver_history")
     given_log = read_table(spark, folder, "promotion_log")
-    stored = read_table(spark, folder, "bronze_records")
     arrivals = table_stream(spark, folder, "bronze_records", max_files_per_trigger).select("snapshot")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        names = jobs.unseen_snapshots(df.distinct(), given_log, jobs.read_promotion_log(spark, lake))
+        names = jobs.unseen_snapshots(df.distinct(), given_log)
         todo = sorted(r[0] for r in names.collect())
         if todo:
+            stored = read_table(spark, folder, "bronze_records")  # lists the files anew
             try:
                 stamps = jobs.promote_snapshots(stored.where(F.col("snapshot").isin(todo)), lake, base)
             except ValueError:

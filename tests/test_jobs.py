@@ -113,13 +113,13 @@ def test_publishing_twice_keeps_only_the_second(spark):
     a = spark.createDataFrame([("x", "s", "c", 5)], "brewery_type string, state_province string, city string, aggregated_breweries bigint")
     b = spark.createDataFrame([("y", None, "c", 2), ("x", "s", "c", 2), ("a", "s", None, 3)],
                               "brewery_type string, state_province string, city string, aggregated_breweries bigint")
-    from strata.plans.jobs import gold_counts_order
+    from strata.operators.aggregates import count_order
 
     store.replace_table(a, "t_publish_twice", lake.gold_table("t"))
     store.replace_table(b, "t_publish_twice", lake.gold_table("t"))
     assert sorted(spark_rows(spark.table("t_publish_twice"))) == sorted(spark_rows(b))
-    store.export_parquet(gold_counts_order(a), lake.gold_export("t"))
-    store.export_parquet(gold_counts_order(b), lake.gold_export("t"))
+    store.export_parquet(a, lake.gold_export("t"), count_order())
+    store.export_parquet(b.repartition(3), lake.gold_export("t"), count_order())
     path = store.current_version(spark, lake.gold_export("t"))
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
     assert spark_rows(store.read_published(spark, lake.gold_export("t"))) == [
