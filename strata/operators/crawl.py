@@ -5,14 +5,13 @@ A crawl reads pages 1, 2, ... in order. A page's response is its earliest succes
 whose body is not a JSON array (failure), that was never fetched (no end), or whose body
 is ``[]``, empty or JSON null (the end).
 
-The plan is two shuffles: fetches are aggregated per (crawl, page), then one window pass
-per crawl, ordered by page, marks every page at or after the stop. Per-crawl results
-are aggregations over that already partitioned frame.
+Fetches are aggregated per (crawl, page), stops per crawl, and the stops, one row per crawl,
+are joined back to the pages. No task has to hold a whole crawl.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.records import json_value
@@ -59,63 +58,59 @@ def page_responses(fetches: DataFrame) -> DataFrame:
     return staged.withColumn("kind", kind).drop("_v", "_has_ok")
 
 
-def marked_pages(fetches: DataFrame) -> DataFrame:
-    """Pages with per-crawl stop marks: ``_stopped`` (at or after the stop) and crawl-wide columns.
+def crawl_stops(pages: DataFrame) -> DataFrame:
+    """``(crawl_id, stop_page, outcome, started_at)`` for every crawl in :func:`page_responses`.
 
-    Adds ``outcome``, ``end_page``, ``stop_page`` and ``started_at`` for the page's crawl.
+    Page 1 and the successor of every page must be there, so each page asks for both. The
+    lowest page that is asked for but missing, or that holds no records, stops its crawl. All of it
+    is added up before it is shuffled, so a crawl of any length is spread over all tasks.
     """
-    pages = page_responses(fetches)
-    w = Window.partitionBy("crawl_id").orderBy("page")
-    whole = Window.partitionBy("crawl_id")
-    readable = F.col("page") >= 1
-    prev = F.greatest(F.coalesce(F.lag(F.when(readable, F.col("page"))).over(w), F.lit(0)), F.lit(0))
-    marked = pages.withColumn("_prev", prev).withColumn(
-        "_gap", readable & (F.col("page") != F.col("_prev") + 1)
-    ).withColumn("_blocked", readable & (F.col("_gap") | (F.col("kind") != "array")))
-    stop_here = F.when(
-        F.col("_blocked"),
-        F.struct(
-            F.when(F.col("_gap"), F.col("_prev") + 1).otherwise(F.col("page")).alias("page"),
-            F.when(F.col("_gap"), F.lit("no_end")).otherwise(F.col("kind")).alias("kind"),
-        ),
+    page, kind = F.col("page").cast("bigint"), F.lit(None).cast("string")
+    asked = F.array(
+        F.struct(F.lit(1).cast("bigint").alias("page"), kind.alias("kind")),
+        F.when(page >= 1, F.struct((page + 1).alias("page"), kind.alias("kind"))),
+        F.when(page >= 1, F.struct(page.alias("page"), F.col("kind").alias("kind"))),
     )
-    marked = marked.withColumn(
-        "_stopped",
-        ~readable | (F.max(F.col("_blocked").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)) == 1),
-    ).withColumn("_stop", F.min(stop_here).over(whole)).withColumn(
-        "_last", F.max(F.when(readable, F.col("page"))).over(whole)
-    ).withColumn("started_at", F.min("_first_at").over(whole))
-    stop_page = F.coalesce(F.col("_stop.page"), F.coalesce(F.col("_last"), F.lit(0)) + 1)
-    outcome = F.coalesce(F.col("_stop.kind"), F.lit("no_end"))
-    outcome = F.when(outcome == "end", F.lit("complete")).otherwise(outcome)
-    return marked.withColumn("stop_page", stop_page.cast("bigint")).withColumn("outcome", outcome).withColumn(
-        "end_page", F.when(F.col("outcome") == "complete", F.col("stop_page"))
+    found = (
+        pages.select("crawl_id", "_first_at", F.explode(F.array_compact(asked)).alias("_a"))
+        .groupBy("crawl_id", F.col("_a.page").alias("page"))
+        .agg(F.coalesce(F.max("_a.kind"), F.lit("no_end")).alias("kind"), F.min("_first_at").alias("_first_at"))
     )
+    stops = found.groupBy("crawl_id").agg(
+        F.min(F.when(F.col("kind") != "array", F.struct("page", "kind"))).alias("_stop"),
+        F.min("_first_at").alias("started_at"),
+    )
+    outcome = F.when(F.col("_stop.kind") == "end", F.lit("complete")).otherwise(F.col("_stop.kind"))
+    return stops.select("crawl_id", F.col("_stop.page").alias("stop_page"), outcome.alias("outcome"), "started_at")
+
+
+def _with_stops(pages: DataFrame) -> DataFrame:
+    """Pages with their crawl's stop; ``_read`` marks those before it."""
+    stops = crawl_stops(pages).withColumnRenamed("crawl_id", "_crawl")
+    joined = pages.join(stops, F.col("crawl_id").eqNullSafe(F.col("_crawl"))).drop("_crawl")
+    return joined.withColumn("_read", (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
 
 
 def crawl_end_report(fetches: DataFrame) -> DataFrame:
     """Per crawl: end page, pages read, records before the stop, fetches and outcome."""
-    m = marked_pages(fetches)
-    per = m.groupBy("crawl_id").agg(
-        F.first("end_page").alias("end_page"),
-        F.first("stop_page").alias("_stop_page"),
-        F.first("outcome").alias("outcome"),
-        F.sum(F.when(~F.col("_stopped"), F.size("elements")).otherwise(0)).alias("_records"),
-        F.sum("_fetches").alias("fetches"),
-        F.sum("_failed").alias("failed_fetches"),
-        F.min("_first_at").alias("started_at"),
-        F.max("_last_at").alias("finished_at"),
+    per = _with_stops(page_responses(fetches)).groupBy("crawl_id").agg(
+        F.max("stop_page").alias("stop_page"), F.max("outcome").alias("outcome"),
+        F.sum(F.when(F.col("_read"), F.size("elements")).otherwise(0)).alias("_records"),
+        F.sum("_fetches").alias("fetches"), F.sum("_failed").alias("failed_fetches"),
+        F.min("_first_at").alias("started_at"), F.max("_last_at").alias("finished_at"),
     )
     failed = F.col("outcome").isin("http_error", "bad_body")
     return per.select(
-        "crawl_id", F.col("end_page").cast("bigint"), (F.col("_stop_page") - 1).cast("bigint").alias("pages_read"),
-        F.when(failed, F.lit(None)).otherwise(F.col("_records")).cast("bigint").alias("records"),
+        "crawl_id", F.when(F.col("outcome") == "complete", F.col("stop_page")).alias("end_page"),
+        (F.col("stop_page") - 1).alias("pages_read"),
+        F.when(~failed, F.col("_records")).cast("bigint").alias("records"),
         F.col("fetches").cast("bigint"), F.col("failed_fetches").cast("bigint"), "outcome", "started_at", "finished_at",
     )
 
 
-def crawl_stops(fetches: DataFrame) -> DataFrame:
-    return crawl_end_report(fetches)
+def snapshot_name(started_at: str) -> Column:
+    """The key under which a crawl that started then is stored."""
+    return F.concat(F.lit("bronze/listing_"), format_stamp(started_at, NAME_STYLE), F.lit(".json"))
 
 
 def crawl_records(fetches: DataFrame) -> DataFrame:
@@ -123,13 +118,12 @@ def crawl_records(fetches: DataFrame) -> DataFrame:
 
     ``snapshot`` is ``bronze/listing_<yyyyMMdd_HHmmss>.json`` from the crawl's first fetch.
     """
-    pages = marked_pages(fetches).where((F.col("outcome") == "complete") & ~F.col("_stopped"))
+    pages = _with_stops(page_responses(fetches)).where((F.col("outcome") == "complete") & F.col("_read"))
     elems = pages.select("crawl_id", "page", "started_at", F.posexplode("elements").alias("pos", "_e"))
     return elems.select(
         "crawl_id", "page", F.col("pos").cast("int").alias("pos"),
         F.try_variant_get("_e", "$.id", "string").alias("id"),
-        F.to_json("_e").alias("record"),
-        F.concat(F.lit("bronze/listing_"), format_stamp("started_at", NAME_STYLE), F.lit(".json")).alias("snapshot"),
+        F.to_json("_e").alias("record"), snapshot_name("started_at").alias("snapshot"),
     )
 
 

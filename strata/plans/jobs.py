@@ -88,13 +88,17 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
         .observe(written, F.count("*").alias("records")),
         lake.bronze,
     )
-    report = crawl.crawl_end_report(fetches).where(F.col("outcome") == "complete")
-    manifest = report.join(records.select("crawl_id", "snapshot").distinct(), "crawl_id").select(
-        "snapshot", "crawl_id", "records"
-    )
+    schema = "snapshot string, crawl_id bigint, records bigint"
+    manifest = crawl.crawl_end_report(fetches).where("outcome = 'complete' AND records > 0").select(
+        crawl.snapshot_name("started_at").alias("snapshot"), "crawl_id", "records")
+    try:
+        known = spark.read.schema(schema).json(lake.bronze_manifest)
+        manifest = manifest.join(known, ["snapshot", "crawl_id"], "left_anti")
+    except AnalysisException:
+        pass  # the first crawls
     manifest.coalesce(1).write.mode("append").json(lake.bronze_manifest)
     log.info("bronze: %s records of complete crawls observed during the write", written.get.get("records", 0))
-    return spark.read.schema("snapshot string, crawl_id bigint, records bigint").json(lake.bronze_manifest)
+    return spark.read.schema(schema).json(lake.bronze_manifest)
 
 
 def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,10 +237,14 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
     Unseen names are listed once (one per stored snapshot) and promoted ``chunk`` at a
     time, each chunk one write job and one commit followed by its log rows, so a restart
     resumes after the last committed chunk and never adds a batch twice. A snapshot
-    without any valid element is logged as 'failed'. Gold is rebuilt once at the end.
+    without any valid element is logged as 'failed' once. Gold is rebuilt at the end, unless it
+    is published already and no batch was added.
     """
     spark = raw.sparkSession
-    todo = unseen_snapshots(raw, log, read_promotion_log(spark, lake))
+    own_log = read_promotion_log(spark, lake)
+    todo = unseen_snapshots(raw, log, own_log)
+    known_failed = {r[0] for r in own_log.where("state = 'failed'").select("snapshot").distinct().collect()}
+    added = False
     names = [r[0] for r in todo.orderBy("snapshot").collect()]
     for i in range(0, len(names), chunk):
         part_names = names[i:i + chunk]
@@ -245,8 +253,14 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
         except ValueError:
             stamps = {}
         by_stamp = {stamp_text_from_name(n): n for n in part_names}
-        failed = [n for n in part_names if stamp_text_from_name(n) not in stamps]
+        failed = [n for n in part_names if stamp_text_from_name(n) not in stamps and n not in known_failed]
         log_promotions(spark, lake, stamps, by_stamp, failed)
+        added = added or bool(stamps)
+    if not added:
+        try:
+            return store.read_published(spark, lake.gold_export())
+        except FileNotFoundError:
+            pass  # nothing published yet
     return publish_gold(silver_history(spark, lake, base), lake)
 
 
@@ -308,9 +322,8 @@ def gold_export_by_country(spark: SparkSession, folder: str) -> DataFrame:
     rows = latest_batch(read_table(spark, folder, "silver_history"))
     keys = ["country", *GOLD_KEYS]
     counted = rows.groupBy(*keys).agg(F.count("*").alias(GOLD_MEASURE))
-    ordered = counted.repartition("country").sortWithinPartitions(
-        "country", F.desc(GOLD_MEASURE), *[F.asc_nulls_last(k) for k in GOLD_KEYS]
-    )
+    order = [F.col("country"), F.desc(GOLD_MEASURE), *[F.asc_nulls_last(k) for k in GOLD_KEYS]]
+    ordered = counted.repartitionByRange(*order).sortWithinPartitions(*order)  # a large country fills several files
     root = lake.gold_export("aggregated_breweries_by_country")
     store.publish_partitioned(ordered, root, ["country"])
     schema = "brewery_type string, state_province string, city string, aggregated_breweries bigint, country string"

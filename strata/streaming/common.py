@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -37,23 +38,28 @@ def run_available(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame,
     q.awaitTermination()
 
 
-def epoch_done(spark: SparkSession, path: str) -> bool:
-    """True if a batch's output folder was committed (a retried epoch must not write twice)."""
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+def committed_epochs(spark: SparkSession, root: str, epoch: int | str = "*") -> list[str]:
+    """Folders of finished writes under ``root``: at most one per micro-batch."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/epoch={epoch}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [f.getPath().getParent().toString() for f in found or []]
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's output to ``<root>/epoch=<n>`` unless that epoch already committed.
+    """Write one micro-batch's output below ``<root>/epoch=<n>`` unless that was done already.
 
-    A micro-batch retried after a failure therefore never writes its output twice.
+    Each try has a folder of its own, and :func:`read_epochs` skips those that a failure cut short.
     """
-    target = f"{root}/epoch={epoch}"
-    if not epoch_done(df.sparkSession, target):
-        df.write.parquet(target)
+    if not committed_epochs(df.sparkSession, root, epoch):
+        df.write.parquet(f"{root}/epoch={epoch}/{uuid.uuid4().hex}")
+
+
+def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The output of all finished micro-batches; ``schema`` may end with ``epoch``, their number."""
+    paths = committed_epochs(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import crawl
 from strata.session import run_dir
 from strata.streaming.common import (
-    epoch_done, latest_per_key, read_or_empty, run_available, table_stream, write_epoch,
+    committed_epochs, latest_per_key, read_epochs, read_or_empty, run_available, table_stream, write_epoch,
 )
 
 RECORDS_SCHEMA = "crawl_id bigint, page bigint, pos int, id string, record string, snapshot string"
@@ -21,22 +21,20 @@ def ingest_page_stream(fetches: DataFrame, root: str) -> None:
 
     Fetches accumulate in a staging table (duplicates from a retried epoch are removed by
     ``fetch_id``). After each micro-batch, crawls that became complete and were not yet
-    emitted are turned into records, written under the epoch's own folder; a retried
-    epoch finds that folder committed and writes nothing.
+    emitted are turned into records. A retried epoch whose output is complete writes nothing.
     """
     spark = fetches.sparkSession
     staging, out = f"{root}/staging", f"{root}/records"
 
     def batch(df: DataFrame, epoch: int) -> None:
-        target = f"{out}/epoch={epoch}"
-        if epoch_done(spark, target):
+        if committed_epochs(spark, out, epoch):
             return
         df.select(*[c for c in FETCH_SCHEMA_COLS]).write.mode("append").parquet(staging)
         seen = read_or_empty(spark, staging, FETCH_SCHEMA).dropDuplicates(["fetch_id"])
         touched = df.select("crawl_id").distinct()
-        emitted = read_or_empty(spark, out, RECORDS_SCHEMA + ", epoch int").select("crawl_id").distinct()
+        emitted = read_epochs(spark, out, RECORDS_SCHEMA + ", epoch int").select("crawl_id").distinct()
         pending = seen.join(touched, "crawl_id", "left_semi").join(emitted, "crawl_id", "left_anti")
-        crawl.crawl_records(pending).write.parquet(target)
+        write_epoch(crawl.crawl_records(pending), out, epoch)
 
     run_available(fetches, f"{root}/checkpoint", batch)
 
@@ -47,7 +45,7 @@ FETCH_SCHEMA_COLS = ["fetch_id", "crawl_id", "url", "page", "status", "fetched_a
 def stream_page_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = run_dir(spark, "stream_page_ingest")
     ingest_page_stream(table_stream(spark, folder, "listing_pages", max_files_per_trigger), root)
-    return read_or_empty(spark, f"{root}/records", RECORDS_SCHEMA + ", epoch int").select(
+    return read_epochs(spark, f"{root}/records", RECORDS_SCHEMA + ", epoch int").select(
         "crawl_id", "page", "pos", "id", "record", "snapshot"
     )
 
@@ -72,7 +70,7 @@ def stream_crawl_sessions(spark: SparkSession, folder: str, max_files_per_trigge
 
     run_available(sessions, f"{root}/checkpoint", batch, output_mode="complete")
     schema = "crawl_id bigint, session_start timestamp, session_end timestamp, fetches bigint, errors bigint, epoch int"
-    allv = read_or_empty(spark, f"{root}/sessions", schema)
+    allv = read_epochs(spark, f"{root}/sessions", schema)
     last = allv.select(F.max("epoch")).scalar()
     return allv.where(F.col("epoch") == last).drop("epoch")
 
@@ -93,7 +91,7 @@ def stream_status_running_counts(spark: SparkSession, folder: str,
         write_epoch(df, f"{root}/updates", epoch)
 
     run_available(totals, f"{root}/checkpoint", batch, output_mode="update")
-    log = read_or_empty(spark, f"{root}/updates",
+    log = read_epochs(spark, f"{root}/updates",
                         "status int, crawl_id bigint, fetches bigint, last_at timestamp, epoch bigint")
     state = latest_per_key(log, ["status", "crawl_id"], order="epoch")
     return state.groupBy("status").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.envelopes import parse_envelope
 from strata.session import run_dir
-from strata.streaming.common import latest_per_key, read_or_empty, run_available, table_stream, write_epoch
+from strata.streaming.common import latest_per_key, read_epochs, run_available, table_stream, write_epoch
 
 
 def hourly_availability(responses: DataFrame, lateness: str = "3 days") -> DataFrame:
@@ -34,6 +34,6 @@ def stream_crew_hourly(spark: SparkSession, folder: str, max_files_per_trigger:
         write_epoch(df, f"{root}/updates", epoch)
 
     run_available(hourly, f"{root}/checkpoint", batch, output_mode="update")
-    log = read_or_empty(spark, f"{root}/updates", "window_start timestamp, window_end timestamp, requests bigint, "
+    log = read_epochs(spark, f"{root}/updates", "window_start timestamp, window_end timestamp, requests bigint, "
                         "failures bigint, people bigint, epoch bigint")
     return latest_per_key(log, ["window_start"], order="epoch").select("window_start", "window_end", "requests", "failures", "people")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.stamps import stamp_text_from_name
 from strata.operators import snapshots as snap
 from strata.session import read_table, run_dir
-from strata.streaming.common import read_or_empty, run_available, table_stream, write_epoch
+from strata.streaming.common import read_epochs, run_available, table_stream, write_epoch
 
 
 def first_valid_per_id(elements: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_snapshot_dedup(spark: SparkSession, folder: str, max_files_per_trigge
         write_epoch(df.select("snapshot", "id", "_m.pos", "_m.record"), f"{root}/updates", epoch)
 
     run_available(firsts, f"{root}/checkpoint", batch, output_mode="update")
-    log = read_or_empty(spark, f"{root}/updates", "snapshot string, id string, pos bigint, record string, epoch bigint")
+    log = read_epochs(spark, f"{root}/updates", "snapshot string, id string, pos bigint, record string, epoch bigint")
     return log.groupBy("snapshot", "id").agg(F.min(F.struct("pos", "record")).alias("_m")).select(
         "snapshot", "id", "_m.pos", "_m.record"
     )

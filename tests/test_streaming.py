@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.plans import jobs
-from strata.streaming import fetches, roster, snapshots
+from strata.streaming import common, fetches, roster, snapshots
 from tests.conftest import data_root
 from tests.helpers import assert_same, spark_rows
 
@@ -102,3 +102,12 @@ def test_page_ingest_restart_emits_nothing_twice(spark, split_folder):
     out = spark.read.parquet(f"{root}/out/records")
     assert out.count() == out.select("crawl_id", "page", "pos").distinct().count()
     assert out.count() == jobs.bronze_ingest_crawl(spark, split_folder).count()
+
+
+def test_a_write_cut_short_is_done_again(spark, tmp_path):
+    root, rows = str(tmp_path / "out"), spark.range(3)
+    rows.write.parquet(f"{root}/epoch=0/cut-short")
+    (tmp_path / "out/epoch=0/cut-short/_SUCCESS").unlink()
+    common.write_epoch(rows, root, 0)
+    common.write_epoch(rows, root, 0)  # done already
+    assert sorted(map(tuple, common.read_epochs(spark, root, "id bigint, epoch int").collect())) == [(0, 0), (1, 0), (2, 0)]
