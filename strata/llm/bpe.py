@@ -18,6 +18,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,13 @@ def _load(vocabulary: bytes) -> tuple[PrefixEncoder, _KnownPieces]:
     return encoder, _KnownPieces(encoder)
 
 
+@lru_cache(2)
+def _token_table(vocabulary: bytes) -> pa.Array:
+    """The bytes of every token at its number; numbers without a token stand for no bytes."""
+    tokens = {int(b): base64.b64decode(a) for a, b in map(bytes.split, vocabulary.splitlines())}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
+
+
 class Tokenizer:
     """Encoding and decoding of columns with the rank file at ``path``.
 
@@ -156,10 +164,12 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
-            token = _load(vocabulary.value)[0].tokens.__getitem__
-            sizes = rows.value_lengths().fill_null(0).to_numpy()
-            each = np.split(rows.flatten().to_numpy(), np.cumsum(sizes)[:-1])
-            found = [b"".join(map(token, numbers.tolist())) for numbers in each]
-            return pa.array(found, pa.binary(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+            # Looked-up tokens lie one after another in memory, so only the rows' ends have to be found.
+            taken = _token_table(vocabulary.value).take(rows.flatten())
+            ends = np.append(0, np.cumsum(pc.binary_length(taken).to_numpy()))
+            rows_end = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
+            found = pa.Array.from_buffers(pa.large_binary(), len(rows), [
+                None, pa.py_buffer(ends[rows_end].astype(np.int64)), taken.buffers()[2] or pa.py_buffer(b"")])
+            return pc.if_else(rows.is_valid(), found, None).cast(pa.binary())
 
         return decode(tokens)
