@@ -54,9 +54,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _curve_keys(curve: int):
-    """Positions of a batch of vectors on one curve: its own directions, and a shift of its own."""
+    """Positions of a batch of vectors on one curve: its own directions, and a shift of its own.
 
-    @F.arrow_udf("bigint")
+    ``fine`` is the position on a second curve inside the cell, which keeps near copies in order.
+    """
+
+    @F.arrow_udf("struct<key: bigint, fine: bigint>")
     def keys(vectors: pa.Array) -> pa.Array:
         x = _matrix(vectors)
         draw = np.random.default_rng(1000 + curve)
@@ -64,7 +67,10 @@ def _curve_keys(curve: int):
         shift = draw.uniform(-0.5, 0.5, DIRECTIONS) / 4
         # The length is set aside; a projection then lies within a few times 1 / sqrt(dimensions).
         place = x / np.linalg.norm(x, axis=1, keepdims=True) @ directions * math.sqrt(x.shape[1]) / 6 + 0.5 + shift
-        return pa.array(hilbert_keys(np.clip(place * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64), BITS))
+        place = np.clip(place, 0, 1 - 1e-9) * (1 << BITS)
+        cells = place.astype(np.int64)
+        inside = ((place - cells) * (1 << BITS)).astype(np.int64)
+        return pa.StructArray.from_arrays([pa.array(hilbert_keys(c, BITS)) for c in (cells, inside)], ["key", "fine"])
 
     return keys
 
@@ -169,10 +175,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, most: int = 20, id_co
     members = rows.join(distinct.select("vector", "item"), "vector").select("id", "asks", "item").distinct().checkpoint()
 
     stretches = CURVES * math.ceil(max(distinct.count(), 1) / STRETCH)
-    keys = F.array(*[F.struct(F.lit(c).alias("curve"), _curve_keys(c)("vector").alias("key")) for c in range(CURVES)])
+    keys = F.array(*[F.struct(F.lit(c).alias("curve"), _curve_keys(c)("vector").alias("at")) for c in range(CURVES)])
     ordered = (
-        distinct.withColumn("place", F.explode(keys)).select("place.*", "item", "vector", "asks")
-        .repartitionByRange(stretches, "curve", "key").withColumn("stretch", F.spark_partition_id()).checkpoint()
+        distinct.withColumn("place", F.explode(keys)).select("place.curve", "place.at.*", "item", "vector", "asks")
+        # By item at last, so that a large group with equal keys is cut as well.
+        .repartitionByRange(stretches, "curve", "key", "fine", "item").withColumn("stretch", F.spark_partition_id()).checkpoint()
     )
     asking = ordered.where("asks")
     probes = distinct.where("asks").orderBy(F.xxhash64("item")).limit(PROBES).select("item", "vector").checkpoint()

@@ -47,6 +47,29 @@ def test_most_true_neighbours_are_found(spark, monkeypatch):
     assert hits / 1200 >= 0.9
 
 
+def test_a_large_group_of_near_copies_is_cut_into_stretches(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 200)
+    sizes, window = [], neighbours._window
+
+    def measured(ordered, probes, most):
+        sizes.extend(r["count"] for r in ordered.groupBy("stretch").count().collect())
+        return window(ordered, probes, most)
+
+    monkeypatch.setattr(neighbours, "_window", measured)
+    draw = np.random.default_rng(1)
+    vectors = np.concatenate([draw.normal(size=24) * (1 + 1e-5 * draw.normal(size=(2000, 24))), draw.normal(size=(2000, 24))])
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = neighbours.nearest_neighbours(table(spark, rows), F.col("vec_id") % 100 == 0, 10).collect()
+    assert max(sizes) <= 4 * 200
+    every, hits = vectors.astype(float), 0
+    for query in range(0, 4000, 100):
+        scores = every @ every[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & {r.id for r in got if r.query_id == query})
+    assert hits / 400 >= 0.9
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 2.0]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, []), (None, [1.0, 1.0]), (9, [-1.0, 0.25]), (10, [1.0, 0.0])]
