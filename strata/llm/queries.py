@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language_model, mixing, neighbours, sharding, simhash, toxicity
+from strata.llm import bpe, exact_dedup, language_model, manifest, mixing, neighbours, sharding, simhash, toxicity
 from strata.session import read_table
 
 
@@ -78,3 +78,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, folder))
     return scored.withColumnRenamed("id", "doc_id").select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each proof notices a changed text.
+
+    For a fifth of the ids the text is put into lower case after the manifest was made: the proof then leads to another root,
+    unless the text has no capital A-Z.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(_fold(5) == 0, manifest.leaf_digest(*[F.col(c) for c in columns[:-1]], lower))
+    found = manifest.dataset_manifest(read_table(spark, folder, "documents"), columns, carry={"changed": changed})
+    folded = found.withColumn("folded_root", manifest.fold(F.coalesce("changed", "leaf"), F.col("path")))
+    return folded.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
