@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language_model, manifest, mixing, neighbours, sharding, simhash, toxicity
+from strata.llm import alignment, bpe, exact_dedup, language_model, manifest, mixing, neighbours, sharding, simhash, toxicity
 from strata.session import read_table
 
 
@@ -80,6 +80,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = alignment.align_texts(read_table(spark, folder, "documents"))
+    return alignment.with_link_counts(
+        aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", groups, "links"))
+
+
 def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     """A Merkle manifest of all documents, and whether each proof notices a changed text.
 
