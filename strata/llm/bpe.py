@@ -35,7 +35,8 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
         self.ranks, self.pieces = ranks, regex.compile(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
-        self.longest = max(map(len, ranks))
+        self.sizes = {i: len(token) for token, i in ranks.items()}
+        self.longest = max(self.sizes.values())
         self.may_follow = lru_cache(1 << 16)(self._may_follow)
         self.parts: dict[int, tuple[int, int]] = {}  # the two tokens that were joined last
         self.found = ahocorasick.Automaton()
@@ -81,20 +82,22 @@ class PrefixEncoder:
         """
         last = list(known or [-1])
         reach = max(0, len(last) - 1 - self.longest)
+        wanted, may_follow = len(last) - 1, self.may_follow  # where the next prefix ends
         for end, (size, token) in self.found.iter(piece.decode("latin-1"), reach):
-            if end + 1 == len(last):
-                before = last[end + 1 - size]
-                if end + 1 == size or self.may_follow(before, token):
-                    last.append(token)
+            if end == wanted and (end < size or may_follow(last[end + 1 - size], token)):
+                last.append(token)
+                wanted += 1
         return last
 
     def read_back(self, last: list[int]) -> list[int]:
         """The encoding that ends with the last item."""
-        out, at = [], len(last) - 1
+        out, at, sizes = [], len(last) - 1, self.sizes
         while at:
-            out.append(last[at])
-            at -= len(self.tokens[last[at]])
-        return out[::-1]
+            token = last[at]
+            out.append(token)
+            at -= sizes[token]
+        out.reverse()
+        return out
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -105,17 +108,23 @@ class PrefixEncoder:
 
 
 class _KnownPieces(dict):
-    """Encodings of the pieces met so far, as bytes of 32-bit numbers; started anew when it is full."""
+    """Encodings of the pieces met so far, as bytes of 32-bit numbers.
 
-    def __init__(self, encoder: PrefixEncoder, most: int = 150_000):
+    When it is full, only the pieces met since then are kept: those before are looked up once more before they go.
+    """
+
+    def __init__(self, encoder: PrefixEncoder, most: int = 180_000):
         super().__init__()
-        self.encoder, self.most = encoder, most
+        self.encoder, self.most, self.older = encoder, most, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        found = array("i", self.encoder.encode_piece(piece.encode())).tobytes()
+        found = self.older.get(piece)
+        if found is None:
+            found = array("i", self.encoder.encode_piece(piece.encode())).tobytes()
         if len(piece) < 64:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
             self[piece] = found
         return found
 
@@ -133,6 +142,24 @@ def _token_table(vocabulary: bytes) -> pa.Array:
     return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
 
+def _encoded(texts: pa.Array, vocabulary: bytes) -> pa.ListArray:
+    encoder, known = _load(vocabulary)
+    cut = encoder.pieces.findall
+    found = [b"".join(map(known.__getitem__, cut(text.as_py() or ""))) for text in texts]
+    ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _decoded(rows: pa.ListArray, vocabulary: bytes) -> pa.Array:
+    # Looked-up tokens lie one after another in memory, so only the rows' ends have to be found.
+    taken = _token_table(vocabulary).take(rows.flatten())
+    ends = np.append(0, np.cumsum(pc.binary_length(taken).to_numpy()))
+    rows_end = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
+    found = pa.Array.from_buffers(pa.large_binary(), len(rows), [
+        None, pa.py_buffer(ends[rows_end].astype(np.int64)), taken.buffers()[2] or pa.py_buffer(b"")])
+    return pc.if_else(rows.is_valid(), found, None).cast(pa.binary())
+
+
 class Tokenizer:
     """Encoding and decoding of columns with the rank file at ``path``.
 
@@ -149,11 +176,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder, known = _load(vocabulary.value)
-            cut = encoder.pieces.findall
-            found = [b"".join(map(known.__getitem__, cut(text.as_py() or ""))) for text in texts]
-            ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            return _encoded(texts, vocabulary.value)
 
         # Marked so that Spark computes the tokens once, also where a decoder or another column uses them.
         return encode.asNondeterministic()(text)
@@ -164,12 +187,20 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
-            # Looked-up tokens lie one after another in memory, so only the rows' ends have to be found.
-            taken = _token_table(vocabulary.value).take(rows.flatten())
-            ends = np.append(0, np.cumsum(pc.binary_length(taken).to_numpy()))
-            rows_end = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
-            found = pa.Array.from_buffers(pa.large_binary(), len(rows), [
-                None, pa.py_buffer(ends[rows_end].astype(np.int64)), taken.buffers()[2] or pa.py_buffer(b"")])
-            return pc.if_else(rows.is_valid(), found, None).cast(pa.binary())
+            return _decoded(rows, vocabulary.value)
 
         return decode(tokens)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct<tokens, decoded>``: the text's token numbers and the bytes that these give when they are decoded.
+
+        The same as :meth:`decode` after :meth:`encode`, but the tokens reach Python only once.
+        """
+        vocabulary = self.vocabulary
+
+        @F.arrow_udf("struct<tokens: array<int>, decoded: binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            tokens = _encoded(texts, vocabulary.value)
+            return pa.StructArray.from_arrays([tokens, _decoded(tokens, vocabulary.value)], ["tokens", "decoded"])
+
+        return both.asNondeterministic()(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import alignment, bpe, exact_dedup, language_model, manifest, mixing, neighbours, sharding, simhash, toxicity
+from strata.llm import alignment, bpe, exact_dedup, language_model, languages, manifest, mixing, neighbours, sharding, simhash, toxicity
 from strata.session import read_table
 
 
@@ -16,12 +16,11 @@ def _fold(folds: int) -> Column:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again and return checksums of both."""
-    tokenizer = bpe.Tokenizer(spark)
-    tokens = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("tokens"))
-    return tokens.select(
+    found = read_table(spark, folder, "documents").select("doc_id", bpe.Tokenizer(spark).round_trip("text").alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("tokens"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -102,3 +101,11 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return folded.select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three of four folds."""
+    docs = read_table(spark, folder, "documents")
+    models = languages.train_languages(docs.where(_fold(4) != 2))
+    found = languages.identify_languages(docs, models).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")

@@ -26,6 +26,8 @@ def test_documents_encode_as_in_the_library_and_decode_to_their_bytes(spark, odd
     for row in tokens.select("text", "tokens", tokenizer.decode("tokens").alias("bytes")).collect():
         assert row.tokens == library.encode_ordinary(row.text or "")
         assert bytes(row.bytes) == (row.text or "").encode()
+    for row in odd_docs.select("text", tokenizer.round_trip("text").alias("both")).collect():
+        assert row.both.tokens == library.encode_ordinary(row.text or "") and bytes(row.both.decoded) == (row.text or "").encode()
 
 
 def test_an_empty_table_gives_no_rows(spark, make_docs):
