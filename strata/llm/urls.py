@@ -8,6 +8,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import run_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)"
 
@@ -57,8 +59,11 @@ def train_url_judge(labelled: DataFrame, url_column: str = "url", label_column:
     judge = LogisticRegression(featuresCol="features", labelCol="label", regParam=regularisation, probabilityCol="chance",
                                rawPredictionCol="raw", predictionCol="blocked", fitIntercept=False)
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=features, binary=True)
-    return Pipeline(stages=[hashing, judge]).fit(
-        rows.select("ngrams", F.col(label_column).cast("double").alias("label")).coalesce(1))
+    path = run_dir(labelled.sparkSession, "url-judge")
+    Pipeline(stages=[hashing, judge]).fit(
+        rows.select("ngrams", F.col(label_column).cast("double").alias("label")).coalesce(1)).save(path)
+    # A model that was just fitted holds its training summary, and with it the session, which can't be sent to executors.
+    return PipelineModel.load(path)
 
 
 def judge_urls(pages: DataFrame, judge: PipelineModel, rules: list[Rule], id_column: str = "page_id",

@@ -1,6 +1,8 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from strata.llm import urls
 
@@ -14,6 +16,8 @@ ODD = [None, "", "no scheme/x", "://", "http://", "HTTP://WWW.Example.NET/en/a?b
 
 @pytest.fixture(scope="module")
 def judge(spark):
+    # A session that has observed a metric keeps a listener for it, which a model must not drag along.
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
     rows = [(f"http://{w}{i}.example/{p}", y) for w, y in [(w, 1.0) for w in BAD] + [(w, 0.0) for w in GOOD]
             for i in range(4) for p in ("", "a/b", "page?x=1")]
     return urls.train_url_judge(spark.createDataFrame([*rows, (None, 0.0), ("http://x", None)], "url string, blocked double"))
