@@ -26,10 +26,12 @@ def json_value(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value, else null.
 
     The parser alone would accept any text after the value. So the value is read as the first
-    of two array elements, and both must be there.
+    of two array elements. The second is a hash of the text, which the text can't hold itself.
     """
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+    mark = F.xxhash64(_c(text))
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(","), mark.cast("string"), F.lit("]"))), "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "bigint") == mark)
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def parse_record(text: Column | str) -> Column:

@@ -40,8 +40,8 @@ class Lake:
         return f"{self.root}/bronze"
 
     @property
-    def bronze_manifest(self) -> str:
-        return f"{self.root}/bronze_manifest"
+    def ledger(self) -> str:
+        return f"{self.root}/run_ledger"
 
     @property
     def silver(self) -> str:
@@ -74,31 +74,22 @@ def new_lake(spark: SparkSession, job: str) -> Lake:
 PAGE_SHIFT = 32  # position in a snapshot: the page, then 32 bits for the index in it, which is an int
 
 
+def stored_positions(records: DataFrame) -> DataFrame:
+    """Records of crawls as they are stored: one position from page and index, and the crawl they came from."""
+    pos = F.shiftleft(F.col("page").cast("bigint"), PAGE_SHIFT) + F.col("pos")
+    return records.select("snapshot", pos.alias("pos"), "record", "crawl_id")
+
+
 def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
-    """Store one raw snapshot per complete crawl and a manifest with its record count.
+    """Store one raw snapshot per complete crawl that holds records.
 
-    Failed or unfinished crawls write nothing. Returns the manifest
-    ``(snapshot, crawl_id, records)``.
+    Failed or unfinished crawls write nothing. Returns ``(snapshot, rows)`` of all stored snapshots.
     """
-    spark = fetches.sparkSession
-    records = crawl.crawl_records(fetches)
     written = Observation("bronze_records")
-    store.write_snapshots(
-        records.select("snapshot", (F.shiftleft(F.col("page").cast("bigint"), PAGE_SHIFT) + F.col("pos")).alias("pos"), "record", "crawl_id")
-        .observe(written, F.count("*").alias("records")),
-        lake.bronze,
-    )
-    schema = "snapshot string, crawl_id bigint, records bigint"
-    manifest = crawl.crawl_end_report(fetches).where("outcome = 'complete' AND records > 0").select(
-        crawl.snapshot_name("started_at").alias("snapshot"), "crawl_id", "records")
-    try:
-        known = spark.read.schema(schema).json(lake.bronze_manifest)
-        manifest = manifest.join(known, ["snapshot", "crawl_id"], "left_anti")
-    except AnalysisException:
-        pass  # the first crawls
-    manifest.coalesce(1).write.mode("append").json(lake.bronze_manifest)
+    records = stored_positions(crawl.crawl_records(fetches)).observe(written, F.count("*").alias("records"))
+    store.write_snapshots(records, lake.bronze)
     log.info("bronze: %s records of complete crawls observed during the write", written.get.get("records", 0))
-    return spark.read.schema(schema).json(lake.bronze_manifest)
+    return store.committed_snapshots(fetches.sparkSession, lake.bronze)
 
 
 def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,12 +175,15 @@ def silver_promote_latest(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ gold
 
 
-def publish_gold(history: DataFrame, lake: Lake) -> DataFrame:
-    """Count the newest batch per type, state and city; replace the table and the export."""
+def publish_gold(history: DataFrame, lake: Lake, source: str | None = None) -> DataFrame:
+    """Count the newest batch per type, state and city; replace the table and the export.
+
+    ``source`` names the state of the history that gold is made from, for later runs to compare.
+    """
     spark = history.sparkSession
     gold = count_by(latest_batch(history), GOLD_KEYS, GOLD_MEASURE)
     store.replace_table(gold, GOLD_TABLE, lake.gold_table())
-    store.export_parquet(spark.table(GOLD_TABLE), lake.gold_export(), count_order(GOLD_MEASURE, GOLD_KEYS))
+    store.export_parquet(spark.table(GOLD_TABLE), lake.gold_export(), count_order(GOLD_MEASURE, GOLD_KEYS), source)
     return store.read_published(spark, lake.gold_export())
 
 
@@ -237,14 +231,13 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
     Unseen names are listed once (one per stored snapshot) and promoted ``chunk`` at a
     time, each chunk one write job and one commit followed by its log rows, so a restart
     resumes after the last committed chunk and never adds a batch twice. A snapshot
-    without any valid element is logged as 'failed' once. Gold is rebuilt at the end, unless it
-    is published already and no batch was added.
+    without any valid element is logged as 'failed' once. Gold is rebuilt at the end, unless the
+    published one was made from the newest batch as it now is.
     """
     spark = raw.sparkSession
     own_log = read_promotion_log(spark, lake)
     todo = unseen_snapshots(raw, log, own_log)
     known_failed = {r[0] for r in own_log.where("state = 'failed'").select("snapshot").distinct().collect()}
-    added = False
     names = [r[0] for r in todo.orderBy("snapshot").collect()]
     for i in range(0, len(names), chunk):
         part_names = names[i:i + chunk]
@@ -255,13 +248,11 @@ def refresh_incremental(raw: DataFrame, log: DataFrame, lake: Lake, base: DataFr
         by_stamp = {stamp_text_from_name(n): n for n in part_names}
         failed = [n for n in part_names if stamp_text_from_name(n) not in stamps and n not in known_failed]
         log_promotions(spark, lake, stamps, by_stamp, failed)
-        added = added or bool(stamps)
-    if not added:
-        try:
-            return store.read_published(spark, lake.gold_export())
-        except FileNotFoundError:
-            pass  # nothing published yet
-    return publish_gold(silver_history(spark, lake, base), lake)
+    history = store.SilverHistory(spark, lake.silver, base)
+    newest = history.newest()
+    if newest and store.published_source(spark, lake.gold_export()) == newest:
+        return store.read_published(spark, lake.gold_export())
+    return publish_gold(history.read(), lake, newest)
 
 
 def read_promotion_log(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -2,15 +2,16 @@
 
 Layout under a lake root::
 
-    bronze/snapshot=<name>.json/part-*.json           one JSON line per element: pos, record
+    bronze/run=<id>/snapshot=<name>.json/part-*.json  one JSON line per element: pos, record
+    bronze/_commits/                                   one JSON line per committed snapshot
     silver/run=<id>/batch=<yyyyMMdd_HHmmss>/country=<v>/part-*.parquet
     silver/_commits/                                   one JSON line per committed batch
     gold/<table>/v=<version>/part-*.parquet            catalog table versions
     gold/<table>/_commits/                             one JSON line per published version
 
-Nothing here deletes files. A rerun of a batch, a compaction, or a new gold version is
-written to a fresh folder and becomes visible by appending one commit line; readers take
-the newest commit per batch (or per table), so a batch is never seen twice or missing.
+Nothing here deletes files. A snapshot, a rerun of a batch, a compaction, or a new gold version
+is written to a fresh folder and becomes visible by appending one commit line; readers take
+the newest commit per snapshot, batch or table, so none is ever seen twice, in part or missing.
 Old folders stay until the lake's retention job removes them.
 """
 
@@ -27,26 +28,34 @@ from pyspark.sql import types as T
 from strata.functions.stamps import compact_text
 from strata.schemas import BATCH_COLUMN, RECORD_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA
 
-_COMMIT_SCHEMA = "name string, path string, seq bigint, committed_at string, rows bigint"
+_COMMIT_SCHEMA = "name string, path string, seq bigint, committed_at string, rows bigint, source string"
 
 
 def _version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _append_commit(spark: SparkSession, log_dir: str, name: str | None, path: str, rows: int | None = None) -> None:
-    entry = [(name, path, time.time_ns(), time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()), rows)]
+def _now() -> str:
+    return time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+
+
+def _append_commit(spark: SparkSession, log_dir: str, name: str | None, path: str, source: str | None = None) -> None:
+    entry = [(name, path, time.time_ns(), _now(), None, source)]
     spark.createDataFrame(entry, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(log_dir)
 
 
-def _read_commits(spark: SparkSession, log_dir: str) -> list:
-    """Newest commit per name (a null name is one name). The log holds one line per commit."""
+def _newest_commits(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``(name, path, rows, source)``: the newest commit per name (a null name is one name)."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(log_dir)
     except AnalysisException:
-        return []
-    newest = log.groupBy("name").agg(F.max(F.struct("seq", "path", "rows")).alias("c"))
-    return newest.select("name", "c.path", "c.rows").collect()
+        log = spark.createDataFrame([], _COMMIT_SCHEMA)
+    newest = log.groupBy("name").agg(F.max(F.struct("seq", "path", "rows", "source")).alias("c"))
+    return newest.select("name", "c.path", "c.rows", "c.source")
+
+
+def _read_commits(spark: SparkSession, log_dir: str) -> list:
+    return _newest_commits(spark, log_dir).collect()
 
 
 # ---------------------------------------------------------------- bronze
@@ -54,39 +63,53 @@ def _read_commits(spark: SparkSession, log_dir: str) -> list:
 _SNAPSHOT_LINE = "pos bigint, record string"
 
 
-def write_snapshots(records: DataFrame, bronze_root: str) -> str:
+def write_snapshots(records: DataFrame, bronze_root: str, names: DataFrame | None = None, replace: bool = False) -> str:
     """Store records ``(snapshot, pos, record)`` as JSON Lines, one folder per snapshot.
 
-    Snapshots already present are skipped, so rerunning an ingest never duplicates one.
-    The write is one job: a snapshot appears only when the whole job commits.
+    Snapshots already committed are skipped, so rerunning an ingest never duplicates one; with
+    ``replace`` they are replaced instead. A snapshot counts once its commit line is written, and what a
+    stopped write leaves behind is never read. ``names`` lists in ``snapshot`` those to commit even without a record.
     """
-    spark = records.sparkSession
-    rows = records.select(
-        F.regexp_replace("snapshot", r"^.*/", "").alias("snapshot"), F.col("pos").cast("bigint"), "record",
-        *[c for c in records.columns if c not in ("snapshot", "pos", "record")],
-    )
-    try:
-        existing = read_snapshots(spark, bronze_root).select(
-            F.regexp_replace("snapshot", r"^.*/", "").alias("snapshot")
-        ).distinct()
-        rows = rows.join(existing, "snapshot", "left_anti")
-    except AnalysisException:
-        pass
-    rows.write.mode("append").partitionBy("snapshot").json(bronze_root)
+    spark, log_dir = records.sparkSession, f"{bronze_root}/_commits"
+    name = F.regexp_replace("snapshot", r"^.*/", "").alias("snapshot")
+    rows = records.select(name, F.col("pos").cast("bigint"), "record", *[c for c in records.columns if c not in ("snapshot", "pos", "record")])
+    known = _newest_commits(spark, log_dir).select(F.col("name").alias("snapshot"))
+    if not replace:
+        rows = rows.join(known, "snapshot", "left_anti")
+    run = f"run={_version()}"
+    rows.write.partitionBy("snapshot").json(f"{bronze_root}/{run}")
+    stored = spark.read.schema("snapshot string").json(f"{bronze_root}/{run}").groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
+    if names is not None:
+        wanted = names.select(name).distinct()
+        stored = stored.join(wanted if replace else wanted.join(known, "snapshot", "left_anti"), "snapshot", "full_outer")
+    stored.select(
+        F.col("snapshot").alias("name"), F.lit(run).alias("path"), F.lit(time.time_ns()).alias("seq"), F.lit(_now()).alias("committed_at"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+    ).coalesce(1).write.mode("append").json(log_dir)
     return bronze_root
 
 
+def committed_snapshots(spark: SparkSession, bronze_root: str, prefix: str = "bronze/") -> DataFrame:
+    """``(snapshot, rows)`` of all stored snapshots, also those without a record."""
+    return _newest_commits(spark, f"{bronze_root}/_commits").select(F.concat(F.lit(prefix), "name").alias("snapshot"), "rows")
+
+
 def read_snapshots(spark: SparkSession, bronze_root: str, prefix: str = "bronze/", more: str = "") -> DataFrame:
-    """All stored snapshots as ``(snapshot, pos, record)``; ``snapshot`` is the object key.
+    """Records of all stored snapshots as ``(snapshot, pos, record)``; ``snapshot`` is the object key.
 
     ``more`` declares further columns that were stored with the records, such as ``crawl_id bigint``.
     """
+    commits = _newest_commits(spark, f"{bronze_root}/_commits").where("rows > 0").select(
+        F.substring_index("path", "=", -1).alias("run"), F.col("name").alias("snapshot"))
+    runs = [f"{bronze_root}/run={r[0]}" for r in commits.select("run").distinct().collect()]
+    fields = ", ".join(filter(None, [_SNAPSHOT_LINE, more]))
+    if not runs:
+        return spark.createDataFrame([], f"snapshot string, {fields}")
     df = (
-        spark.read.schema(", ".join(filter(None, [_SNAPSHOT_LINE, more, "snapshot string"])))
-        .option("mode", "FAILFAST")
-        .json(bronze_root)
+        spark.read.schema(f"{fields}, run string, snapshot string").option("mode", "FAILFAST").option("basePath", bronze_root)
+        .json(runs).join(commits, ["run", "snapshot"], "left_semi").drop("run")
     )
-    return df.withColumn("snapshot", F.concat(F.lit(prefix), F.col("snapshot"))).select("snapshot", *[c for c in df.columns if c != "snapshot"])
+    return df.select(F.concat(F.lit(prefix), "snapshot").alias("snapshot"), *[c for c in df.columns if c != "snapshot"])
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -137,6 +160,13 @@ class SilverHistory:
     def committed(self) -> list:
         return _read_commits(self.spark, self.log_dir)
 
+    def newest(self) -> str | None:
+        """Names the state of the newest batch: its stamp and the folder of its last commit, if it was committed here."""
+        committed = {c["name"]: c["path"] for c in self.committed() if c["name"] is not None}
+        base = None if self.base is None else self.base.agg(F.max(BATCH_COLUMN)).first()[0]
+        stamp = max([*committed, *([base] if base else [])], default=None)
+        return stamp and f"{stamp} {committed.get(stamp, '')}"
+
     def append_batch(self, batch: DataFrame, stamp: str | None) -> str:
         """Write one batch and commit it, replacing any earlier run of ``stamp``."""
         rows = batch.withColumn(BATCH_COLUMN, F.lit(stamp).cast("string"))
@@ -159,8 +189,7 @@ class SilverHistory:
         keys = ["batch", *self.partition_by]
         out.hint("rebalance", *keys).write.partitionBy(*keys).parquet(run)
         paths = {s: f"{run}/batch={compact_text(s) if s is not None else '__null__'}" for s in stamps}
-        entries = [(s, p, time.time_ns(), time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()), None)
-                   for s, p in paths.items()]
+        entries = [(s, p, time.time_ns(), _now(), None, None) for s, p in paths.items()]
         self.spark.createDataFrame(entries, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
         return paths
 
@@ -211,11 +240,14 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
 # ---------------------------------------------------------------- gold
 
 
-def publish_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and commit it as the current one."""
+def publish_version(df: DataFrame, root: str, source: str | None = None) -> str:
+    """Write ``df`` as a new version under ``root`` and commit it as the current one.
+
+    ``source`` is kept with the commit and names what the version was made from.
+    """
     path = f"{root.rstrip('/')}/v={_version()}"
     df.write.mode("errorifexists").parquet(path)
-    _append_commit(df.sparkSession, f"{root.rstrip('/')}/_commits", "current", path)
+    _append_commit(df.sparkSession, f"{root.rstrip('/')}/_commits", "current", path, source)
     return path
 
 
@@ -238,6 +270,11 @@ def current_version(spark: SparkSession, root: str) -> str:
     return commits[0]["path"]
 
 
+def published_source(spark: SparkSession, root: str) -> str | None:
+    """What the current version was made from, as given to :func:`publish_version`; null if nothing is published."""
+    return next((c["source"] for c in _read_commits(spark, f"{root.rstrip('/')}/_commits")), None)
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, root))
 
@@ -259,16 +296,16 @@ def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
     return spark.table(name)
 
 
-def export_parquet(df: DataFrame, root: str, order: list[Column]) -> str:
+def export_parquet(df: DataFrame, root: str, order: list[Column], source: str | None = None) -> str:
     """Export rows as one Parquet file (a new version under ``root``), sorted by ``order``.
 
     The task that writes the file also sorts it: partitions sorted before could arrive in any order.
     """
-    return publish_version(df.repartition(1).sortWithinPartitions(*order), root)
+    return publish_version(df.repartition(1).sortWithinPartitions(*order), root, source)
 
 
 __all__ = [
-    "write_snapshots", "read_snapshots", "read_json_array", "latest_snapshot", "SilverHistory",
+    "write_snapshots", "read_snapshots", "committed_snapshots", "published_source", "read_json_array", "latest_snapshot", "SilverHistory",
     "read_partitioned", "write_partitioned", "publish_version", "current_version", "read_published",
     "replace_table", "export_parquet", "RECORD_FIELDS",
 ]

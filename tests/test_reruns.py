@@ -28,7 +28,8 @@ def test_a_long_chain_is_one_cluster(spark):
 
 
 def test_text_after_a_json_value_is_refused(spark):
-    texts = ['{"a": 1}', ' [1, 2] ', "null", "3", '{"a": 1} junk', '{"a": 1}] junk', '{"a": 1}, {"b": 2}', '{"a": 1', "", None]
+    texts = ['{"a": 1}', ' [1, 2] ', "null", "3", '{"a": 1} junk', '{"a": 1}] junk', '{"a": 1}, {"b": 2}', '{"a": 1', "", None,
+             '{"a": 1},0] junk', '{"a": 1},1] junk']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert {r.i for r in rows.where(json_value("t").isNotNull()).collect()} == {0, 1, 2, 3}
 
@@ -98,3 +99,29 @@ def test_paging_stops_at_the_end_or_the_first_failure(spark, tmp_path):
     with pytest.raises(http.PagingError, match="page 1 failed"):
         http.read_paged_api(spark, "http://api.test/?page=x{page}", str(tmp_path / "b"), http.http_fetcher(open_url=answer), wave=3)
     assert len([p for p in (tmp_path / "b").iterdir()]) == 1
+
+
+def test_what_a_stopped_write_leaves_is_never_part_of_a_snapshot(spark, tmp_path):
+    root, raw = str(tmp_path), snapshots(spark, [("20250131_000000", p, i) for p, i in enumerate("abcde")])
+    raw.limit(1).withColumn("snapshot", F.lit("listing_20250131_000000.json")).write.partitionBy("snapshot").json(f"{root}/run=0")
+    store.write_snapshots(raw, root)
+    store.write_snapshots(raw.limit(2), root)  # stored already
+    assert sorted(r.pos for r in store.read_snapshots(spark, root).collect()) == [0, 1, 2, 3, 4]
+    store.write_snapshots(raw.limit(2), root, replace=True)
+    assert store.read_snapshots(spark, root).count() == 2
+
+
+def test_gold_stays_behind_no_batch_after_a_stop(spark, tmp_path, monkeypatch):
+    lake, log = jobs.Lake(str(tmp_path)), spark.createDataFrame([], "snapshot string, state string")
+    old = snapshots(spark, [("20250131_000000", 0, "a")])
+    jobs.refresh_incremental(old, log, lake, None)
+    both = old.unionByName(snapshots(spark, [("20250201_000000", 0, "b"), ("20250201_000000", 1, "c")]))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "publish_gold", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.refresh_incremental(both, log, lake, None)
+    assert [r.aggregated_breweries for r in jobs.refresh_incremental(both, log, lake, None).collect()] == [2]
