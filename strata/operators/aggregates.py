@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.schemas import GOLD_KEYS, GOLD_MEASURE
+from strata.operators.batches import batch_sequence, stamped
+from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
 
 
 def count_by(df: DataFrame, keys: list[str] = GOLD_KEYS, alias: str = GOLD_MEASURE) -> DataFrame:
@@ -81,3 +82,27 @@ def smallest_k(df: DataFrame, group: list[str], value: str, k: int, salt: int =
     w2 = Window.partitionBy(*group).orderBy(value)
     top = local.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)
     return top.groupBy(*group).agg(F.array_sort(F.collect_list(value)).alias("examples"))
+
+
+def rolling_counts(df: DataFrame, batches: int, keys: list[str] = GOLD_KEYS, alias: str = GOLD_MEASURE) -> DataFrame:
+    """Counts per stamped batch and key, and over the last ``batches`` batches up to it.
+
+    A key has a row for every batch whose window holds it. Its count enters the window with its batch and
+    leaves it ``batches`` later, so the sum between two such events is known without copying any batch.
+    """
+    stamps = batch_sequence(df).select(BATCH_COLUMN, "batch_no")
+    counts = stamped(df).groupBy(BATCH_COLUMN, *keys).agg(F.count(F.lit(1)).alias("n")).join(stamps, BATCH_COLUMN)
+    none = F.lit(0).cast("long")
+    events = F.array(F.struct(F.col("batch_no").alias("at"), F.col("n").alias("change"), F.col("n").alias("own")),
+                     F.struct((F.col("batch_no") + batches).alias("at"), (-F.col("n")).alias("change"), none.alias("own")))
+    steps = (
+        counts.select(*keys, F.inline(events)).groupBy(*keys, "at").agg(F.sum("change").alias("change"), F.sum("own").alias("own"))
+    )
+    order = Window.partitionBy(*keys).orderBy("at")
+    until = F.coalesce(F.lead("at").over(order) - 1, F.col("at"))  # the last event of a key leaves nothing
+    spans = steps.withColumn("total", F.sum("change").over(order)).withColumn("until", until).where("total > 0")
+    rows = spans.withColumn("batch_no", F.explode(F.sequence("at", "until")))
+    size = F.least("batch_no", F.lit(batches)).cast("long")
+    return rows.join(stamps, "batch_no").select(
+        BATCH_COLUMN, *keys, F.when(F.col("batch_no") == F.col("at"), F.col("own")).otherwise(none).alias(alias),
+        size.alias("window_batches"), F.col("total").alias("window_total"), (F.col("total") / size).alias("window_mean"))

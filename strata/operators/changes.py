@@ -142,3 +142,18 @@ def closures(history: DataFrame, fields: list[str] = TRACKED_FIELDS) -> DataFram
         T, "id", F.lit("vanished").alias("event"), "previous_type"
     )
     return closed.unionByName(vanished)
+
+
+def fill_gaps(df: DataFrame) -> DataFrame:
+    """One row per stamped batch and id from the id's first to its last appearance.
+
+    In batches that lack the id its last version before the gap is carried forward, with ``filled`` true. Rows
+    are made only for gaps: each appearance knows the next one of its id.
+    """
+    batches = batch_sequence(df).select(T, "batch_no")
+    versions = batch_versions(df).join(batches, T).drop(T)
+    following = F.lead("batch_no").over(Window.partitionBy("id").orderBy("batch_no"))
+    until = F.coalesce(following - 1, F.col("batch_no"))
+    rows = versions.withColumn("until", until).withColumn("at", F.explode(F.sequence("batch_no", "until")))
+    return rows.join(batches.withColumnRenamed("batch_no", "at"), "at").select(
+        T, "id", *TRACKED_FIELDS, (F.col("at") != F.col("batch_no")).alias("filled"))

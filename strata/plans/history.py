@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
-from strata.operators.aggregates import count_by
+from strata.operators.aggregates import count_by, rolling_counts
 from strata.operators.batches import stamped
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
 from strata.session import read_table
@@ -54,6 +54,11 @@ def whitespace_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.padding_anomalies(silver(spark, folder))
 
 
+def gold_publish_counts_by_batch_window(spark: SparkSession, folder: str, batches: int = 7) -> DataFrame:
+    """Gold counts of every stamped batch beside their mean over the last ``batches`` ones."""
+    return rolling_counts(silver(spark, folder), batches)
+
+
 def type_trend_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct listings per type for every stamped batch."""
     return stamped(silver(spark, folder)).groupBy(BATCH_COLUMN, "brewery_type").agg(
@@ -265,3 +270,30 @@ UNION ALL
 SELECT b.execution_time, n.id, 'vanished', n.brewery_type FROM n JOIN b ON b.no = n.no + 1
 WHERE n.next_no IS NULL OR n.next_no <> n.no + 1
 """
+
+GOLD_PUBLISH_COUNTS_BY_BATCH_WINDOW_SQL = """
+WITH batches AS (SELECT execution_time, row_number() OVER (ORDER BY execution_time) AS batch_no
+                 FROM (SELECT DISTINCT execution_time FROM silver_history WHERE execution_time IS NOT NULL)),
+     counts AS (SELECT batch_no, brewery_type, state_province, city, count(*) AS n
+                FROM silver_history JOIN batches USING (execution_time) GROUP BY ALL)
+SELECT b.execution_time, c.brewery_type, c.state_province, c.city,
+       coalesce(sum(c.n) FILTER (c.batch_no = b.batch_no), 0)::BIGINT AS aggregated_breweries,
+       least(b.batch_no, 7) AS window_batches, sum(c.n)::BIGINT AS window_total, sum(c.n) / least(b.batch_no, 7) AS window_mean
+FROM batches b JOIN counts c ON c.batch_no BETWEEN b.batch_no - 6 AND b.batch_no
+GROUP BY b.execution_time, b.batch_no, c.brewery_type, c.state_province, c.city
+"""
+
+HISTORY_GAP_REPAIR_SQL = """
+WITH versions AS (
+       SELECT execution_time, id, name, brewery_type, city, state_province, country, phone, website_url, address_1
+       FROM silver_history WHERE execution_time IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY execution_time, id
+                                  ORDER BY name NULLS FIRST, brewery_type NULLS FIRST, city NULLS FIRST, state_province NULLS FIRST,
+                                           country NULLS FIRST, phone NULLS FIRST, website_url NULLS FIRST, address_1 NULLS FIRST) = 1),
+     spans AS (SELECT id, min(execution_time) AS first_seen, max(execution_time) AS last_seen FROM versions GROUP BY id),
+     wanted AS (SELECT b.execution_time, s.id FROM (SELECT DISTINCT execution_time FROM versions) b
+                JOIN spans s ON b.execution_time BETWEEN s.first_seen AND s.last_seen)
+SELECT w.execution_time, w.id, v.name, v.brewery_type, v.city, v.state_province, v.country, v.phone, v.website_url, v.address_1,
+       v.execution_time <> w.execution_time AS filled
+FROM wanted w ASOF JOIN versions v ON w.id = v.id AND w.execution_time >= v.execution_time
+"""

@@ -20,6 +20,7 @@ from strata.operators import crawl, quality
 from strata.operators import snapshots as snap
 from strata.operators.aggregates import count_by, count_order
 from strata.operators.batches import batch_versions, latest_batch, stamped
+from strata.operators.changes import fill_gaps
 from strata.plans.current import export_current_json_rows
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, TRACKED_FIELDS
 from strata.session import read_table, run_dir
@@ -360,6 +361,13 @@ def history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_published(spark, out)
 
 
+def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history with its gaps filled beside the original, and return it."""
+    lake = new_lake(spark, "history_gap_repair")
+    store.publish_version(fill_gaps(read_table(spark, folder, "silver_history")), lake.table("repaired_history"))
+    return store.read_published(spark, lake.table("repaired_history"))
+
+
 # ------------------------------------------------------------------ directory merge
 
 DIRECTORY_FIELDS = [*TRACKED_FIELDS, "longitude", "latitude"]

@@ -97,7 +97,8 @@ def read_array_snapshots(spark: SparkSession, folder: str, prefix: str = "bronze
 
     ``snapshot`` is ``prefix`` and the file's name; ``pos`` ascends within a file and has gaps. Objects keep their text. What
     a file holds beside whole elements, such as the last record of one that was cut short, is an element too, which no
-    JSON parser accepts. A run of elements that aren't objects is read together with the object after it.
+    JSON parser accepts. A run of elements that aren't objects is read together with the object after it, and all of these
+    are written anew, so only their values are kept.
     """
     lines = spark.read.option("lineSep", "}").option("pathGlobFilter", pattern).text(folder).select(
         F.col("_metadata.file_name").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))

@@ -55,6 +55,9 @@ CASES = [
     ("stamp_formats", crawls.stamp_formats, crawls.STAMP_FORMATS_SQL, False),
     ("page_retry_audit", crawls.page_retry_audit, crawls.PAGE_RETRY_AUDIT_SQL, False),
     ("crew_fallback_rate_daily", roster.crew_fallback_rate_daily, roster.CREW_FALLBACK_RATE_DAILY_SQL, False),
+    ("gold_publish_counts_by_batch_window", history.gold_publish_counts_by_batch_window,
+     history.GOLD_PUBLISH_COUNTS_BY_BATCH_WINDOW_SQL, False),
+    ("history_gap_repair", jobs.history_gap_repair, history.HISTORY_GAP_REPAIR_SQL, False),
     ("latest_snapshot_key", bucket.latest_snapshot_key, bucket.LATEST_SNAPSHOT_KEY_SQL, False),
     ("lake_storage_by_layer", bucket.lake_storage_by_layer, bucket.LAKE_STORAGE_BY_LAYER_SQL, False),
     ("unpromoted_snapshots", bucket.unpromoted_snapshots, bucket.UNPROMOTED_SNAPSHOTS_SQL, False),
