@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ FREQUENT_LINKS = 250_000
 
 #: Longer texts are encoded in parts, which end before a space between two words.
 PART_LETTERS = 1 << 16
+_GROUP_LETTERS = 1 << 19  # parts encoded in one call
 _BORDER = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 
 _Window = tuple[str, int, tuple[int, ...]]  # groups as text, their number, links as packed pairs
@@ -43,6 +45,8 @@ def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: lis
 
     A group ends wherever a token of each ends; tokens are linked when they share a byte.
     """
+    if len(a) == 1 or len(b) == 1:  # one token covers the other ones
+        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), 1, tuple([i << 32 | j for i in a for j in b])
     groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
     end_a, end_b = size_a[a[0]], size_b[b[0]]
     while True:
@@ -66,7 +70,7 @@ def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: lis
 class _KnownWindows(dict):
     """Alignments of the windows met so far, by their token numbers; started anew when it is full."""
 
-    def __init__(self, size_a: list[int], size_b: list[int], most: int = 100_000):
+    def __init__(self, size_a: list[int], size_b: list[int], most: int = 300_000):
         super().__init__()
         self.size_a, self.size_b, self.most = size_a, size_b, most
 
@@ -87,8 +91,14 @@ class _Vocabulary:
         self.sizes = np.array([len(t) for t in tokens])
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return int(self.sizes[ids].sum()) == len(text) and b"".join(self.bytes.take(pa.array(ids)).to_pylist()) == text
+    def spell(self, encoded: list[list[int]], texts: list[bytes]) -> list[bool]:
+        """For each text whether its tokens give it back."""
+        ids = np.fromiter(chain.from_iterable(encoded), np.int64)
+        made = (self.bytes.take(pa.array(ids)).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        if made == b"".join(texts) and all(encoded):
+            ends = np.cumsum(self.sizes[ids])[np.cumsum([len(e) for e in encoded]) - 1]
+            return (ends == np.cumsum([len(t) for t in texts])).tolist()
+        return [b"".join(self.bytes.take(pa.array(e, pa.int64())).to_pylist()) == t for e, t in zip(encoded, texts)]
 
 
 class Aligner:
@@ -120,29 +130,61 @@ class Aligner:
             start = border.end()
         return [*out, text[start:]]
 
-    def align_text(self, text: str) -> tuple[int, int, list[_Window]] | None:
-        """Number of tokens of either kind, and the aligned windows; None if the tokens don't spell the text."""
-        n_a, n_b, windows = 0, 0, []
-        parts = self.parts(text)
-        for part, a, b in zip(parts, self.a.encode_batch([" " + p for p in parts], add_special_tokens=False),
-                              self.b.encode(parts, num_threads=1)):
-            found = self._windows((" " + part).encode(), a.ids, b)
-            if found is None:
-                return None
-            n_a, n_b = n_a + len(a.ids), n_b + len(b)
-            windows += found
-        return n_a, n_b, windows
-
-    def _windows(self, spelt: bytes, ids_a: list[int], ids_b: list[int]) -> list[_Window] | None:
-        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-        if not (self.vocabulary_a.spells(a, spelt) and self.vocabulary_b.spells(b, spelt)):
-            return None
+    def align_parts(self, parts: list[str]) -> list[tuple[int, int, list[_Window]] | None]:
+        """For each part the number of tokens of either kind and the aligned windows; None if the tokens don't spell it."""
+        texts = [f" {part}".encode() for part in parts]
+        of_a = [e.ids for e in self.a.encode_batch_fast([f" {part}" for part in parts], add_special_tokens=False)]
+        of_b = self.b.encode(parts, num_threads=1)
+        good = [x and y for x, y in zip(self.vocabulary_a.spell(of_a, texts), self.vocabulary_b.spell(of_b, texts))]
+        of_a, of_b = ([found for found, fine in zip(encoded, good) if fine] for encoded in (of_a, of_b))
+        windows, until = self._windows(tuple(chain.from_iterable(of_a)), tuple(chain.from_iterable(of_b)), list(map(len, of_a)))
+        aligned = zip(of_a, of_b, [0, *until], until)
+        return [(len(a), len(b), windows[p:q]) if fine else None for fine in good for a, b, p, q in (next(aligned) if fine else ([], [], 0, 0),)]
+
+    def _windows(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...], lengths: list[int]) -> tuple[list[_Window], list[int]]:
+        """Windows of parts that lie one after another, and where those of each part end.
+
+        Every part begins with a space, so no window reaches into the next one.
+        """
+        if not lengths:
+            return [], []
+        a, b = np.array(ids_a), np.array(ids_b)
         ends_a, ends_b = np.cumsum(self.vocabulary_a.sizes[a]), np.cumsum(self.vocabulary_b.sizes[b])
-        _, i, j = np.intersect1d(ends_a[:-1], ends_b[:-1], assume_unique=True, return_indices=True)
-        anchors = self.vocabulary_a.spaced[a[i + 1]] & self.vocabulary_b.spaced[b[j + 1]]
-        i, j = [0, *(i[anchors] + 1).tolist(), len(a)], [0, *(j[anchors] + 1).tolist(), len(b)]
-        a, b = tuple(ids_a), tuple(ids_b)
-        return [self.windows[a[p:q], b[r:s]] for p, q, r, s in zip(i, i[1:], j, j[1:])]
+        border = np.zeros((2, ends_a[-1] + 1), bool)
+        border[0, ends_a] = border[1, ends_b] = True
+        i, j = np.flatnonzero(border[1, ends_a])[:-1] + 1, np.flatnonzero(border[0, ends_b])[:-1] + 1
+        anchors = self.vocabulary_a.spaced[a[i]] & self.vocabulary_b.spaced[b[j]]
+        cut_a, cut_b = i[anchors], j[anchors]
+        until = np.searchsorted(cut_a, np.cumsum(lengths)) + 1
+        i, j = [0, *cut_a.tolist(), len(a)], [0, *cut_b.tolist(), len(b)]
+        return [self.windows[ids_a[p:q], ids_b[r:s]] for p, q, r, s in zip(i, i[1:], j, j[1:])], until.tolist()
+
+    def align_texts(self, texts: list[str | None]) -> list[tuple[int, int, list[_Window]]]:
+        """The same for whole texts; one without tokens, or with a part that isn't spelt, has none."""
+        total: list = [[0, 0, []] if text else None for text in texts]
+        rows, parts, letters = [], [], 0
+
+        def add() -> None:
+            if not parts:
+                return
+            for row, found in zip(rows, self.align_parts(parts)):
+                if found is None:
+                    total[row] = None
+                elif total[row] is not None:
+                    total[row][0] += found[0]
+                    total[row][1] += found[1]
+                    total[row][2] += found[2]
+
+        for row, text in enumerate(texts):
+            for part in self.parts(text) if text else ():
+                rows.append(row)
+                parts.append(part)
+                letters += len(part)
+                if letters > _GROUP_LETTERS:
+                    add()
+                    rows, parts, letters = [], [], 0
+        add()
+        return [tuple(found or (0, 0, [])) for found in total]
 
 
 @lru_cache(1)
@@ -175,10 +217,8 @@ def align_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         aligner = _load(*files.value)
         for batch in batches:
             counts, groups, links, times, ends = [], [], [], [], [0]
-            for text in batch.column(1):
-                text = text.as_py()
-                n_a, n_b, windows = (aligner.align_text(text) if text else None) or (0, 0, [])
-                pairs = np.fromiter((pair for window in windows for pair in window[2]), np.int64)
+            for n_a, n_b, windows in aligner.align_texts(batch.column(1).to_pylist()):
+                pairs = np.fromiter(chain.from_iterable([window[2] for window in windows]), np.int64)
                 counts.append((n_a, n_b, sum(window[1] for window in windows), len(pairs)))
                 groups.append(";".join([window[0] for window in windows]))
                 distinct, number = np.unique(pairs, return_counts=True)

@@ -77,12 +77,15 @@ def test_all_links_and_counts(spark, sf0001, make_docs, plain, frequent):
 def test_texts_cut_into_parts_give_the_same_tokens(make_docs, plain, monkeypatch):
     text = "Some words, it's 12 or 345  and more; Ünïcode 日本 語 x_y " * 30
     whole = alignment.Aligner(*(alignment._read(None, name) for name in (alignment.BYTE_BPE, alignment.PIECES)))
-    expect = whole.align_text(text)
+    others = ["one more", None, "a▁b", text]
+    expect = whole.align_texts([text, *others])
     monkeypatch.setattr(alignment, "PART_LETTERS", 50)
+    monkeypatch.setattr(alignment, "_GROUP_LETTERS", 300)
     assert len(whole.parts(text)) > 10
-    n_a, n_b, windows = whole.align_text(text)
-    assert (n_a, n_b) == expect[:2] == tuple(map(len, plain(text)))
-    assert ";".join(w[0] for w in windows) == ";".join(w[0] for w in expect[2])
+    found = whole.align_texts([text, *others])
+    assert found[0][:2] == tuple(map(len, plain(text))) and found[2] == found[3] == (0, 0, [])
+    assert [(a, b, ";".join(w[0] for w in windows)) for a, b, windows in found] == [
+        (a, b, ";".join(w[0] for w in windows)) for a, b, windows in expect]
 
 
 def test_odd_rows_and_none(odd_docs, make_docs):
