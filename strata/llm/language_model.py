@@ -103,26 +103,25 @@ def _answer(part: pa.Table) -> pa.Table:
     })
 
 
-def _attach(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    """Per text the corpus counts of its words and bigrams, token by token."""
+def _attach(kind: str, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """Per text the corpus counts of its words and bigrams, token by token, as integers of ``kind``."""
     tokens, lengths = _tokens(chunk["text"])
     ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
     answers = answers.sort_by("part")
     columns = [chunk["id"].combine_chunks(), chunk["learn"].combine_chunks()]
     for keys, name in ((tokens, "word_counts"), (_pairs(tokens), "pair_counts")):
         counts = np.concatenate([_unpack(c) for c in answers[name].to_pylist()])
-        columns.append(pa.ListArray.from_arrays(ends, pa.array(counts[np.unique(keys, return_inverse=True)[1]].astype(np.float32))))
+        columns.append(pa.ListArray.from_arrays(ends, pa.array(counts[np.unique(keys, return_inverse=True)[1]].astype(kind))))
     return pa.table(columns, names=["id", "learn", "words", "pairs"])
 
 
 def corpus_counts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, learn, words, pairs)``: for each token how often it, and it after its
-    predecessor, occur in the texts with ``learn``. The last token is the end of the text. Counts
-    are single-precision numbers: exact up to 16 million, then to seven digits.
+    predecessor, occur in the texts with ``learn``. The last token is the end of the text.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    size, rows = docs.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0)), F.count(F.lit(1))).first()
     chunk = F.pmod(F.xxhash64(id_column, text_column), F.lit(size // CHUNK_BYTES + 1)).cast("int")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                         F.col(text_column).alias("text"), chunk.alias("chunk"))
@@ -131,8 +130,12 @@ def corpus_counts(docs: DataFrame, learn: Column, id_column: str = "doc_id", tex
         .groupBy("part").applyInArrow(_answer, _ANSWER)
     )
     kind = texts.schema["id"].dataType.simpleString()
+    # No count exceeds the bytes and ends of all texts.
+    narrow = size + rows < 1 << 31
+    number = "int" if narrow else "bigint"
     found = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _attach, f"id {kind}, learn boolean, words array<float>, pairs array<float>")
+        lambda chunk, answers: _attach("int32" if narrow else "int64", chunk, answers),
+        f"id {kind}, learn boolean, words array<{number}>, pairs array<{number}>")
     path = run_dir(spark, "corpus-counts")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,16 +44,22 @@ def rebalance(slot_bytes: dict[int, int], shards: int, current: dict[int, int] |
 
 
 def save_map(spark: SparkSession, placed: dict[int, int], root: str, version: int) -> None:
-    """Store one version of the map; a version is written once and never changed."""
+    """Store one version of the map. Each try has a folder of its own, so one that was cut short is in nobody's way."""
     spark.createDataFrame(sorted(placed.items()), "slot int, shard int").coalesce(1).write.parquet(
-        f"{root}/version={version:06d}")
+        f"{root}/version={version:06d}/try={uuid.uuid4().hex}")
+
+
+def _stored(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every version that was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/try=*/_SUCCESS")
+    found = [str(f.getPath().getParent().toString()) for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+    return {int(folder.rpartition("/version=")[2].partition("/")[0]): folder for folder in sorted(found, reverse=True)}
 
 
 def load_map(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """``(slot, shard)`` of a stored version, the newest one by default."""
-    stored = spark.read.schema("slot int, shard int, version int").parquet(root)
-    wanted = F.lit(version) if version is not None else stored.select(F.max("version")).scalar()
-    return stored.where(F.col("version") == wanted).select("slot", "shard")
+    stored = _stored(spark, root)
+    return spark.read.schema("slot int, shard int").parquet(stored[max(stored) if version is None else version])
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, root: str | None = None, id_column: str = "doc_id",
@@ -88,8 +96,5 @@ def shard_documents(docs: DataFrame, shards: int = 16, root: str | None = None,
 
 
 def _newest(spark: SparkSession, root: str) -> tuple[int, dict[int, int] | None]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return 0, None
-    newest = spark.read.schema("slot int, shard int, version int").parquet(root).select(F.max("version")).first()[0]
-    return newest, {r["slot"]: r["shard"] for r in load_map(spark, root, newest).collect()}
+    newest = max(_stored(spark, root), default=0)
+    return newest, {r["slot"]: r["shard"] for r in load_map(spark, root, newest).collect()} if newest else None

@@ -38,3 +38,12 @@ def test_a_stored_map_is_edited_and_keeps_its_versions(spark, odd_docs, tmp_path
 
 def test_an_empty_table_gives_no_rows(make_docs):
     assert sharding.shard_documents(make_docs([])).collect() == []
+
+
+def test_a_map_whose_save_was_cut_short_is_passed_over(spark, make_docs, tmp_path):
+    root, docs = str(tmp_path / "map"), make_docs([(i, "text", "web") for i in range(50)])
+    (tmp_path / "map/version=000001/try=a").mkdir(parents=True)
+    first = sorted(sharding.shard_documents(docs, 4, root).collect())
+    (tmp_path / "map/version=000002/try=b").mkdir(parents=True)
+    (tmp_path / "map/version=000002/try=b/part-0.parquet").write_bytes(b"PAR1")
+    assert sorted(sharding.shard_documents(docs, 4, root).collect()) == first
