@@ -7,6 +7,7 @@ mostly one word, so a few windows make up most of a corpus, and each is aligned
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.bpe import PIECES as PATTERN
 from strata.session import run_dir, shared_dir
 
 #: The vocabularies used by default, in the folder that TOKENIZER_DIR names.
@@ -27,7 +29,8 @@ FREQUENT_LINKS = 250_000
 
 #: Longer texts are encoded in parts, which end before a space between two words.
 PART_LETTERS = 1 << 16
-_GROUP_LETTERS = 1 << 19  # parts encoded in one call
+_GROUP_LETTERS = 1 << 19  # of parts that are aligned in one go
+_ROWS = 512
 _BORDER = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 
 _Window = tuple[str, int, tuple[int, ...]]  # groups as text, their number, links as packed pairs
@@ -40,6 +43,21 @@ def byte_level_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_ranks(file: bytes) -> dict[bytes, int]:
+    """Bytes and number of every token in a byte-level BPE file, without special tokens.
+
+    Numbers must follow the order of the merges, as they do where a vocabulary was numbered while it was
+    learnt; only then do they say which merge comes first.
+    """
+    found, letters = json.loads(file), byte_level_letters()
+    vocabulary, merges = found["model"]["vocab"], found["model"]["merges"]
+    order = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if order != sorted(order):
+        raise ValueError("the numbers of the tokens don't follow the order of the merges")
+    special = {token["content"] for token in found["added_tokens"]}
+    return {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+
+
 def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> _Window:
     """Groups and links of two encodings of the same bytes.
 
@@ -70,7 +88,7 @@ def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: lis
 class _KnownWindows(dict):
     """Alignments of the windows met so far, by their token numbers; started anew when it is full."""
 
-    def __init__(self, size_a: list[int], size_b: list[int], most: int = 300_000):
+    def __init__(self, size_a: list[int], size_b: list[int], most: int = 200_000):
         super().__init__()
         self.size_a, self.size_b, self.most = size_a, size_b, most
 
@@ -105,16 +123,14 @@ class Aligner:
     """Aligns texts between a byte-level BPE and a piece model that writes spaces as U+2581."""
 
     def __init__(self, byte_bpe: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self.a = tokenizers.Tokenizer.from_buffer(byte_bpe)
-        self.a.encode_special_tokens = True
+        ranks = byte_level_ranks(byte_bpe)
+        self.a = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters, special = byte_level_letters(), self.a.get_added_tokens_decoder()
-        self.vocabulary_a = _Vocabulary([
-            b"" if i in special else bytes(map(letters.__getitem__, self.a.id_to_token(i) or "")) for i in range(self.a.get_vocab_size())])
+        tokens = {i: token for token, i in ranks.items()}
+        self.vocabulary_a = _Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)])
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.vocabulary_b = _Vocabulary([
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i)
@@ -133,7 +149,7 @@ class Aligner:
     def align_parts(self, parts: list[str]) -> list[tuple[int, int, list[_Window]] | None]:
         """For each part the number of tokens of either kind and the aligned windows; None if the tokens don't spell it."""
         texts = [f" {part}".encode() for part in parts]
-        of_a = [e.ids for e in self.a.encode_batch_fast([f" {part}" for part in parts], add_special_tokens=False)]
+        of_a = [self.a.encode_ordinary(f" {part}") for part in parts]
         of_b = self.b.encode(parts, num_threads=1)
         good = [x and y for x, y in zip(self.vocabulary_a.spell(of_a, texts), self.vocabulary_b.spell(of_b, texts))]
         of_a, of_b = ([found for found, fine in zip(encoded, good) if fine] for encoded in (of_a, of_b))
@@ -215,7 +231,7 @@ def align_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _load(*files.value)
-        for batch in batches:
+        for batch in (batch.slice(row, _ROWS) for batch in batches for row in range(0, len(batch), _ROWS)):
             counts, groups, links, times, ends = [], [], [], [], [0]
             for n_a, n_b, windows in aligner.align_texts(batch.column(1).to_pylist()):
                 pairs = np.fromiter(chain.from_iterable([window[2] for window in windows]), np.int64)
