@@ -8,6 +8,9 @@ cast, so a JSON number or a numeric string both become a double.
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,6 +82,22 @@ def record_columns(parsed: Column, valid: Column, trim: bool) -> list[Column]:
     return out
 
 
+def all_fields(text: Column | str) -> Column:
+    """Every top-level key of a JSON object with its value as text, read as the record fields are."""
+    return F.from_json(_c(text), "map<string,string>", {"allowSingleQuotes": "false"})
+
+
+def new_field_column(key: str, taken: list[str]) -> str:
+    """The column that holds the values of ``key``.
+
+    It is the key itself, unless that isn't a plain lower-case name or is a name in ``taken``. A checksum then tells it
+    apart, so that a key has the same column in every batch.
+    """
+    if re.fullmatch("[a-z_][a-z0-9_]*", key) and key not in taken:
+        return key
+    return f"{re.sub('[^a-z0-9_]', '_', key.lower())}_{zlib.crc32(key.encode()):08x}"
+
+
 def page_elements(body: Column | str) -> Column:
     """A page body as ``array<variant>`` when it is a JSON array, else null."""
     return F.try_variant_get(json_value(body), "$", "array<variant>")

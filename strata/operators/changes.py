@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import norm_key
-from strata.operators.batches import batch_sequence, batch_versions, stamped
+from strata.functions.text import norm_key, unicode_trim
+from strata.operators.batches import batch_sequence, batch_versions, latest_stamp, stamped
 from strata.schemas import BATCH_COLUMN as T
 from strata.schemas import TRACKED_FIELDS
 
@@ -157,3 +157,21 @@ def fill_gaps(df: DataFrame) -> DataFrame:
     rows = versions.withColumn("until", until).withColumn("at", F.explode(F.sequence("batch_no", "until")))
     return rows.join(batches.withColumnRenamed("batch_no", "at"), "at").select(
         T, "id", *TRACKED_FIELDS, (F.col("at") != F.col("batch_no")).alias("filled"))
+
+
+def last_known(history: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per id of the newest batch, each field with its last value that isn't blank.
+
+    Blank values are null, empty or only white space. Rows of one batch that disagree count with their smallest
+    value. ``restored_fields`` names the fields whose value is older than the newest batch, ``oldest_source``
+    the batch of the oldest value returned.
+    """
+    newest = latest_stamp(history)
+    known = [F.min(F.when(unicode_trim(f) != "", F.col(f))).alias(f) for f in fields]
+    per_batch = stamped(history).groupBy("id", T).agg(*known)
+    last = [F.max(F.when(F.col(f).isNotNull(), F.struct(T, f))).alias(f) for f in fields]
+    rows = per_batch.groupBy("id").agg(F.max(T).alias("seen"), *last).where(F.col("seen") == newest)
+    older = F.array(*[F.when(F.col(f"{f}.{T}") < F.col("seen"), F.lit(f)) for f in sorted(fields)])
+    return rows.select(
+        "id", *[F.col(f"{f}.{f}").alias(f) for f in fields], F.array_compact(older).alias("restored_fields"),
+        F.least(*[F.col(f"{f}.{T}") for f in fields]).alias("oldest_source"))

@@ -8,7 +8,7 @@ the JSON is read once, in the JVM, without a schema guess.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.records import json_value
@@ -61,6 +61,28 @@ def parse_envelope(responses: DataFrame, body: str = "body", status: str = "stat
     )
 
 
+def outages(parsed: DataFrame) -> DataFrame:
+    """One row per unbroken run of failed responses of a url, in order of ``requested_at``, then ``request_id``.
+
+    A run ends at the url's next successful response, so failures with the same next success belong together.
+    That success is sought within the hour first and then among the first successes of later hours, as
+    one url may have most of the responses.
+    """
+    at = F.struct("requested_at", "request_id")
+    rows = parsed.select(
+        "url", "reason", at.alias("at"), F.date_trunc("hour", "requested_at").alias("hour"), F.when(F.col("ok"), at).alias("ok_at"))
+    onward = Window.partitionBy("url", "hour").orderBy("at").rowsBetween(0, Window.unboundedFollowing)
+    later = Window.partitionBy("url").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = rows.groupBy("url", "hour").agg(F.min("ok_at").alias("first_ok")).select(
+        "url", "hour", F.min("first_ok").over(later).alias("later_ok"))
+    failed = rows.withColumn("next_ok", F.min("ok_at").over(onward)).where(F.col("ok_at").isNull())
+    runs = failed.join(hours, ["url", "hour"]).groupBy("url", F.coalesce("next_ok", "later_ok").alias("end")).agg(
+        F.min("at").alias("start"), F.count(F.lit(1)).alias("failures"), F.array_sort(F.collect_set("reason")).alias("reasons"))
+    return runs.select(
+        F.col("start.request_id").alias("first_request"), "url", F.col("start.requested_at").alias("started_at"),
+        F.col("end.requested_at").alias("ended_at"), "failures", "reasons")
+
+
 def fallback_people() -> Column:
     """The fallback roster as ``array<struct<craft, name>>``."""
     return F.array(*[F.struct(F.lit(c).alias("craft"), F.lit(n).alias("name")) for c, n in FALLBACK_PEOPLE])

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.records import invalid_reason, json_value, parse_record, record_columns, record_is_valid
+from strata.functions.records import (
+    all_fields, invalid_reason, json_value, new_field_column, parse_record, record_columns, record_is_valid,
+)
 from strata.functions.stamps import stamp_from_name
 from strata.functions.text import unicode_trim
 from strata.operators.quality import is_uuid
-from strata.schemas import RECORD_FIELDS
+from strata.schemas import ADDED_FIELDS, RECORD_FIELDS, SILVER_COLUMNS
 
 
 def parse_snapshot(raw: DataFrame, trim: bool = False) -> DataFrame:
@@ -52,6 +54,30 @@ def promote(raw: DataFrame) -> DataFrame:
     return parsed.select(*RECORD_FIELDS, stamp_from_name("snapshot").alias("execution_time"))
 
 
+def new_keys(raw: DataFrame) -> list[str]:
+    """Keys of valid elements that aren't record fields, ascending: names of fields, so few."""
+    valid = record_is_valid(parse_record("record"), "record")
+    keys = raw.where(valid).select(F.explode(F.map_keys(all_fields("record"))).alias("key")).distinct()
+    return sorted(r.key for r in keys.where(~F.col("key").isin(RECORD_FIELDS)).collect())
+
+
+def promote_all_fields(raw: DataFrame) -> DataFrame:
+    """Silver rows as :func:`promote` makes them, with a further column for every other key.
+
+    Lists of text keep their elements, and a value that is no list gives null. All other values are
+    text, trimmed like the record fields.
+    """
+    taken = [*SILVER_COLUMNS, "snapshot", "pos", "record", "valid", "batch", "run"]
+    fields = all_fields("record")
+    columns = {}
+    for key in sorted({*ADDED_FIELDS, *new_keys(raw)}):
+        kind = ADDED_FIELDS.get(key, "string")
+        value = F.trim(fields[key]) if kind == "string" else F.try_variant_get(json_value("record"), f"$.{key}", kind)
+        columns[new_field_column(key, taken)] = value
+    parsed = parse_snapshot(raw.select("snapshot", "pos", "record").withColumns(columns), trim=True).where("valid")
+    return parsed.select(*RECORD_FIELDS, stamp_from_name("snapshot").alias("execution_time"), *columns)
+
+
 def latest_per_id(parsed: DataFrame, keys: list[str] = ["snapshot", "id"]) -> DataFrame:
     """Per key, the valid element with the greatest position."""
     rest = [c for c in parsed.columns if c not in keys and c != "pos"]

@@ -11,8 +11,9 @@ from strata.operators.aggregates import (
     count_by, order_by_count, rank_within, rollup_counts, share_within, sql_aggregate,
 )
 from strata.operators.batches import latest_batch, newest_values
+from strata.operators.nearest import nearest_listings
 from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
-from strata.session import read_table
+from strata.session import read_table, shared_dir
 
 PLACE = ["country", "state_province", "city"]
 
@@ -155,6 +156,13 @@ def nearby_listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return geo.nearby_pairs(current_listings(spark, folder), 0.1)
 
 
+def nearest_competitors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest open listings of every open listing; one without a type counts as open."""
+    shared_dir(spark)
+    closed = F.coalesce(norm_key("brewery_type") == "closed", F.lit(False))
+    return nearest_listings(current_listings(spark, folder).where(~closed), k)
+
+
 def phone_normalization(spark: SparkSession, folder: str) -> DataFrame:
     rows = current_listings(spark, folder).where(F.col("phone").isNotNull())
     d = profile.phone_digits("phone")

@@ -20,9 +20,12 @@ from strata.operators import crawl, quality
 from strata.operators import snapshots as snap
 from strata.operators.aggregates import count_by, count_order
 from strata.operators.batches import batch_versions, latest_batch, stamped
-from strata.operators.changes import fill_gaps
+from strata.operators.changes import fill_gaps, last_known
+from strata.operators.spelling import respell, trim_columns
 from strata.plans.current import export_current_json_rows
-from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, TRACKED_FIELDS
+from strata.schemas import (
+    ADDED_FIELDS, BATCH_COLUMN, COORDINATES, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, TRACKED_FIELDS,
+)
 from strata.session import read_table, run_dir
 from strata.sources import lake as store
 
@@ -122,16 +125,17 @@ def add_quarantined(rows: DataFrame, path: str) -> None:
 
 
 def promote_snapshots(raw: DataFrame, lake: Lake, base: DataFrame | None = None,
-                      drop_country: str | None = None) -> dict:
+                      drop_country: str | None = None, all_fields: bool = False) -> dict:
     """Promote every snapshot present in ``raw`` as its own silver batch, in one write.
 
     Invalid elements go to the quarantine table with snapshot, position and text. Each
     batch is stamped from its snapshot's name; promoting a stamp again replaces that
     batch. Raises ``ValueError`` before writing anything if no element is valid.
+    With ``all_fields``, keys beyond the record fields become further columns of the history.
     Returns ``{stamp: folder}`` of the committed batches.
     """
     spark = raw.sparkSession
-    rows = snap.promote(raw)
+    rows = snap.promote_all_fields(raw) if all_fields else snap.promote(raw)
     if drop_country is not None:
         rows = rows.where(~F.col("country").eqNullSafe(F.lit(drop_country)))
     # The parsed rows feed three actions; keep them for the duration (recomputed if lost).
@@ -141,7 +145,7 @@ def promote_snapshots(raw: DataFrame, lake: Lake, base: DataFrame | None = None,
         if not stamps:
             raise ValueError("no valid element to promote")
         add_quarantined(snap.quarantine(raw), lake.quarantine)
-        history = store.SilverHistory(spark, lake.silver, base)
+        history = store.SilverHistory(spark, lake.silver, base, all_columns=all_fields)
         return history.append_batches(rows, stamps)
     finally:
         rows.unpersist()
@@ -173,6 +177,19 @@ def silver_promote_latest(spark: SparkSession, folder: str) -> DataFrame:
     return batch.select(*PROMOTED_COLUMNS)
 
 
+def silver_keep_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote all stored snapshots with every field they have; returns the whole history."""
+    lake = new_lake(spark, "silver_keep_new_fields")
+    base = read_table(spark, folder, "silver_history")
+    try:
+        promote_snapshots(read_table(spark, folder, "bronze_records"), lake, base, all_fields=True)
+    except ValueError:
+        pass  # no snapshot has a valid element
+    history = store.SilverHistory(spark, lake.silver, base, all_columns=True).read()
+    added = [F.col(c) if c in history.columns else F.lit(None).cast(kind).alias(c) for c, kind in ADDED_FIELDS.items()]
+    return history.select(*SILVER_COLUMNS, *added)
+
+
 # ------------------------------------------------------------------ gold
 
 
@@ -368,8 +385,36 @@ def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_published(spark, lake.table("repaired_history"))
 
 
+RESPELLED = ["brewery_type", "city", "state_province", "state", "country"]
+
+
+def history_clean_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history with one spelling per type and place beside the original, and return it."""
+    lake = new_lake(spark, "history_clean_rebuild")
+    texts = [c for c in SILVER_COLUMNS if c not in ("id", BATCH_COLUMN, *COORDINATES)]
+    rows = trim_columns(read_table(spark, folder, "silver_history").select(*SILVER_COLUMNS), texts)
+    root = lake.table("clean_history")
+    store.publish_partitioned(respell(rows, RESPELLED).hint("rebalance", "country"), root, ["country"])
+    return spark.read.schema(SILVER_SCHEMA).parquet(store.current_version(spark, root)).select(*SILVER_COLUMNS)
+
+
 # ------------------------------------------------------------------ directory merge
 
+KNOWN_FIELDS = ["name", "brewery_type", "address_1", "city", "state_province", "postal_code", "country", "phone", "website_url"]
+
+
+def directory_last_known_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote all stored snapshots, then publish the newest batch with its blank fields restored from older ones."""
+    lake = new_lake(spark, "directory_last_known_values")
+    base = read_table(spark, folder, "silver_history")
+    try:
+        promote_snapshots(read_table(spark, folder, "bronze_records"), lake, base)
+    except ValueError:
+        pass  # no snapshot has a valid element
+    directory = last_known(silver_history(spark, lake, base), KNOWN_FIELDS)
+    return store.replace_table(directory, "listing_directory", lake.table("listing_directory"))
+
+
 DIRECTORY_FIELDS = [*TRACKED_FIELDS, "longitude", "latitude"]
 
 

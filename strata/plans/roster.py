@@ -97,6 +97,11 @@ def crew_roster_messages(spark: SparkSession, folder: str) -> DataFrame:
     return roster_messages(parsed_responses(spark, folder))
 
 
+def roster_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages of each roster endpoint, with start, end and causes."""
+    return env.outages(parsed_responses(spark, folder))
+
+
 CREW_FALLBACK_RATE_DAILY_SQL = """
 WITH j AS (
   SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses
@@ -133,6 +138,18 @@ SELECT request_id, status, reason IS NULL AS ok, reason,
 FROM r
 """
 
+ROSTER_OUTAGES_SQL = "WITH parsed AS (" + CREW_ENVELOPE_PARSE_SQL + """), marked AS (
+  SELECT request_id, url, requested_at, reason,
+         count(*) FILTER (WHERE ok) OVER (PARTITION BY url ORDER BY requested_at, request_id) AS run,
+         min(CASE WHEN ok THEN requested_at END) OVER (
+           PARTITION BY url ORDER BY requested_at, request_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ended_at
+  FROM parsed JOIN crew_responses USING (request_id)
+)
+SELECT arg_min(request_id, (requested_at, request_id)) AS first_request, url, min(requested_at) AS started_at,
+       min(ended_at) AS ended_at, count(*) AS failures, list_sort(list_distinct(list(reason))) AS reasons
+FROM marked WHERE reason IS NOT NULL GROUP BY url, run
+"""
+
 CREW_COUNT_MISMATCH_SQL = """
 WITH j AS (
   SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM crew_responses

@@ -8,6 +8,8 @@ RECORD_FIELDS = [
     "state_province", "postal_code", "country", "longitude", "latitude", "phone",
     "website_url", "state", "street",
 ]
+# Fields that the directory added to its records later, with their types. Others are text.
+ADDED_FIELDS = {"updated_at": "string", "tags": "array<string>"}
 COORDINATES = ["longitude", "latitude"]
 RECORD_STRING_FIELDS = [f for f in RECORD_FIELDS if f not in COORDINATES]
 

@@ -17,6 +17,7 @@ Old folders stay until the lake's retention job removes them.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -147,11 +148,15 @@ class SilverHistory:
 
     ``base`` is the history written before this store existed (any DataFrame with the
     silver columns). Batches committed here replace base rows with the same stamp.
+
+    With ``all_columns``, batches keep columns beyond those of silver. The commit of a batch names them, so
+    reading needs no look into the files; batches without such a column give null.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None,
-                 partition_by: tuple[str, ...] = ("country",)):
+                 partition_by: tuple[str, ...] = ("country",), all_columns: bool = False):
         self.spark, self.root, self.base, self.partition_by = spark, root.rstrip("/"), base, partition_by
+        self.all_columns = all_columns
 
     @property
     def log_dir(self) -> str:
@@ -185,26 +190,31 @@ class SilverHistory:
             stamps = [r[0] for r in rows.select(BATCH_COLUMN).distinct().collect()]
         run = f"{self.root}/run={_version()}"
         folder = F.coalesce(F.translate(F.regexp_replace(F.col(BATCH_COLUMN), " ", "_"), "-:", ""), F.lit("__null__"))
-        out = rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns]).withColumn("batch", folder)
+        more = [f for f in rows.schema.fields if f.name not in SILVER_COLUMNS] if self.all_columns else []
+        out = rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns], *[f.name for f in more]).withColumn("batch", folder)
         keys = ["batch", *self.partition_by]
         out.hint("rebalance", *keys).write.partitionBy(*keys).parquet(run)
         paths = {s: f"{run}/batch={compact_text(s) if s is not None else '__null__'}" for s in stamps}
-        entries = [(s, p, time.time_ns(), _now(), None, None) for s, p in paths.items()]
+        added = T.StructType(more).json() if more else None
+        entries = [(s, p, time.time_ns(), _now(), None, added) for s, p in paths.items()]
         self.spark.createDataFrame(entries, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
         return paths
 
     def read(self) -> DataFrame:
         commits = self.committed()
+        added = {f.name: f for c in commits if self.all_columns and c["source"]
+                 for f in T.StructType.fromJson(json.loads(c["source"])).fields}
+        more = [added[name] for name in sorted(added)]
         frames = []
         if commits:
             paths = [c["path"] for c in commits]
-            data_cols = [f for f in SILVER_SCHEMA.fields if f.name not in self.partition_by]
+            data_cols = [f for f in SILVER_SCHEMA.fields if f.name not in self.partition_by] + more
             part_cols = [T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())] + [
                 f for f in SILVER_SCHEMA.fields if f.name in self.partition_by
             ]
             schema = T.StructType(data_cols + part_cols)
             lake = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-            frames.append(lake.select(*SILVER_COLUMNS))
+            frames.append(lake.select(*SILVER_COLUMNS, *added))
         if self.base is not None:
             stamps = [c["name"] for c in commits]
             base = self.base.select(*SILVER_COLUMNS)
@@ -216,7 +226,7 @@ class SilverHistory:
             return self.spark.createDataFrame([], SILVER_SCHEMA)
         out = frames[0]
         for f in frames[1:]:
-            out = out.unionByName(f)
+            out = out.unionByName(f, allowMissingColumns=self.all_columns)
         return out
 
 

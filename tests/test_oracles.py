@@ -29,6 +29,7 @@ CASES = [
     ("gold_as_of", current.gold_as_of, current.GOLD_AS_OF_SQL, True),
     ("crew_envelope_parse", roster.crew_envelope_parse, roster.CREW_ENVELOPE_PARSE_SQL, False),
     ("crew_count_mismatch", roster.crew_count_mismatch, roster.CREW_COUNT_MISMATCH_SQL, False),
+    ("roster_outages", roster.roster_outages, roster.ROSTER_OUTAGES_SQL, False),
     ("crew_by_craft_daily", roster.crew_by_craft_daily, roster.CREW_BY_CRAFT_DAILY_SQL, False),
     ("crew_membership_intervals", roster.crew_membership_intervals, roster.CREW_MEMBERSHIP_INTERVALS_SQL, False),
     ("crew_people_latest", roster.crew_people_latest, roster.CREW_PEOPLE_LATEST_SQL, False),
