@@ -11,8 +11,12 @@ from strata.session import shared_dir
 
 #: No source, and so no document, is used more often than this.
 MAX_EPOCHS = 3
-#: Key ranges of each source whose sizes are added up before ordering single documents.
-KEY_RANGES = 4096
+#: Ranges for each factor e between sampling keys. None holds more than about 0.4 / KEY_RANGES of a source,
+#: whatever the weights are, because the logarithm of an exponential key is spread that widely.
+KEY_RANGES = 256
+#: How often smaller documents go on filling what a large one left of a budget.
+ROUNDS = 4
+_CUTS = "array<struct<most: double, last: struct<range: bigint, key: double>>>"
 
 
 def word_count(text: Column) -> Column:
@@ -35,11 +39,11 @@ def _measured(docs: DataFrame, id_column: str, text_column: str, source_column:
     """
     text = F.col(text_column)
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), text), 11)  # 53 bits
-    key = -F.log((drawn + 0.5) / float(1 << 53)) / quality_weight(text)
+    key = F.greatest(-F.log((drawn + 0.5) / float(1 << 53)), F.lit(1e-17)) / quality_weight(text)
     return docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(id_column).alias("id"),
         F.col(source_column).alias("source"), word_count(text).alias("size"), key.alias("key"),
-    )
+    ).withColumn("range", F.floor(F.log("key") * KEY_RANGES))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -67,46 +71,71 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -
     )
 
 
-def _plan(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
-    """Per source: size, target, complete epochs, and the last key of the fractional one.
+def _place() -> Column:
+    """Where a document comes in its source. The first part alone orders coarsely."""
+    return F.struct("range", "key")
+
+
+def _drawn(cuts: str) -> Column:
+    """Whether a document is among those that the cuts of its source let in."""
+    return F.exists(cuts, lambda cut: (F.col("size") <= cut["most"]) & (_place() <= cut["last"]))
+
+
+def _fill(docs: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``(s, cuts, single)`` per source: which documents of ``(source, size, key, range)`` fill its budget.
 
-    Keys are first added up by range, so only the range in which the budget runs out is
-    ordered document by document.
+    Documents are drawn in order until one doesn't fit. Later ones that are small enough for the rest go on
+    filling it, for ``ROUNDS`` rounds. At last ``single`` is the one that comes closest to what is left, if that is closer
+    than leaving it out. Sizes are first added up by range, so only the range in which a budget runs
+    out is ordered document by document.
     """
+    same = F.col("source").eqNullSafe(F.col("s"))
+    state = budgets.select(F.col("source").alias("s"), "budget", F.array().cast(_CUTS).alias("cuts")).checkpoint()
+    before = Window.partitionBy("s").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("s").orderBy("key")
+    for _ in range(ROUNDS):
+        left = docs.join(broadcast_if_small(state), same).where((F.col("size") <= F.col("budget")) & ~_drawn("cuts"))
+        ranges = left.groupBy("s", "budget", "range").agg(F.sum("size").alias("size"))
+        last = (
+            ranges.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).where("before <= budget")
+            .groupBy("s").agg(F.max(F.struct("range", "before")).alias("l")).select(F.col("s").alias("of"), "l.before", F.col("l.range").alias("r"))
+        ).checkpoint()
+        until = F.col("before") + F.sum("size").over(inside)
+        ends = (
+            left.join(broadcast_if_small(last), F.col("s").eqNullSafe(F.col("of")) & (F.col("range") == F.col("r")))
+            .withColumn("until", until).groupBy("of", "r", "before")
+            .agg(F.max(F.when(F.col("until") <= F.col("budget"), F.struct("key", "until"))).alias("end"))
+        )
+        # Without an end in its last range, a source takes all that comes before the range: a null key is the least.
+        cut = F.struct(F.col("budget").alias("most"), F.struct(F.col("r").alias("range"), F.col("end.key").alias("key")).alias("last"))
+        state = state.join(ends, F.col("s").eqNullSafe(F.col("of")), "left").select(
+            "s", (F.col("budget") - F.coalesce("end.until", "before", F.lit(0))).alias("budget"),
+            F.when(F.col("r").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(cut))).cast(_CUTS).alias("cuts"),
+        ).checkpoint()
+    miss = F.abs(F.col("size") - F.col("budget"))
+    single = (
+        docs.join(broadcast_if_small(state), same).where((miss < F.col("budget")) & ~_drawn("cuts"))
+        .groupBy(F.col("s").alias("of")).agg(F.min(F.struct(miss.alias("miss"), "key")).alias("best"))
+    )
+    return state.join(single, F.col("s").eqNullSafe(F.col("of")), "left").select("s", "cuts", F.col("best.key").alias("single"))
+
+
+def _plan(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """Per source: size, target, complete epochs, and which documents are drawn for the fractional one."""
     shared_dir(rows.sparkSession)
-    ranged = rows.select("source", "size", "key", F.floor(F.exp(-F.col("key")) * -KEY_RANGES).alias("range"))
-    ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("size")).checkpoint()
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint(), weights)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = targets.withColumn("epochs", epochs).withColumn(
         "budget", F.col("target") - F.col("epochs") * F.col("source_size")).checkpoint()
-    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
-        ranges.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-        .join(broadcast_if_small(sources.select(F.col("source").alias("s"), "budget")), F.col("source").eqNullSafe(F.col("s")))
-        .where("before <= budget").groupBy("s")
-        .agg(F.max_by(F.struct("range", "before", "budget"), "range").alias("last")).select("s", "last.*")
-    ).checkpoint()
-    # A document is taken when at least half of it fits, which keeps the sum within half a document of the budget.
-    inside = Window.partitionBy("source").orderBy("key")
-    cut = (
-        ranged.withColumnRenamed("range", "r")
-        .join(broadcast_if_small(last), F.col("source").eqNullSafe(F.col("s")) & (F.col("r") == F.col("range")))
-        .withColumn("until", F.col("before") + F.sum("size").over(inside))
-        .where(F.col("until") - F.col("size") / 2 <= F.col("budget")).groupBy("source").agg(F.max("key").alias("last_key"))
-    )
-    ends = last.select("s", "range").join(cut, F.col("s").eqNullSafe(F.col("source")), "left").select("s", "range", "last_key")
-    return sources.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        F.col("source").alias("from_source"), "source_size", "target", "epochs",
-        # No document of that range fits: everything before the range does.
-        F.coalesce("last_key", -F.log(-F.col("range") / F.lit(float(KEY_RANGES)))).alias("last_key"),
-    ).checkpoint()
+    drawn = _fill(rows.select("source", "size", "key", "range"), sources)
+    return sources.join(drawn, F.col("source").eqNullSafe(F.col("s"))).select(
+        F.col("source").alias("from_source"), "source_size", "target", "epochs", "cuts", "single").checkpoint()
 
 
 def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("from_source")))
-    extra = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)) & (F.col("epochs") < MAX_EPOCHS)
-    return joined.withColumn("copies", F.col("epochs") + extra.cast("int"))
+    drawn = _drawn("cuts") | F.coalesce(F.col("key") == F.col("single"), F.lit(False))
+    return joined.withColumn("copies", F.col("epochs") + (drawn & (F.col("epochs") < MAX_EPOCHS)).cast("int"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), id_column: str = "doc_id",
@@ -114,8 +143,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), id_colu
     """``(id, size, source_size, target, copies, taken)`` for every row of ``docs``.
 
     Size is the number of words, none for a null text. A source first takes complete epochs,
-    then documents in the order of their sampling keys until its target is met to within half a
-    document. ``copies`` counts how often the mix holds the row, ``taken`` the words of all
+    then documents in the order of their sampling keys. One that is too large for the rest of the target is passed over
+    for later ones that fit, so the target is met as nearly as small documents allow. ``copies`` counts how often the mix holds the row, ``taken`` the words of all
     copies. A null source is a source of its own.
     """
     shared_dir(docs.sparkSession)

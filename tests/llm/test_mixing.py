@@ -33,6 +33,20 @@ def test_each_source_meets_its_target(make_docs):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix_sources(make_docs(rows[::-1])).collect()))
 
 
+def test_a_large_document_leaves_no_gap(make_docs):
+    draw = random.Random(2)
+    sizes = [(s, n) for s in "abc" for n in [4000, 3000, 2500] + [draw.randint(5, 40) for _ in range(400)]]
+    found = mixing.mix_sources(make_docs([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)])).collect()
+    for source in "abc":
+        own = [r for r in found if sizes[r.id][0] == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 20
+
+
+def test_ranges_stay_small_whatever_the_texts_weigh(make_docs):
+    rows = mixing._measured(make_docs([(i, f"{i} 12345 67890" if i % 9 else "plain words", "a") for i in range(20_000)]), "doc_id", "text", "source", 7)
+    assert rows.groupBy("range").count().agg({"count": "max"}).first()[0] <= 60
+
+
 def test_odd_rows(odd_docs, make_docs):
     found = mixing.mix_sources(odd_docs).collect()
     assert len(found) == odd_docs.count()
