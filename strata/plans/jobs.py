@@ -21,6 +21,7 @@ from strata.operators import snapshots as snap
 from strata.operators.aggregates import count_by, count_order
 from strata.operators.batches import batch_versions, latest_batch, stamped
 from strata.operators.changes import fill_gaps, last_known
+from strata.operators.changes import history_scd2 as scd2
 from strata.operators.spelling import respell, trim_columns
 from strata.plans.current import export_current_json_rows
 from strata.schemas import (
@@ -28,6 +29,7 @@ from strata.schemas import (
 )
 from strata.session import read_table, run_dir
 from strata.sources import lake as store
+from strata.sources.dimension import Dimension
 
 GOLD_TABLE = "aggregated_breweries"
 log = logging.getLogger(__name__)
@@ -369,13 +371,16 @@ def dq_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the listing dimension and write it as a table later runs merge into."""
-    from strata.operators.changes import history_scd2 as scd2
-
+    """Build the listing dimension from all batches but the newest, merge that one in as a later run does, and return it."""
     lake = new_lake(spark, "history_scd2")
-    out = lake.table("listing_dimension")
-    store.publish_version(scd2(read_table(spark, folder, "silver_history")), out)
-    return store.read_published(spark, out)
+    history = read_table(spark, folder, "silver_history")
+    dimension = Dimension(spark, lake.table("listing_dimension"))
+    stamps = [r[0] for r in stamped(history).select(BATCH_COLUMN).distinct().orderBy(F.desc(BATCH_COLUMN)).limit(2).collect()]
+    newest, before = [*stamps, None, None][:2]
+    dimension.create(scd2(history.where(F.col(BATCH_COLUMN) <= F.lit(before))), before)
+    if newest is not None:
+        dimension.merge(history.where(F.col(BATCH_COLUMN) == newest), newest)
+    return dimension.read()
 
 
 def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:

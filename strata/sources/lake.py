@@ -59,6 +59,22 @@ def _read_commits(spark: SparkSession, log_dir: str) -> list:
     return _newest_commits(spark, log_dir).collect()
 
 
+def new_run() -> str:
+    """Name of a new folder for the files of one run."""
+    return f"run={_version()}"
+
+
+def commit_all(spark: SparkSession, log_dir: str, entries: list[tuple[str, str | None, str | None]]) -> None:
+    """Commit several ``(name, path, source)`` at once, in one file."""
+    rows = [(name, path, time.time_ns(), _now(), None, source) for name, path, source in entries]
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(log_dir)
+
+
+def newest_by_name(spark: SparkSession, log_dir: str) -> dict:
+    """The newest commit of each name."""
+    return {c["name"]: c for c in _read_commits(spark, log_dir)}
+
+
 # ---------------------------------------------------------------- bronze
 
 _SNAPSHOT_LINE = "pos bigint, record string"
