@@ -12,9 +12,11 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,20 @@ _GROUP_LETTERS = 1 << 19  # of parts that are aligned in one go
 _ROWS = 512
 _BORDER = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 
-_Window = tuple[str, int, tuple[int, ...]]  # groups as text, their number, links as packed pairs
+
+class Alignment(NamedTuple):
+    """Of one text: how many tokens of either kind, groups and links; the groups as text; distinct links and how often each occurs."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    n_links: int
+    groups: str
+    links: np.ndarray
+    times: np.ndarray
+
+
+NOTHING = Alignment(0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -58,47 +73,24 @@ def byte_level_ranks(file: bytes) -> dict[bytes, int]:
     return {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> _Window:
-    """Groups and links of two encodings of the same bytes.
+def _joined(parts: list[Alignment]) -> Alignment:
+    """The alignment of a text from those of its parts, one after another."""
+    if len(parts) == 1:
+        return parts[0]
+    links, at = np.unique(np.concatenate([p.links for p in parts]), return_inverse=True)
+    times = np.zeros(len(links), np.int64)
+    np.add.at(times, at, np.concatenate([p.times for p in parts]))
+    return Alignment(*(sum(p[i] for p in parts) for i in range(4)), ";".join([p.groups for p in parts]), links, times)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[0], starts[0] + 1, ...`` up to its size, then the same for the next start."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-    A group ends wherever a token of each ends; tokens are linked when they share a byte.
-    """
-    if len(a) == 1 or len(b) == 1:  # one token covers the other ones
-        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), 1, tuple([i << 32 | j for i in a for j in b])
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        ahead = end_a - end_b
-        if ahead <= 0:
-            i += 1
-        if ahead >= 0:
-            j += 1
-        if ahead == 0:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
-            if i == len(a):
-                return ";".join(groups), len(groups), tuple(links)
-        if ahead <= 0:
-            end_a += size_a[a[i]]
-        if ahead >= 0:
-            end_b += size_b[b[j]]
-
-
-class _KnownWindows(dict):
-    """Alignments of the windows met so far, by their token numbers; started anew when it is full."""
-
-    def __init__(self, size_a: list[int], size_b: list[int], most: int = 200_000):
-        super().__init__()
-        self.size_a, self.size_b, self.most = size_a, size_b, most
-
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> _Window:
-        if len(self) >= self.most:
-            self.clear()
-        found = align(*window, self.size_a, self.size_b)
-        if len(window[0]) + len(window[1]) < 64:
-            self[window] = found
-        return found
+
+def _join(ends: np.ndarray, texts: pa.Array, between: str) -> pa.Array:
+    """Runs of ``texts`` up to each end, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), texts), between)
 
 
 class _Vocabulary:
@@ -106,6 +98,7 @@ class _Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.bytes = pa.array(tokens, pa.large_binary())
+        self.numbers = pa.array(map(str, range(len(tokens))), pa.string())
         self.sizes = np.array([len(t) for t in tokens])
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
@@ -136,7 +129,6 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i)
             else name.replace("▁", " ").encode() for i, name in enumerate(names)])
         self.cuts = not any("▁" in name.lstrip("▁") for name in names)  # no piece reaches from one word into the next
-        self.windows = _KnownWindows(self.vocabulary_a.sizes.tolist(), self.vocabulary_b.sizes.tolist())
 
     def parts(self, text: str) -> list[str]:
         """The text without the spaces at which it is cut; either tokenizer puts one before each part."""
@@ -146,50 +138,83 @@ class Aligner:
             start = border.end()
         return [*out, text[start:]]
 
-    def align_parts(self, parts: list[str]) -> list[tuple[int, int, list[_Window]] | None]:
-        """For each part the number of tokens of either kind and the aligned windows; None if the tokens don't spell it."""
+    def align_parts(self, parts: list[str]) -> list[Alignment | None]:
+        """The alignment of each part; None if the tokens don't spell it."""
         texts = [f" {part}".encode() for part in parts]
         of_a = [self.a.encode_ordinary(f" {part}") for part in parts]
         of_b = self.b.encode(parts, num_threads=1)
         good = [x and y for x, y in zip(self.vocabulary_a.spell(of_a, texts), self.vocabulary_b.spell(of_b, texts))]
         of_a, of_b = ([found for found, fine in zip(encoded, good) if fine] for encoded in (of_a, of_b))
-        windows, until = self._windows(tuple(chain.from_iterable(of_a)), tuple(chain.from_iterable(of_b)), list(map(len, of_a)))
-        aligned = zip(of_a, of_b, [0, *until], until)
-        return [(len(a), len(b), windows[p:q]) if fine else None for fine in good for a, b, p, q in (next(aligned) if fine else ([], [], 0, 0),)]
+        aligned = iter(self._align(of_a, of_b) if of_a else ())
+        return [next(aligned) if fine else None for fine in good]
 
-    def _windows(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...], lengths: list[int]) -> tuple[list[_Window], list[int]]:
-        """Windows of parts that lie one after another, and where those of each part end.
+    def _align(self, of_a: list[list[int]], of_b: list[list[int]]) -> list[Alignment]:
+        """Cut encodings of the same texts into windows and align each distinct window once.
 
-        Every part begins with a space, so no window reaches into the next one.
+        Every text begins with a space, so no window reaches from one into the next.
         """
-        if not lengths:
-            return [], []
-        a, b = np.array(ids_a), np.array(ids_b)
+        a, b = (np.fromiter(chain.from_iterable(encoded), np.int64) for encoded in (of_a, of_b))
+        lengths_a, lengths_b = np.array(list(map(len, of_a))), np.array(list(map(len, of_b)))
         ends_a, ends_b = np.cumsum(self.vocabulary_a.sizes[a]), np.cumsum(self.vocabulary_b.sizes[b])
         border = np.zeros((2, ends_a[-1] + 1), bool)
         border[0, ends_a] = border[1, ends_b] = True
         i, j = np.flatnonzero(border[1, ends_a])[:-1] + 1, np.flatnonzero(border[0, ends_b])[:-1] + 1
         anchors = self.vocabulary_a.spaced[a[i]] & self.vocabulary_b.spaced[b[j]]
-        cut_a, cut_b = i[anchors], j[anchors]
-        until = np.searchsorted(cut_a, np.cumsum(lengths)) + 1
-        i, j = [0, *cut_a.tolist(), len(a)], [0, *cut_b.tolist(), len(b)]
-        return [self.windows[ids_a[p:q], ids_b[r:s]] for p, q, r, s in zip(i, i[1:], j, j[1:])], until.tolist()
-
-    def align_texts(self, texts: list[str | None]) -> list[tuple[int, int, list[_Window]]]:
+        starts_a, starts_b = np.append(0, i[anchors]), np.append(0, j[anchors])
+        sizes_a, sizes_b = np.diff(starts_a, append=len(a)), np.diff(starts_b, append=len(b))
+
+        # A window is known by its token numbers, with the number of its A tokens ahead of them.
+        ends = np.cumsum(1 + sizes_a + sizes_b)
+        begins = ends - 1 - sizes_a - sizes_b
+        keys = np.empty(ends[-1], np.int32)
+        keys[begins] = sizes_a
+        keys[_ranges(begins + 1, sizes_a)] = a
+        keys[_ranges(begins + 1 + sizes_a, sizes_b)] = b
+        known = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+            None, pa.py_buffer(np.append(0, ends) * 4), pa.py_buffer(keys)]).dictionary_encode()
+        window = known.indices.to_numpy()
+        first = np.empty(len(known.dictionary), np.int64)
+        first[window[::-1]] = np.arange(len(window))[::-1]
+        groups, n_groups, links, n_links = self._align_windows(
+            a[_ranges(starts_a[first], sizes_a[first])], b[_ranges(starts_b[first], sizes_b[first])], np.cumsum(sizes_a[first]))
+
+        until = np.searchsorted(starts_a, np.cumsum(lengths_a))  # windows up to the end of each text
+        texts = _join(until, groups.take(pa.array(window)), ";").to_pylist()
+        groups_until = np.cumsum(n_groups[window])[until - 1]
+        links_until = np.cumsum(n_links[window])[until - 1]
+        found = links[_ranges((np.cumsum(n_links) - n_links)[window], n_links[window])]
+        counts = zip(lengths_a.tolist(), lengths_b.tolist(), np.diff(groups_until, prepend=0).tolist(),
+                     np.diff(links_until, prepend=0).tolist(), texts, np.split(found, links_until[:-1]))
+        return [Alignment(*count, *np.unique(pairs, return_counts=True)) for *count, pairs in counts]
+
+    def _align_windows(self, a: np.ndarray, b: np.ndarray, until: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """Groups as text and their number, links and their number, for windows that lie one after another.
+
+        ``until`` says where the A tokens of each window end. A group ends wherever a token of each ends.
+        Between any two neighbouring ends lies one link, as just one token of each covers these bytes.
+        """
+        ends_a, ends_b = np.cumsum(self.vocabulary_a.sizes[a]), np.cumsum(self.vocabulary_b.sizes[b])
+        border = np.zeros((2, ends_a[-1] + 1), bool)
+        border[0, ends_a] = border[1, ends_b] = True
+        ends = np.flatnonzero(border[0] | border[1])
+        in_a, in_b = border[0, ends], border[1, ends]
+        past_a, past_b, both = np.cumsum(in_a), np.cumsum(in_b), in_a & in_b
+        links = a[past_a - in_a] << 32 | b[past_b - in_b]
+        links_until = np.searchsorted(ends, ends_a[until - 1]) + 1
+        groups_until = np.cumsum(both)[links_until - 1]
+        sides = (_join(past[both], numbers.take(pa.array(ids)), ",") for past, numbers, ids in (
+            (past_a, self.vocabulary_a.numbers, a), (past_b, self.vocabulary_b.numbers, b)))
+        groups = _join(groups_until, pc.binary_join_element_wise(*sides, "|"), ";")
+        return groups, np.diff(groups_until, prepend=0), links, np.diff(links_until, prepend=0)
+
+    def align_texts(self, texts: list[str | None]) -> list[Alignment]:
         """The same for whole texts; one without tokens, or with a part that isn't spelt, has none."""
-        total: list = [[0, 0, []] if text else None for text in texts]
+        found: list[list[Alignment | None]] = [[] for _ in texts]
         rows, parts, letters = [], [], 0
 
         def add() -> None:
-            if not parts:
-                return
-            for row, found in zip(rows, self.align_parts(parts)):
-                if found is None:
-                    total[row] = None
-                elif total[row] is not None:
-                    total[row][0] += found[0]
-                    total[row][1] += found[1]
-                    total[row][2] += found[2]
+            for row, aligned in zip(rows, self.align_parts(parts) if parts else ()):
+                found[row].append(aligned)
 
         for row, text in enumerate(texts):
             for part in self.parts(text) if text else ():
@@ -200,7 +225,7 @@ class Aligner:
                     add()
                     rows, parts, letters = [], [], 0
         add()
-        return [tuple(found or (0, 0, [])) for found in total]
+        return [_joined(aligned) if aligned and None not in aligned else NOTHING for aligned in found]
 
 
 @lru_cache(1)
@@ -232,21 +257,15 @@ def align_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _load(*files.value)
         for batch in (batch.slice(row, _ROWS) for batch in batches for row in range(0, len(batch), _ROWS)):
-            counts, groups, links, times, ends = [], [], [], [], [0]
-            for n_a, n_b, windows in aligner.align_texts(batch.column(1).to_pylist()):
-                pairs = np.fromiter(chain.from_iterable([window[2] for window in windows]), np.int64)
-                counts.append((n_a, n_b, sum(window[1] for window in windows), len(pairs)))
-                groups.append(";".join([window[0] for window in windows]))
-                distinct, number = np.unique(pairs, return_counts=True)
-                links.append(distinct)
-                times.append(number)
-                ends.append(ends[-1] + len(distinct))
-            pairs, numbers = np.concatenate([np.empty(0, np.int64), *links]), np.array(counts, np.int64).reshape(-1, 4)
+            found = aligner.align_texts(batch.column(1).to_pylist())
+            numbers = np.array([f[:4] for f in found], np.int64)
+            pairs, times = np.concatenate([f.links for f in found]), np.concatenate([f.times for f in found])
+            ends = np.cumsum([0, *(len(f.links) for f in found)])
             flat = pa.StructArray.from_arrays(
-                [pa.array(c.astype(np.int32)) for c in (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate([np.empty(0, np.int64), *times]))],
+                [pa.array(c.astype(np.int32)) for c in (pairs >> 32, pairs & 0xFFFFFFFF, times)],
                 fields=list(_LINK))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, numbers.T), pa.array(groups, pa.string()),
+                [batch.column(0), *map(pa.array, numbers.T), pa.array([f.groups for f in found], pa.string()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
                 ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 

@@ -83,9 +83,9 @@ def test_texts_cut_into_parts_give_the_same_tokens(make_docs, plain, monkeypatch
     monkeypatch.setattr(alignment, "_GROUP_LETTERS", 300)
     assert len(whole.parts(text)) > 10
     found = whole.align_texts([text, *others])
-    assert found[0][:2] == tuple(map(len, plain(text))) and found[2] == found[3] == (0, 0, [])
-    assert [(a, b, ";".join(w[0] for w in windows)) for a, b, windows in found] == [
-        (a, b, ";".join(w[0] for w in windows)) for a, b, windows in expect]
+    assert found[0][:2] == tuple(map(len, plain(text))) and found[2] == found[3] == alignment.NOTHING
+    for one, other in zip(found, expect):
+        assert one[:5] == other[:5] and one.links.tolist() == other.links.tolist() and one.times.tolist() == other.times.tolist()
 
 
 def test_odd_rows_and_none(odd_docs, make_docs):
