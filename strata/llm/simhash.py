@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
@@ -17,6 +17,9 @@ from strata.session import shared_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+SLICE_SHINGLES = 1 << 16
+#: Fingerprints that share a tree; larger shards are split by finer masks.
+SHARD_SIZE = 2048
 
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -24,10 +27,13 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     found = (text or b"").lower().split()  # on bytes, both know ASCII only
     if not found:
         return 0
-    shingles = map(b" ".join, zip(*(found[i:] for i in range(words)))) if len(found) > words else [b" ".join(found)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
+    shingles = map(b" ".join, zip(*(islice(found, i, None) for i in range(words)))) if len(found) > words else iter([b" ".join(found)])
+    ones, total = np.zeros(64, np.int64), 0
+    # Slice by slice, as the bits of a whole long text would take many times its size.
+    while len(hashes := np.fromiter(map(xxhash.xxh64_intdigest, islice(shingles, SLICE_SHINGLES), repeat(SEED)), "<u8")):
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+    return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -96,22 +102,29 @@ def spanning_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
         tree.add(value)
 
 
-def shard_masks(radius: int) -> list[int]:
-    """Masks of which at least one keeps clear of any ``radius`` differing bits.
+def shard_masks(radius: int, free: int = (1 << 64) - 1) -> list[int]:
+    """Masks of which at least one keeps clear of any ``radius`` differing bits among the ``free`` ones.
 
-    The 64 bits fall into ``radius + 3`` blocks and a mask covers all but ``radius`` of
+    The free bits fall into ``radius + 3`` blocks and a mask covers all but ``radius`` of
     them, so two fingerprints within the radius agree under some mask.
     """
-    edges = np.linspace(0, 64, radius + 4).astype(int).tolist()
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    bits = [1 << b for b in range(64) if free >> b & 1]
+    edges = np.linspace(0, len(bits), radius + 4).astype(int).tolist()
+    blocks = [sum(bits[a:b]) for a, b in zip(edges, edges[1:])]
     return [sum(kept) for kept in combinations(blocks, 3)]
 
 
+def _signed(masks: list[int]) -> Column:
+    return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
+
+
 def fingerprint_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints reachable in steps of ``radius`` bits.
 
     ``distinct`` holds each ``fingerprint`` once. Those that agree under a mask form a shard
     with its own tree; a fingerprint is looked up only in the shards that can hold a partner.
+    A shard of more than ``SHARD_SIZE`` is split by masks over the bits in which its members can
+    still differ. For a radius of 2 at most 11 bits are left then, so no tree exceeds 2048 fingerprints.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +134,21 @@ def fingerprint_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             pairs = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in shard_masks(radius)])
-    shards = (
-        distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-        .groupBy("table", F.expr("fingerprint & mask").alias("shard"))
-        .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    )
+    masks = shard_masks(radius)
+    keyed = distinct.select("fingerprint", F.posexplode(_signed(masks)).alias("table", "mask")).select(
+        "fingerprint", "table", F.expr("fingerprint & mask").alias("shard"))
+    large = keyed.groupBy("table", "shard").count().where(F.col("count") > SHARD_SIZE).select("table", "shard").checkpoint()
+    if not large.isEmpty():
+        finer = F.array(*[_signed(shard_masks(radius, ~mask & (1 << 64) - 1)) for mask in masks])
+        split = (
+            keyed.join(large, ["table", "shard"], "left_semi")
+            .select("fingerprint", "table", "shard", F.posexplode(F.get(finer, F.col("table"))).alias("part", "mask"))
+            # Both masks together leave so few bits free that a part has a largest possible size.
+            .select("fingerprint", (F.col("table") * len(masks) + F.col("part") + len(masks)).alias("table"),
+                    F.expr("shard | fingerprint & mask").alias("shard"))
+        )
+        keyed = keyed.join(large, ["table", "shard"], "left_anti").unionByName(split)
+    shards = keyed.groupBy("table", "shard").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
     return shards.select("members").mapInArrow(run, "a bigint, b bigint")
 
 

@@ -15,6 +15,8 @@ from strata.llm.words import mix, text_slices, word_hashes, word_ranges
 FEATURE_BITS = 20
 #: At most so many labelled documents are learnt from; they are chosen by a hash of their id.
 TRAINING_DOCUMENTS = 16_384
+#: The task that learns holds at most so many features of them, 4 bytes each; what comes after is not learnt from.
+TRAINING_FEATURES = 64_000_000
 
 #: Beginnings of words, in bytes, that are features too: endings vary, stems do not.
 STEM_BYTES = (4, 5, 6)
@@ -69,12 +71,13 @@ class FTRL:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", documents: int = TRAINING_DOCUMENTS, passes: int = 3) -> _Model:
+                   label_column: str = "toxic", documents: int = TRAINING_DOCUMENTS,
+                   most_features: int = TRAINING_FEATURES, passes: int = 3) -> _Model:
     """Feature numbers with their weights, and the constant term, learnt from labelled documents.
 
     ``labels`` holds ids and labels 0 or 1; null ones are left out. At most ``documents`` of them
-    are used. Their features are made where the texts are, and one task then learns from that
-    bounded sample. Of documents that share an id one is used. Without labels all weights are 0.
+    are used, and only the first ones that hold ``most_features`` together. Their features are made where
+    the texts are, and one task then learns from that bounded sample. Of documents that share an id one is used. Without labels all weights are 0.
     """
     constant = 1 << FEATURE_BITS
 
@@ -89,8 +92,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FTRL(constant + 1)
-        rows = [(label, np.append(features.values.to_numpy(), np.int32(constant))) for batch in batches
-                for label, features in zip(batch.column(1).to_pylist(), batch.column(2))]
+        rows, held = [], 0
+        for batch in batches:
+            for label, features in zip(batch.column(1).to_pylist(), batch.column(2)):
+                held += len(features)
+                if held <= most_features:
+                    rows.append((label, np.append(features.values.to_numpy(), np.int32(constant))))
         for _ in range(passes):
             for label, features in rows:
                 model.learn(features, label)

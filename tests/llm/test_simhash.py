@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 import xxhash
 
 from strata.llm import simhash
@@ -35,7 +36,9 @@ def test_fingerprints_and_groups_of_odd_rows(odd_docs):
     assert sorted(map(str, want)) == sorted(str((r.id, r.fingerprint % (1 << 64), r.component_id)) for r in got)
 
 
-def test_links_join_exactly_the_fingerprints_within_reach(spark):
+@pytest.mark.parametrize("size", [simhash.SHARD_SIZE, 3])
+def test_links_join_exactly_the_fingerprints_within_reach(spark, monkeypatch, size):
+    monkeypatch.setattr(simhash, "SHARD_SIZE", size)  # with 3, most shards are split
     draw = random.Random(3)
     values = {0}
     for _ in range(40):
@@ -54,6 +57,18 @@ def test_links_join_exactly_the_fingerprints_within_reach(spark):
     assert len(set(zip(want.values(), (got[v] for v in want)))) == len(set(want.values())) == len(set(got.values()))
 
 
+def test_split_shards_have_a_largest_size():
+    whole = (1 << 64) - 1
+    free = [(~(mask | finer) & whole).bit_count() for mask in simhash.shard_masks(2) for finer in simhash.shard_masks(2, ~mask & whole)]
+    assert len(free) == 100 and 1 << max(free) <= 2048
+
+
+def test_long_texts_are_added_up_in_slices(monkeypatch):
+    text = " ".join(f"Word{i % 97}" for i in range(1000))
+    monkeypatch.setattr(simhash, "SLICE_SHINGLES", 7)
+    assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
+
+
 def test_one_document_of_each_group_stays(odd_docs, make_docs):
     left = simhash.drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns

@@ -40,3 +40,10 @@ def test_odd_rows_and_missing_labels(spark, odd_docs, make_docs):
         assert len({r.score for r in found if r.id in (3, 4, 5)}) == 1
     assert toxicity.score_toxicity(make_docs([]), model).collect() == []
     assert toxicity.drop_toxic(make_docs([]), model).collect() == []
+
+
+def test_training_keeps_within_its_number_of_features(spark, make_docs):
+    docs = make_docs([(i, "scum " + " ".join(f"w{i}x{j}" for j in range(500)), "web") for i in range(40)])
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, toxic int")
+    assert len(toxicity.train_toxicity(docs, labels, most_features=100)[0]) == 0  # not even one text fits
+    assert len(toxicity.train_toxicity(docs, labels)[0]) > 0
