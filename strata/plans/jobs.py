@@ -8,6 +8,7 @@ tables in ``folder``, and return what the job wrote, read back from storage.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from strata.schemas import (
     ADDED_FIELDS, BATCH_COLUMN, COORDINATES, GOLD_KEYS, GOLD_MEASURE, RECORD_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, TRACKED_FIELDS,
 )
 from strata.session import read_table, run_dir
+from strata.sources import http
 from strata.sources import lake as store
 from strata.sources.dimension import Dimension
 
@@ -98,10 +100,22 @@ def ingest_crawls(fetches: DataFrame, lake: Lake) -> DataFrame:
     return store.committed_snapshots(fetches.sparkSession, lake.bronze)
 
 
-def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze job over recorded page fetches; returns the stored records, read back."""
-    lake = new_lake(spark, "bronze_ingest_crawl")
-    ingest_crawls(read_table(spark, folder, "listing_pages"), lake)
+def ingest_apis(apis: DataFrame, lake: Lake, fetcher: http.Fetcher | None = None, **paging: int) -> DataFrame:
+    """Page through live APIs and store one raw snapshot per complete crawl that holds records.
+
+    ``apis`` has a ``crawl_id``, the ``url`` to page through and ``started_at``, which names the snapshot. Returns
+    how each crawl went, by ``api``; see :func:`strata.sources.http.page_apis`, which also takes ``paging``.
+    """
+    apis = apis.withColumn("api", F.col("crawl_id"))
+    pages, stops = http.page_apis(apis, lake.table(f"fetched_pages/{uuid.uuid4().hex}"), fetcher, **paging)
+    complete = stops.where("outcome = 'complete'").join(apis, "api").select(
+        "api", "crawl_id", crawl.snapshot_name("started_at").alias("snapshot"))
+    store.write_snapshots(stored_positions(http.concat_pages(pages).join(complete, "api")), lake.bronze)
+    return stops
+
+
+def stored_crawls(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The records of all stored crawls with the page and place they came from."""
     return store.read_snapshots(spark, lake.bronze, more="crawl_id bigint").select(
         "crawl_id",
         F.shiftright("pos", PAGE_SHIFT).alias("page"),
@@ -111,6 +125,13 @@ def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bronze_ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze job over recorded page fetches; returns the stored records, read back."""
+    lake = new_lake(spark, "bronze_ingest_crawl")
+    ingest_crawls(read_table(spark, folder, "listing_pages"), lake)
+    return stored_crawls(spark, lake)
+
+
 # ------------------------------------------------------------------ silver
 
 PROMOTED_COLUMNS = [*RECORD_FIELDS, BATCH_COLUMN]

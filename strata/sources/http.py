@@ -1,8 +1,8 @@
 """HTTP sources: paged JSON APIs and tables of endpoint URLs, fetched on executors.
 
 A *fetcher* turns a DataFrame of requests (``url`` plus any other columns) into the same
-rows with ``status``, ``body`` and ``error`` added. :func:`http_fetcher` does real GETs
-with one connection pool per task; any other fetcher with the same contract (for
+rows with ``status``, ``body`` and ``error`` added. :func:`http_fetcher` does real GETs,
+a few at a time in each task; any other fetcher with the same contract (for
 instance one answering from recorded responses) can be passed instead, so paging and
 error handling never depend on the network.
 """
@@ -10,13 +10,16 @@ error handling never depend on the network.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.records import page_elements, page_is_end
+from strata.session import shared_dir
 
 Fetcher = Callable[[DataFrame], DataFrame]
 RESPONSE_FIELDS = [
@@ -24,47 +27,55 @@ RESPONSE_FIELDS = [
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
 ]
+_HELD = 1024  # responses that a task holds before it passes them on
 
 
-def http_fetcher(timeout: float = 30.0, headers: dict | None = None, open_url: Callable | None = None) -> Fetcher:
-    """GET every ``url`` from the executors; failures become data (``error``), never exceptions.
+def fetcher(answer: Callable[[Any], tuple[int, str | None]], in_flight: int = 8) -> Fetcher:
+    """A fetcher that asks ``answer`` for the status and body of every request, on the executors.
 
-    ``open_url(request, timeout=...)`` answers a request; by default one connection opener per task does.
+    ``answer`` gets a request with its columns as attributes. Each task has up to ``in_flight`` requests
+    open at a time, and rows keep their order. Failures become data (``error``), never exceptions.
     """
-    hdrs = dict(headers or {"Accept": "application/json"})
 
-    def fetch(df: DataFrame) -> DataFrame:
-        schema = T.StructType(df.schema.fields + RESPONSE_FIELDS)
+    def one(request: Any) -> tuple[int | None, str | None, str | None]:
+        try:
+            status, body = answer(request)
+            return status, body, None if 200 <= status < 300 else f"HTTP {status}"
+        except Exception as e:
+            return None, None, f"{type(e).__name__}: {e}"
+
+    def run(batches):
+        import pandas as pd
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                for lo in range(0, len(batch), _HELD):
+                    some = batch.iloc[lo:lo + _HELD]
+                    status, body, error = zip(*pool.map(one, some.itertuples(index=False)))
+                    yield some.assign(status=pd.array(status, dtype="Int32"), body=body, error=error)
 
-        def run(batches):
-            import urllib.error
-            import urllib.request
+    return lambda df: df.mapInPandas(run, T.StructType(df.schema.fields + RESPONSE_FIELDS))
 
-            import pandas as pd
 
-            answer = open_url or urllib.request.build_opener().open
-            for pdf in batches:
-                status, body, error = [], [], []
-                for url in pdf["url"]:
-                    try:
-                        req = urllib.request.Request(url, headers=hdrs)
-                        with answer(req, timeout=timeout) as resp:
-                            status.append(int(resp.status))
-                            body.append(resp.read().decode("utf-8", errors="replace"))
-                            error.append(None)
-                    except urllib.error.HTTPError as e:
-                        status.append(int(e.code))
-                        body.append(e.read().decode("utf-8", errors="replace") if e.fp else None)
-                        error.append(f"HTTP {e.code}")
-                    except Exception as e:
-                        status.append(None)
-                        body.append(None)
-                        error.append(f"{type(e).__name__}: {e}")
-                yield pdf.assign(status=pd.array(status, dtype="Int32"), body=body, error=error)
+def http_fetcher(timeout: float = 30.0, headers: dict | None = None, open_url: Callable | None = None,
+                 in_flight: int = 8) -> Fetcher:
+    """GET every ``url``; see :func:`fetcher`.
 
-        return df.mapInPandas(run, schema)
+    ``open_url(request, timeout=...)`` answers a request; by default ``urllib`` does.
+    """
+    hdrs = dict(headers or {"Accept": "application/json"})
 
-    return fetch
+    def answer(row: Any) -> tuple[int, str | None]:
+        import urllib.error
+        import urllib.request
+
+        try:
+            with (open_url or urllib.request.urlopen)(urllib.request.Request(row.url, headers=hdrs), timeout=timeout) as found:
+                return int(found.status), found.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            return int(e.code), e.read().decode("utf-8", errors="replace") if e.fp else None
+
+    return fetcher(answer, in_flight)
 
 
 def fetch_json(requests: DataFrame, fetcher: Fetcher | None = None) -> DataFrame:
@@ -76,40 +87,61 @@ class PagingError(RuntimeError):
     """A page before the end of paging failed or was not a JSON array."""
 
 
-def read_paged_api(spark: SparkSession, url_template: str, staging: str, fetcher: Fetcher | None = None,
-                   per_page: int = 50, wave: int = 64) -> DataFrame:
-    """Fetch pages 1, 2, ... in parallel waves until the first empty page.
+def page_apis(apis: DataFrame, staging: str, fetcher: Fetcher | None = None, per_page: int = 50,
+              wave: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Page through many APIs at once: pages 1, 2, ... of each, up to its first page without records.
 
-    ``url_template`` is formatted with ``page`` and ``per_page``. Each wave of pages is
-    fetched on executors and written to ``staging`` before it is inspected, so no page is
-    fetched twice. Paging ends at the first page whose body is ``[]``, empty or JSON null;
-    pages after it are ignored. A failed fetch or a non-array body before the end raises
-    :class:`PagingError` as soon as its wave is in. ``staging`` must be a new folder. Returns ``(page, body)`` of the pages before the end.
+    ``apis`` has one row per ``api`` with its ``url``, in which ``{page}`` and ``{per_page}`` are filled in.
+    A wave asks every API that is still open for its next pages and writes them to ``staging``, a new
+    folder, before they are inspected. So no page is fetched twice, and the number of jobs depends
+    on the longest crawl alone.
+
+    Returns the pages before each stop as ``(api, page, body)``, and one row per API with its ``stop_page``,
+    the ``outcome`` and the stopping page's ``status`` and ``error``. The outcome is 'complete' where the
+    page is ``[]``, empty or JSON null, and 'failed' where it could not be fetched or is no JSON array.
     """
-    fetcher = fetcher or http_fetcher()
+    spark = apis.sparkSession
+    shared_dir(spark)
+    tasks = spark.sparkContext.defaultParallelism
     is_end = F.coalesce((F.col("status") == 200) & page_is_end("body"), F.lit(False))
     is_page = F.coalesce((F.col("status") == 200) & page_elements("body").isNotNull(), F.lit(False))
-    end = None
+    outcome = F.when(is_end, "complete").when(~is_page, "failed")
+    waiting, stops = apis.select("api", "url").checkpoint(), None
     for lo in count(1, wave):
-        reqs = spark.range(lo, lo + wave, 1, numPartitions=min(wave, spark.sparkContext.defaultParallelism)).select(
-            F.col("id").alias("page"),
-            F.format_string(url_template.replace("{page}", "%1$d").replace("{per_page}", "%2$d"),
-                            F.col("id"), F.lit(per_page)).alias("url"),
-        )
+        asked = waiting.select("api", "url", F.explode(F.sequence(F.lit(lo), F.lit(lo + wave - 1))).alias("page"))
+        filled = F.replace(F.replace("url", F.lit("{page}"), F.col("page").cast("string")), F.lit("{per_page}"), F.lit(str(per_page)))
         path = f"{staging}/wave={lo}"
-        fetcher(reqs).select("page", "url", "status", "body", "error").write.parquet(path)
-        failed = F.when(~is_end & ~is_page, F.struct("page", "status", "error"))
-        found = spark.read.parquet(path).agg(F.min(F.when(is_end, F.col("page"))).alias("end"), F.min(failed).alias("failed")).first()
-        end, bad = found["end"], found["failed"]
-        if bad is not None and (end is None or bad["page"] < end):
-            raise PagingError(f"page {bad['page']} failed before the end of paging: {bad['status']} {bad['error']}")
-        if end is not None:
+        (fetcher or http_fetcher())(asked.withColumn("url", filled).repartition(tasks, "api", "page")).select(
+            "api", "page", "url", "status", "body", "error").write.parquet(path)
+        found = (
+            spark.read.parquet(path).withColumn("outcome", outcome).where("outcome IS NOT NULL")
+            .groupBy("api").agg(F.min(F.struct(F.col("page").alias("stop_page"), "outcome", "status", "error")).alias("stop"))
+            .select("api", "stop.*")
+        )
+        stops = (found if stops is None else stops.unionByName(found)).checkpoint()
+        waiting = waiting.join(stops, "api", "left_anti").checkpoint()
+        if waiting.isEmpty():
             break
-    return spark.read.parquet(staging).where(F.col("page") < end).select("page", "body")
+    pages = spark.read.parquet(staging).join(stops.select("api", "stop_page"), "api").where(F.col("page") < F.col("stop_page"))
+    return pages.select("api", "page", "body"), stops
+
+
+def read_paged_api(spark: SparkSession, url_template: str, staging: str, fetcher: Fetcher | None = None,
+                   per_page: int = 50, wave: int = 64) -> DataFrame:
+    """``(page, body)`` of one API's pages up to its end; see :func:`page_apis`.
+
+    A page that fails before the end raises :class:`PagingError` as soon as its wave is in.
+    """
+    pages, stops = page_apis(spark.createDataFrame([(1, url_template)], "api int, url string"), staging, fetcher, per_page, wave)
+    stop = stops.first()
+    if stop["outcome"] == "failed":
+        raise PagingError(f"page {stop['stop_page']} failed before the end of paging: {stop['status']} {stop['error']}")
+    return pages.select("page", "body")
 
 
 def concat_pages(pages: DataFrame) -> DataFrame:
-    """All records of the pages in page order, duplicates kept: ``(page, pos, record)``."""
-    return pages.select("page", F.posexplode(page_elements("body")).alias("pos", "_e")).select(
-        "page", F.col("pos").cast("int").alias("pos"), F.to_json("_e").alias("record")
+    """All records of the pages, duplicates kept: ``pos`` and ``record`` in place of the body."""
+    kept = [c for c in pages.columns if c != "body"]
+    return pages.select(*kept, F.posexplode(page_elements("body")).alias("pos", "_e")).select(
+        *kept, F.col("pos").cast("int").alias("pos"), F.to_json("_e").alias("record")
     )
