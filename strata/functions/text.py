@@ -1,6 +1,6 @@
 """String normalisation.
 
-Two trims exist on purpose. ``space_trim`` removes only U+0020, which is what the silver
+Two trims exist on purpose. ``trim_strings`` removes only U+0020, which is what the silver
 job has always done, so tabs, newlines and no-break spaces survive into silver.
 ``unicode_trim`` removes any Unicode ``White_Space`` and is used where keys are compared
 for reporting.
@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 _WS = r"\p{IsWhite_Space}"
 
 
-def space_trim(col: Column | str) -> Column:
-    """Remove leading and trailing U+0020 only."""
-    return F.trim(F.col(col) if isinstance(col, str) else col)
-
-
 def unicode_trim(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tab, newline, no-break space, ...)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import norm_key, norm_text, null_if_empty
 from strata.operators import geo, matching, profile, quality
 from strata.operators.aggregates import (
-    count_by, order_by_count, rank_within, rollup_counts, share_within, sql_aggregate,
+    order_by_count, rank_within, rollup_counts, share_within, sql_aggregate,
 )
 from strata.operators.batches import latest_batch, newest_values
 from strata.operators.nearest import nearest_listings
@@ -35,10 +35,6 @@ def dedup_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return current_listings(spark, folder)
 
 
-def gold_counts_of(rows: DataFrame) -> DataFrame:
-    return order_by_count(count_by(rows, GOLD_KEYS, GOLD_MEASURE), GOLD_MEASURE, GOLD_KEYS)
-
-
 def gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_counts(current_rows(spark, folder), GOLD_KEYS, GOLD_MEASURE)
 

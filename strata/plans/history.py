@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
-from strata.operators.aggregates import count_by, rolling_counts
+from strata.operators.aggregates import rolling_counts
 from strata.operators.batches import stamped
-from strata.schemas import BATCH_COLUMN, GOLD_KEYS, GOLD_MEASURE
+from strata.schemas import BATCH_COLUMN
 from strata.session import read_table
 
 
@@ -66,10 +66,6 @@ def type_trend_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gold_history_counts(history: DataFrame) -> DataFrame:
-    return count_by(stamped(history), [BATCH_COLUMN, *GOLD_KEYS], GOLD_MEASURE)
-
-
 def anomalous_batch_sizes(spark: SparkSession, folder: str, low: float = 0.8, high: float = 1.25) -> DataFrame:
     """Stamped batches whose row count departs from the median batch size."""
     sizes = stamped(silver(spark, folder)).groupBy(BATCH_COLUMN).agg(F.count("*").alias("rows"))

@@ -35,11 +35,6 @@ def schema_drift_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snap.key_drift(bronze(spark, folder))
 
 
-def promote_latest(raw: DataFrame) -> DataFrame:
-    """Silver rows of the newest snapshot (not yet written)."""
-    return snap.promote(snap.newest_snapshot(raw))
-
-
 def snapshot_diff_latest_two(spark: SparkSession, folder: str) -> DataFrame:
     """Listings added, removed or changed between the two newest snapshots."""
     raw = bronze(spark, folder)
