@@ -1,82 +1,67 @@
 """Duplicate candidates: near-identical names within a place, and linked-id clusters.
 
-Neither operator compares all pairs of a group. Name matching uses partition-based
-signatures (a string within edit distance k of another keeps one of its k+1 segments
-intact, shifted by at most k), and clustering links each id to the smallest one
+Neither operator compares all pairs of a group. Name matching compares names that become
+equal when a few characters are deleted, and clustering links each id to the smallest one
 with the same value and shortens the chains until nothing changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
 
 
-def _segments(length: Column, k: int) -> list[tuple[Column, Column]]:
-    """Start (0-based) and length of the k+1 even segments of a string of ``length``."""
-    parts = k + 1
-    short = F.floor(length / parts)
-    n_short = F.lit(parts) - (length % parts)
-    out = []
-    for i in range(parts):
-        i_lit = F.lit(i)
-        start = F.when(i_lit < n_short, i_lit * short).otherwise(
-            n_short * short + (i_lit - n_short) * (short + 1)
-        )
-        seg_len = F.when(i_lit < n_short, short).otherwise(short + 1)
-        out.append((start, seg_len))
-    return out
+def _with_deletions(df: DataFrame, text: str, k: int) -> DataFrame:
+    """One row per way to delete at most ``k`` characters of ``text``, which is replaced by what remains."""
+    rows = df.withColumn("_from", F.lit(1))
+    for _ in range(k):
+        # A position one past the end deletes nothing; ascending positions take each way once.
+        rows = rows.withColumn("_at", F.explode(F.sequence("_from", F.length(text) + 1))).withColumns({
+            text: F.concat(
+                F.substring(text, F.lit(1), F.col("_at") - 1), F.substring(text, F.col("_at") + 1, F.length(text))
+            ),
+            "_from": F.col("_at"),
+        })
+    return rows.drop("_from", "_at")
 
 
-def similar_names(df: DataFrame, block: list[str], text: str, key: str = "id", k: int = 2) -> DataFrame:
+def similar_names(
+    df: DataFrame, block: list[str], text: str, key: str = "id", k: int = 2, opening: int = 32
+) -> DataFrame:
     """Pairs ``key_a < key_b`` in the same ``block`` whose ``text`` is within edit distance ``k``.
 
-    Distance is Levenshtein over code points. Candidates come from an equi-join on
-    (block, length, segment number, segment text); every pair within distance ``k`` shares
-    at least one such signature, so the result is exact, and it is verified with the
-    built-in ``levenshtein``.
+    Distance is Levenshtein over code points; of a key that repeats, the nearest texts count.
+    Two texts within distance ``k`` become equal when at most ``k`` characters are deleted from
+    each, and so do their first ``opening`` characters. Candidates share such a remainder, which
+    common endings alone don't give, so their number follows that of the similar names. Only
+    hashes are shuffled to find them; then the texts themselves are compared.
+    A text has up to ``opening ** k / k!`` remainders: for a larger ``k``, choose a shorter opening.
     """
-    base = df.select(*block, F.col(key).alias("_key"), F.col(text).alias("_t")).withColumn("_len", F.length("_t"))
-    idx_rows = []
-    for i, (start, seg_len) in enumerate(_segments(F.col("_len"), k)):
-        idx_rows.append(F.struct(F.lit(i).alias("_seg"), F.substring("_t", start + 1, seg_len).alias("_sig")))
-    index = base.select(*block, "_key", "_t", "_len", F.explode(F.array(*idx_rows)).alias("_s")).select(
-        *block, "_key", "_t", "_len", "_s._seg", "_s._sig"
+    named = df.select(F.struct(*block).alias("_block"), F.col(key).alias("_key"), F.col(text).alias("_t"))
+    named = named.where(F.col("_t").isNotNull()).withColumn("_name", F.xxhash64("_block", "_t"))
+    names = named.groupBy("_block", "_t", "_name").agg(F.count("*").alias("_rows"))
+    remainders = _with_deletions(names.withColumn("_t", F.substring("_t", 1, opening)), "_t", k).select(
+        F.xxhash64("_block", "_t").alias("_rest"), "_name"
     )
-    # Probe: for every target length within k, every segment and every shift within k.
-    shifts = F.sequence(F.lit(-k), F.lit(k))
-    probe = (
-        base.select("*", F.explode(shifts).alias("_dl"))
-        .withColumn("_tlen", F.col("_len") + F.col("_dl"))
-        .where(F.col("_tlen") >= 0)
+    a, b = (remainders.withColumnRenamed("_name", f"_name_{side}") for side in "ab")
+    # Spark takes the remainders for as small as the names, so it would broadcast them.
+    near = a.hint("merge").join(b, "_rest").where(F.col("_name_a") < F.col("_name_b"))
+    near = near.select("_name_a", "_name_b").distinct()
+    copied = names.where((F.col("_rows") > 1) & (F.col("_t") != ""))
+    copies = copied.select(F.col("_name").alias("_name_a"), F.col("_name").alias("_name_b"))
+    a, b = (named.select([F.col(c).alias(f"{c}_{side}") for c in named.columns]) for side in "ab")
+    pairs = near.unionByName(copies).join(a, "_name_a").join(b, "_name_b").where(F.col("_block_a") == F.col("_block_b"))
+    return (
+        pairs.select(
+            F.least("_key_a", "_key_b").alias(f"{key}_a"), F.greatest("_key_a", "_key_b").alias(f"{key}_b"),
+            F.levenshtein("_t_a", "_t_b", k).alias("distance"),
+        )
+        .where((F.col(f"{key}_a") < F.col(f"{key}_b")) & (F.col("distance") >= 0))
+        .groupBy(f"{key}_a", f"{key}_b")
+        .agg(F.min("distance").cast("int").alias("distance"))
     )
-    segs = _segments(F.col("_tlen"), k)
-    probe = probe.select(
-        "*",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_seg"), st.alias("_st"), ln.alias("_ln"))
-                            for i, (st, ln) in enumerate(segs)])).alias("_g"),
-    ).select("*", F.explode(shifts).alias("_sh"))
-    probe = probe.withColumn("_pos", F.col("_g._st") + F.col("_sh")).where(
-        (F.col("_pos") >= 0) & (F.col("_pos") + F.col("_g._ln") <= F.col("_len"))
-    ).select(
-        *block, F.col("_key").alias("_pkey"), F.col("_t").alias("_pt"),
-        F.col("_tlen").alias("_len"), F.col("_g._seg").alias("_seg"),
-        F.substring("_t", F.col("_pos") + 1, F.col("_g._ln")).alias("_sig"),
-    ).dropDuplicates([*block, "_pkey", "_len", "_seg", "_sig"])
-    cond = [index[b].eqNullSafe(probe[b]) for b in block] + [
-        index["_len"] == probe["_len"], index["_seg"] == probe["_seg"], index["_sig"] == probe["_sig"],
-        index["_key"] < probe["_pkey"],
-    ]
-    cands = index.join(probe, cond).select(
-        index["_key"].alias(f"{key}_a"), probe["_pkey"].alias(f"{key}_b"),
-        index["_t"].alias("_ta"), probe["_pt"].alias("_tb"),
-    ).dropDuplicates([f"{key}_a", f"{key}_b"])
-    dist = F.levenshtein("_ta", "_tb", k)
-    return cands.withColumn("distance", dist).where(
-        (F.col("distance") >= 0) & ~((F.col("_ta") == "") & (F.col("_tb") == ""))
-    ).select(f"{key}_a", f"{key}_b", F.col("distance").cast("int"))
 
 
 def linked_clusters(links: DataFrame, nodes: DataFrame) -> DataFrame:
